@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ugraph.functions.edges import valid_edge
 from ugraph.functions.histogram import bin_index, bin_lower, bin_upper
-from ugraph.operators.triangles import find_triangles, vertex_degrees
+from ugraph.operators.triangles import find_triangles, hub_oriented, rank_before, triangle_count, vertex_degrees
 
 
 def vertices(graph: DataFrame) -> DataFrame:
@@ -149,28 +149,25 @@ def triangles_per_threshold(graph: DataFrame, thresholds=TENTHS) -> DataFrame:
 def approx_triangle_count(graph: DataFrame, target_wedges: int = 4_000_000, seed: int = 7) -> DataFrame:
     """Estimate the triangle count by sampling the vertices wedges are rooted at.
 
-    Under the degree orientation every triangle is counted once, at its
+    Under the hub orientation every triangle is counted once, at its
     lowest-ranked vertex.  Roots are kept with rate ``q`` by a hash of the
     vertex id, only the kept roots' wedges are formed and closed, and the
     closed count is divided by ``q``.  ``q`` is chosen from the exact wedge
     total (a cheap sum over out-degrees) so about ``target_wedges`` wedges are
     formed; graphs with fewer wedges are counted exactly.
     """
-    from ugraph.operators.triangles import degree_oriented
-
-    o = degree_oriented(graph, "probability")
+    o = hub_oriented(graph, "probability")
     outdeg = o.groupBy("u").agg(F.count("*").alias("m"))
     total = outdeg.agg(F.sum(F.col("m") * (F.col("m") - 1) / 2).alias("w")).first()["w"] or 0.0
     rate = 1.0 if total <= target_wedges else target_wedges / total
     if rate >= 1.0:
-        from ugraph.operators.triangles import triangle_count
         return triangle_count(graph).select(F.col("triangles").cast("double").alias("triangles_estimate"))
     # A 31-bit hash of the root id, compared with the rate.
     keep = (F.abs(F.xxhash64(F.col("u"), F.lit(seed))) % F.lit(1 << 31)) < F.lit(int(rate * (1 << 31)))
     roots = o.filter(keep)
-    left = roots.select("u", F.col("v").alias("v1"), F.col("dv").alias("d1"))
-    right = roots.select("u", F.col("v").alias("v2"), F.col("dv").alias("d2"))
-    before = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("v1") < F.col("v2")))
+    left = roots.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"))
+    right = roots.select("u", F.col("v").alias("v2"), F.col("hv").alias("h2"))
+    before = rank_before("h1", "v1", "h2", "v2")
     closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"))
     closed = left.join(right, "u").filter(before).join(closing, ["v1", "v2"])
     return closed.agg((F.count("*") / F.lit(rate)).alias("triangles_estimate"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ugraph.operators.edges import edges_above, heavy_edges, light_edges, union_edges
 from ugraph.operators.ranking import merge_top_k, top_edges, top_k_triangles
-from ugraph.operators.triangles import _sorted_triangle, degree_oriented, find_triangles
+from ugraph.operators.triangles import _sorted_triangle, find_triangles, hub_oriented, hubs, rank_before
 
 # Relative slack applied to the bound so that rounding cannot drop a
 # triangle whose score ties with the k-th candidate.
@@ -75,18 +75,19 @@ def bounded_broadcast(df: DataFrame, max_rows_bound: int) -> DataFrame:
     return F.broadcast(df) if max_rows_bound <= BROADCAST_MAX_ROWS else df
 
 
-def triangles_excluding(graph: DataFrame, known: DataFrame | None, known_rows_bound: int) -> DataFrame:
+def triangles_excluding(graph: DataFrame, known: DataFrame | None, known_rows_bound: int,
+                        hub_table: DataFrame | None = None) -> DataFrame:
     """Triangles of ``graph`` that are not in ``known``, skipped at the wedge stage.
 
     Wedges whose triangle is already known are dropped before the closing
     join, so known triangles cost no closing work.
     """
     if known is None:
-        return find_triangles(graph)
-    o = degree_oriented(graph)
-    left = o.select("u", F.col("v").alias("v1"), F.col("dv").alias("d1"), F.col("probability").alias("e1"))
-    right = o.select("u", F.col("v").alias("v2"), F.col("dv").alias("d2"), F.col("probability").alias("e2"))
-    before = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("v1") < F.col("v2")))
+        return find_triangles(graph, hub_table=hub_table)
+    o = hub_oriented(graph, hub_table=hub_table)
+    left = o.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"), F.col("probability").alias("e1"))
+    right = o.select("u", F.col("v").alias("v2"), F.col("hv").alias("h2"), F.col("probability").alias("e2"))
+    before = rank_before("h1", "v1", "h2", "v2")
     wedge = left.join(right, "u").filter(before)
     ka = F.least("u", "v1", "v2")
     kc = F.greatest("u", "v1", "v2")
@@ -119,23 +120,30 @@ class Descent:
         return self.threshold == 0.0
 
 
+def graph_hubs(graph: DataFrame) -> DataFrame:
+    """The hubs of ``graph``, computed once for every subgraph search."""
+    return materialize(hubs(graph))
+
+
 def threshold_descent(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
-                      incremental: bool = False) -> Descent:
+                      incremental: bool = False, hub_table: DataFrame | None = None) -> Descent:
     """Lower the threshold until the heavy subgraph holds k triangles.
 
     With ``incremental`` each round skips the triangles already found and
     merges them back, instead of searching its subgraph from scratch.
     """
     check_k(k)
+    if hub_table is None:
+        hub_table = graph_hubs(graph)
     out = Descent(k=k)
     known = None
     for i, t in enumerate(descent_rungs(start, step)):
         heavy = heavy_edges(graph, t)
         if incremental and known is not None:
-            fresh = triangles_excluding(heavy, known, k)
+            fresh = triangles_excluding(heavy, known, k, hub_table)
             cand = merge_top_k(fresh, known, k)
         else:
-            cand = top_k_triangles(find_triangles(heavy), k)
+            cand = top_k_triangles(find_triangles(heavy, hub_table=hub_table), k)
         cand = materialize(cand)
         n, tau = candidate_stats(cand)
         out.rungs.append((i, t, n))
@@ -198,7 +206,8 @@ def top_k_pruned(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1
     Equal to ``top_k_triangles(find_triangles(graph), k)`` for any start and
     step.  ``graph`` should be persisted by the caller: every round reads it.
     """
-    d = threshold_descent(graph, k, start, step, incremental=incremental)
+    hub_table = graph_hubs(graph)
+    d = threshold_descent(graph, k, start, step, incremental=incremental, hub_table=hub_table)
     if d.final:
         return d.candidates
     b = pruning_bound(graph, d)
@@ -207,9 +216,9 @@ def top_k_pruned(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1
         return d.candidates
     search = pruned_search_edges(graph, b)
     if incremental:
-        fresh = triangles_excluding(search, d.candidates, k)
+        fresh = triangles_excluding(search, d.candidates, k, hub_table)
         return merge_top_k(fresh, d.candidates, k)
-    return top_k_triangles(find_triangles(search), k)
+    return top_k_triangles(find_triangles(search, hub_table=hub_table), k)
 
 
 def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: bool = False) -> DataFrame:
@@ -222,14 +231,15 @@ def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: b
     rungs = list(ladder)
     if not rungs:
         raise ValueError("the ladder needs at least one rung")
+    hub_table = graph_hubs(graph)
     known = None
     cand = None
     for t in rungs:
         sub = edges_above(graph, t)
         if incremental and known is not None:
-            cand = merge_top_k(triangles_excluding(sub, known, k), known, k)
+            cand = merge_top_k(triangles_excluding(sub, known, k, hub_table), known, k)
         else:
-            cand = top_k_triangles(find_triangles(sub), k)
+            cand = top_k_triangles(find_triangles(sub, hub_table=hub_table), k)
         cand = materialize(cand)
         n, _ = candidate_stats(cand)
         known = cand

@@ -2,12 +2,16 @@
 
 Three strategies give the same rows:
 
-* ``find_triangles`` -- wedge join plus closing join on a *degree-ordered*
-  orientation of the graph.  Each edge points from its endpoint of lower
-  ``(degree, id)`` to the higher one, so no vertex has more than
-  ``sqrt(2m)`` out-edges and a hub cannot make a quadratic number of wedges
-  (Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last
-  Reducer", WWW 2011).  Ids are sorted back into ``a < b < c`` before scoring.
+* ``find_triangles`` -- wedge join plus closing join on a *hub-ordered*
+  orientation of the graph.  A hub is a vertex of degree above
+  ``sqrt(m)`` (m edges); each edge points from its endpoint of lower rank
+  ``(is_hub, id)`` to the higher one.  A non-hub then has at most
+  ``sqrt(m)`` out-edges and a hub at most the number of hubs (``2 sqrt(m)``),
+  so the wedges number O(m^1.5) however skewed the degrees are (the bound
+  of Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last
+  Reducer", WWW 2011).  The hub set has a proven size bound, so it is
+  broadcast and orienting the edges needs no shuffle.  Ids are sorted back
+  into ``a < b < c`` before scoring.
 * ``wedges`` + ``close_wedges`` -- the same two joins on the id orientation,
   with the wedges exposed as a table of their own.
 * ``triangles_by_adjacency`` -- neighbour lists per vertex, intersected per edge.
@@ -32,25 +36,53 @@ def vertex_degrees(graph: DataFrame) -> DataFrame:
             .groupBy("id").agg(F.count("*").alias("degree")))
 
 
-def degree_oriented(graph: DataFrame, payload: str = "probability") -> DataFrame:
-    """Orient each edge from its lower-ranked to its higher-ranked endpoint.
+def hubs(graph: DataFrame) -> DataFrame:
+    """Vertices of degree above ``sqrt(m)``: ``id``.
 
-    Rank is ``(degree, id)``.  Returns ``u, v, dv, <payload>`` with ``dv`` the
-    degree of ``v``, which later comparisons need.
+    At most ``2 sqrt(m)`` vertices can have that degree, which bounds the
+    size of this table whatever the graph looks like.
     """
     deg = vertex_degrees(graph)
+    m = deg.agg((F.sum("degree") / 2).alias("m"))
+    # ``m`` is a one-row aggregate.
+    return (deg.crossJoin(F.broadcast(m))
+            .filter(F.col("degree") > F.sqrt(F.col("m")))
+            .select("id"))
+
+
+def hub_oriented(graph: DataFrame, payload: str = "probability", hub_table: DataFrame | None = None) -> DataFrame:
+    """Orient each edge from its lower-ranked to its higher-ranked endpoint.
+
+    Rank is ``(is_hub, id)``.  Returns ``u, v, hv, <payload>`` with ``hv``
+    the hub flag of ``v``, which the wedge ordering needs.  The hub table is
+    broadcast (its size is bounded by ``2 sqrt(m)`` rows), so the edges are
+    oriented where they lie.
+
+    ``hub_table`` may be the hubs of a larger graph that contains this one:
+    degrees only shrink in a subgraph, so the bounds still hold, and a
+    search over many subgraphs computes the hubs once.
+    """
+    table = hubs(graph) if hub_table is None else hub_table
+    h = F.broadcast(table.select("id").withColumn("hub", F.lit(True)))
     g = (graph
-         .join(deg.select(F.col("id").alias("src"), F.col("degree").alias("d_src")), "src")
-         .join(deg.select(F.col("id").alias("dst"), F.col("degree").alias("d_dst")), "dst"))
-    # src < dst on every row, so equal degrees keep src first.
-    src_first = F.col("d_src") <= F.col("d_dst")
+         .join(h.select(F.col("id").alias("src"), F.col("hub").alias("h_src")), "src", "left")
+         .join(h.select(F.col("id").alias("dst"), F.col("hub").alias("h_dst")), "dst", "left"))
+    h_src = F.coalesce(F.col("h_src"), F.lit(False))
+    h_dst = F.coalesce(F.col("h_dst"), F.lit(False))
+    # src < dst on every row, so src comes first unless only src is a hub.
+    src_first = ~(h_src & ~h_dst)
     return g.select(
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
-        F.when(src_first, F.col("d_dst")).otherwise(F.col("d_src")).alias("dv"),
+        F.when(src_first, h_dst).otherwise(h_src).alias("hv"),
         F.col(payload))
 
 
+def rank_before(h1: str, v1: str, h2: str, v2: str) -> Column:
+    """``(is_hub, id)`` of the first vertex sorts before that of the second."""
+    return ((~F.col(h1)) & F.col(h2)) | ((F.col(h1) == F.col(h2)) & (F.col(v1) < F.col(v2)))
+
+
 def _sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column, e_yz: Column):
     """Sort three distinct ids into a < b < c and pick each edge's payload."""
     a = F.least(x, y, z)
@@ -63,13 +95,14 @@ def _sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column
     return a, b, c, e_ab, e_bc, e_ac
 
 
-def _enumerate(graph: DataFrame, payload: str, orientation: str = "degree") -> DataFrame:
+def _enumerate(graph: DataFrame, payload: str, orientation: str = "hub",
+               hub_table: DataFrame | None = None) -> DataFrame:
     """Triangles of ``graph`` with each edge's ``payload`` column: a, b, c, e_ab, e_bc, e_ac."""
-    if orientation == "degree":
-        o = degree_oriented(graph, payload)
-        left = o.select("u", F.col("v").alias("v1"), F.col("dv").alias("d1"), F.col(payload).alias("e1"))
-        right = o.select("u", F.col("v").alias("v2"), F.col("dv").alias("d2"), F.col(payload).alias("e2"))
-        before = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("v1") < F.col("v2")))
+    if orientation == "hub":
+        o = hub_oriented(graph, payload, hub_table)
+        left = o.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"), F.col(payload).alias("e1"))
+        right = o.select("u", F.col("v").alias("v2"), F.col("hv").alias("h2"), F.col(payload).alias("e2"))
+        before = rank_before("h1", "v1", "h2", "v2")
         closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"), F.col(payload).alias("e3"))
     elif orientation == "id":
         left = graph.select(F.col("src").alias("u"), F.col("dst").alias("v1"), F.col(payload).alias("e1"))
@@ -77,7 +110,7 @@ def _enumerate(graph: DataFrame, payload: str, orientation: str = "degree") -> D
         before = F.col("v1") < F.col("v2")
         closing = graph.select(F.col("src").alias("v1"), F.col("dst").alias("v2"), F.col(payload).alias("e3"))
     else:
-        raise ValueError(f"orientation must be 'degree' or 'id', not {orientation!r}")
+        raise ValueError(f"orientation must be 'hub' or 'id', not {orientation!r}")
     wedge = left.join(right, "u").filter(before)
     closed = wedge.join(closing, ["v1", "v2"])
     a, b, c, e_ab, e_bc, e_ac = _sorted_triangle(
@@ -86,9 +119,13 @@ def _enumerate(graph: DataFrame, payload: str, orientation: str = "degree") -> D
                          e_ab.alias("e_ab"), e_bc.alias("e_bc"), e_ac.alias("e_ac"))
 
 
-def find_triangles(graph: DataFrame, orientation: str = "degree") -> DataFrame:
-    """Every triangle of a clean graph once: a, b, c, p_ab, p_bc, p_ac, probability."""
-    t = _enumerate(graph, "probability", orientation)
+def find_triangles(graph: DataFrame, orientation: str = "hub", hub_table: DataFrame | None = None) -> DataFrame:
+    """Every triangle of a clean graph once: a, b, c, p_ab, p_bc, p_ac, probability.
+
+    ``orientation="id"`` forms wedges at the lowest id instead, which is
+    cheaper by one small aggregation but unbounded when a low id is a hub.
+    """
+    t = _enumerate(graph, "probability", orientation, hub_table)
     return t.select("a", "b", "c",
                     F.col("e_ab").alias("p_ab"), F.col("e_bc").alias("p_bc"), F.col("e_ac").alias("p_ac"),
                     triangle_score("e_ab", "e_bc", "e_ac").alias("probability"))
@@ -104,7 +141,7 @@ def wedges(graph: DataFrame) -> DataFrame:
 
     A wedge is formed at its lowest id, so a low-id vertex with many higher
     neighbours yields the square of that number of rows; ``find_triangles``
-    avoids this by ordering on degree.
+    avoids this by ordering hubs last.
     """
     ab = graph.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("probability").alias("p_ab"))
     ac = graph.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.col("probability").alias("p_ac"))
@@ -134,7 +171,7 @@ def adjacency_lists(graph: DataFrame) -> DataFrame:
 
     ``neighbors`` is ``ARRAY<STRUCT<dst, probability>>``.  One row holds a
     vertex's whole list, so a vertex with a huge number of higher neighbours
-    makes one huge row; ``triangles_by_adjacency`` uses degree order instead.
+    makes one huge row; ``triangles_by_adjacency`` uses the hub order instead.
     """
     return (graph.groupBy("src")
             .agg(F.sort_array(F.collect_list(F.struct("dst", "probability"))).alias("neighbors")))
@@ -143,12 +180,12 @@ def adjacency_lists(graph: DataFrame) -> DataFrame:
 def triangles_by_adjacency(graph: DataFrame) -> DataFrame:
     """Triangles built from neighbour lists; same rows as ``find_triangles``.
 
-    Each vertex ``u`` gets the list of its out-neighbours in degree order
-    (at most ``sqrt(2m)`` of them).  For every oriented edge ``u -> v`` the
+    Each vertex ``u`` gets the list of its out-neighbours in the hub order
+    of ``hub_oriented`` (at most ``2 sqrt(m)`` of them).  For every oriented edge ``u -> v`` the
     third vertices are the ids common to both lists, and their edge
     probabilities are looked up in the lists themselves.
     """
-    o = degree_oriented(graph)
+    o = hub_oriented(graph)
     lists = (o.groupBy("u")
              .agg(F.collect_list(F.struct(F.col("v").alias("w"), F.col("probability").alias("p"))).alias("out")))
     lu = lists.select(F.col("u"), F.col("out").alias("out_u"))

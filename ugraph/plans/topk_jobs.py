@@ -217,6 +217,7 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
         fs.write_text(spark, f"{state}/round-{info['round']:03d}.json", json.dumps(info))
 
     def body(g):
+        hub_table = PR.graph_hubs(g)
         done = recorded()
         if done and done[0]["params"] != params:
             raise ValueError(f"{state} holds rounds of another run: {done[0]['params']}")
@@ -226,7 +227,7 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
         while last is None or (last["found"] < k and last["threshold"] != 0.0):
             i = 0 if last is None else last["round"] + 1
             t = rungs[i]
-            cand = top_k_triangles(find_triangles(PR.heavy_edges(g, t)), k)
+            cand = top_k_triangles(find_triangles(PR.heavy_edges(g, t), hub_table=hub_table), k)
             cand = PR.materialize(cand)
             n, tau = PR.candidate_stats(cand)
             last = {"round": i, "kind": "rung", "threshold": t, "found": n, "tau": tau, "params": params}
@@ -238,7 +239,7 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
             b = PR.pruning_bound(g, d)
             band, _ = PR.light_band_stats(g, b.lower, b.threshold)
             if band > 0:
-                final = top_k_triangles(find_triangles(PR.pruned_search_edges(g, b)), k)
+                final = top_k_triangles(find_triangles(PR.pruned_search_edges(g, b), hub_table=hub_table), k)
         return publish_table(spark, final, result_path)
 
     return _with_graph(spark, tables_dir, body)

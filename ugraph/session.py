@@ -58,6 +58,8 @@ def build_session(master: str | None = None, app_name: str = "ugraph",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               # Broadcast only small build sides; big ones are cheaper to shuffle.
+               .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "4MB")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
