@@ -192,8 +192,6 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
     ensure_checkpoint_dir(spark)
     state = output_folder(spark, "resumable_pruned_top_k", state_dir)
     result_path = f"{state}/result"
-    if fs.exists(spark, f"{result_path}/_SUCCESS"):
-        return spark.read.parquet(result_path)
     params = {"k": k, "start": start, "step": step}
 
     def recorded():
@@ -203,6 +201,12 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
                 done.append(json.loads(fs.read_text(spark, f"{state}/{name}")))
         return sorted(done, key=lambda r: r["round"])
 
+    earlier = recorded()
+    if earlier and earlier[0]["params"] != params:
+        raise ValueError(f"{state} holds rounds of another run: {earlier[0]['params']}")
+    if fs.exists(spark, f"{result_path}/_SUCCESS"):
+        return spark.read.parquet(result_path)
+
     budget = [max_rounds]
 
     def record(info: dict, candidates: DataFrame | None) -> None:
@@ -219,8 +223,6 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
     def body(g):
         hub_table = PR.graph_hubs(g)
         done = recorded()
-        if done and done[0]["params"] != params:
-            raise ValueError(f"{state} holds rounds of another run: {done[0]['params']}")
         descent = [r for r in done if r["kind"] == "rung"]
         last = descent[-1] if descent else None
         # Descend from the rung after the last recorded one.
