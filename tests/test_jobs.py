@@ -15,7 +15,7 @@ from ugraph.operators.triangles import triangle_count
 from ugraph.plans import topk_jobs as TJ
 from ugraph.plans.common import raw_edges
 from ugraph.sources.sinks import write_edges_csv, write_triangles
-from ugraph.sources.tables import read_edges_csv, read_edges_text, read_table
+from ugraph.sources.tables import read_csv_with_header, read_edges_csv, read_edges_text, read_table, triangles_from_rows
 
 
 def test_edge_csv_round_trip(make_edges, spark, scratch):
@@ -94,3 +94,17 @@ def test_approx_distinct_vertices(spark, data_root):
     exact = len(duck(d).execute(VERTEX_LIST_SQL).fetchall())
     est = approx_distinct_vertices(spark, d).first()[0]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_header_csv_and_saved_rows(spark, scratch):
+    path = f"{scratch}/runs.csv"
+    with open(path, "w") as fh:
+        fh.write("script,cores,dataset,k,time\n")
+        fh.write("df_pruned.py,8,bands_uniform,100, 12.5\n")
+        fh.write("rdd_exhaustive.py,1,proteins,10,600.25\n")
+    df = read_csv_with_header(spark, path, rename={"time": "time_text"})
+    assert df.columns == ["script", "cores", "dataset", "k", "time_text"]
+    assert [r["time_text"] for r in df.orderBy("script").collect()] == ["12.5", "600.25"]
+    known = triangles_from_rows(spark, [("1,2,3", 0.5), ("4,5,6", 0.25)]).orderBy("a").collect()
+    assert [(r["a"], r["b"], r["c"], r["probability"]) for r in known] == [(1, 2, 3, 0.5), (4, 5, 6, 0.25)]
+    assert triangles_from_rows(spark, []).count() == 0

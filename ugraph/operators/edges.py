@@ -37,14 +37,23 @@ def valid_oriented_rows(edges: DataFrame) -> DataFrame:
             .select(low_end().alias("src"), high_end().alias("dst"), "probability"))
 
 
-def build_graph(edges: DataFrame, storage: StorageLevel | None = None) -> DataFrame:
+def build_graph(edges: DataFrame, storage: StorageLevel | None = None,
+                min_probability: float | None = None, strict: bool = False) -> DataFrame:
     """Raw edge rows -> clean graph.
 
     Drops rows with a missing endpoint, self-loops and probabilities that are
     null, NaN or outside [0, 1] *before* orienting, then keeps each unordered
     pair once with its highest probability.  The aggregation combines map-side,
     so repeated rows of a hot pair collapse before the shuffle.
+
+    ``min_probability`` keeps only the edges whose probability is at least
+    (``strict``: above) that value.  A pair's highest probability reaches the
+    value exactly when one of its rows does, so the filter is applied to the
+    rows, before the aggregation, where Parquet can skip data.
     """
+    if min_probability is not None:
+        lim = F.lit(float(min_probability))
+        edges = edges.filter(F.col("probability") > lim if strict else F.col("probability") >= lim)
     graph = (valid_oriented_rows(edges)
              .groupBy("src", "dst")
              .agg(F.max("probability").alias("probability")))

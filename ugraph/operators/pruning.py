@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ugraph.operators.edges import edges_above, heavy_edges, light_edges, union_edges
 from ugraph.operators.ranking import merge_top_k, top_edges, top_k_triangles
-from ugraph.operators.triangles import _sorted_triangle, find_triangles, hub_oriented, hubs, rank_before
+from ugraph.operators.triangles import find_triangles, hub_oriented, hubs, rank_before, sorted_triangle
 
 # Relative slack applied to the bound so that rounding cannot drop a
 # triangle whose score ties with the k-th candidate.
@@ -97,7 +97,7 @@ def triangles_excluding(graph: DataFrame, known: DataFrame | None, known_rows_bo
     wedge = wedge.join(bounded_broadcast(known.select("a", "b", "c"), known_rows_bound), ["a", "b", "c"], "left_anti")
     closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"), F.col("probability").alias("e3"))
     closed = wedge.join(closing, ["v1", "v2"])
-    a, b, c, e_ab, e_bc, e_ac = _sorted_triangle(
+    a, b, c, e_ab, e_bc, e_ac = sorted_triangle(
         F.col("u"), F.col("v1"), F.col("v2"), F.col("e1"), F.col("e2"), F.col("e3"))
     return closed.select(a.alias("a"), b.alias("b"), c.alias("c"),
                          e_ab.alias("p_ab"), e_bc.alias("p_bc"), e_ac.alias("p_ac"),

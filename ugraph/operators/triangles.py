@@ -83,7 +83,7 @@ def rank_before(h1: str, v1: str, h2: str, v2: str) -> Column:
     return ((~F.col(h1)) & F.col(h2)) | ((F.col(h1) == F.col(h2)) & (F.col(v1) < F.col(v2)))
 
 
-def _sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column, e_yz: Column):
+def sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column, e_yz: Column):
     """Sort three distinct ids into a < b < c and pick each edge's payload."""
     a = F.least(x, y, z)
     c = F.greatest(x, y, z)
@@ -95,7 +95,7 @@ def _sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column
     return a, b, c, e_ab, e_bc, e_ac
 
 
-def _enumerate(graph: DataFrame, payload: str, orientation: str = "hub",
+def enumerate_triangles(graph: DataFrame, payload: str, orientation: str = "hub",
                hub_table: DataFrame | None = None) -> DataFrame:
     """Triangles of ``graph`` with each edge's ``payload`` column: a, b, c, e_ab, e_bc, e_ac."""
     if orientation == "hub":
@@ -113,7 +113,7 @@ def _enumerate(graph: DataFrame, payload: str, orientation: str = "hub",
         raise ValueError(f"orientation must be 'hub' or 'id', not {orientation!r}")
     wedge = left.join(right, "u").filter(before)
     closed = wedge.join(closing, ["v1", "v2"])
-    a, b, c, e_ab, e_bc, e_ac = _sorted_triangle(
+    a, b, c, e_ab, e_bc, e_ac = sorted_triangle(
         F.col("u"), F.col("v1"), F.col("v2"), F.col("e1"), F.col("e2"), F.col("e3"))
     return closed.select(a.alias("a"), b.alias("b"), c.alias("c"),
                          e_ab.alias("e_ab"), e_bc.alias("e_bc"), e_ac.alias("e_ac"))
@@ -125,7 +125,7 @@ def find_triangles(graph: DataFrame, orientation: str = "hub", hub_table: DataFr
     ``orientation="id"`` forms wedges at the lowest id instead, which is
     cheaper by one small aggregation but unbounded when a low id is a hub.
     """
-    t = _enumerate(graph, "probability", orientation, hub_table)
+    t = enumerate_triangles(graph, "probability", orientation, hub_table)
     return t.select("a", "b", "c",
                     F.col("e_ab").alias("p_ab"), F.col("e_bc").alias("p_bc"), F.col("e_ac").alias("p_ac"),
                     triangle_score("e_ab", "e_bc", "e_ac").alias("probability"))
@@ -198,7 +198,7 @@ def triangles_by_adjacency(graph: DataFrame) -> DataFrame:
          .select("u", "v", "w", "p_uv",
                  F.element_at(F.map_from_entries("out_u"), F.col("w")).alias("p_uw"),
                  F.element_at(F.map_from_entries("out_v"), F.col("w")).alias("p_vw")))
-    a, b, c, p_ab, p_bc, p_ac = _sorted_triangle(
+    a, b, c, p_ab, p_bc, p_ac = sorted_triangle(
         F.col("u"), F.col("v"), F.col("w"), F.col("p_uv"), F.col("p_uw"), F.col("p_vw"))
     return x.select(a.alias("a"), b.alias("b"), c.alias("c"),
                     p_ab.alias("p_ab"), p_bc.alias("p_bc"), p_ac.alias("p_ac"),
@@ -223,7 +223,7 @@ def triangle_matches_on_rows(rows: DataFrame) -> DataFrame:
     """
     pairs = (rows.groupBy("src", "dst")
              .agg(F.struct(F.count("*").alias("n"), F.max("probability").alias("p")).alias("e")))
-    t = _enumerate(pairs, "e")
+    t = enumerate_triangles(pairs, "e")
     return t.select("a", "b", "c",
                     (F.col("e_ab.n") * F.col("e_bc.n") * F.col("e_ac.n")).alias("matches"),
                     triangle_score("e_ab.p", "e_bc.p", "e_ac.p").alias("probability"))

@@ -13,9 +13,10 @@ def raw_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "prob_edges")
 
 
-def clean_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The query-ready graph of ``prob_edges``."""
-    return build_graph(raw_edges(spark, tables_dir))
+def clean_graph(spark: SparkSession, tables_dir: str, min_probability: float | None = None,
+                strict: bool = False) -> DataFrame:
+    """The query-ready graph of ``prob_edges``, optionally only its edges at or above a probability."""
+    return build_graph(raw_edges(spark, tables_dir), min_probability=min_probability, strict=strict)
 
 
 def output_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:

@@ -11,7 +11,7 @@ from ugraph import schemas
 from ugraph.functions.probability import DISTRIBUTIONS
 from ugraph.functions.triangles import triangle_score
 from ugraph.operators.ranking import top_k_triangles
-from ugraph.operators.triangles import _enumerate
+from ugraph.operators.triangles import enumerate_triangles
 from ugraph.operators.uncertain import edges_with_all_distributions, plain_graph, uncertain_graphs
 from ugraph.plans.common import output_folder
 from ugraph.sources.sinks import write_edges_csv
@@ -75,7 +75,7 @@ def make_uncertain_graphs(spark: SparkSession, tables_dir: str, seed: int = 42,
 
 def _distribution_triangles(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
     """Triangles of the plain graph scored under every distribution, in one enumeration."""
-    t = _enumerate(edges_with_all_distributions(_plain(spark, tables_dir), seed), "probability")
+    t = enumerate_triangles(edges_with_all_distributions(_plain(spark, tables_dir), seed), "probability")
     return t.select("a", "b", "c", *[
         triangle_score(f"e_ab.{d}", f"e_bc.{d}", f"e_ac.{d}").alias(d) for d in DISTRIBUTIONS])
 

@@ -144,15 +144,19 @@ def plain_edges_without_loops(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def heavy_edges(spark: SparkSession, tables_dir: str, theta: float = 0.8) -> DataFrame:
-    return E.heavy_edges(clean_graph(spark, tables_dir), theta)
+    """Edges of G with probability >= theta; the bound reaches the Parquet scan."""
+    return E.heavy_edges(clean_graph(spark, tables_dir, min_probability=theta), theta)
 
 
 def edges_above_threshold(spark: SparkSession, tables_dir: str, theta: float = 0.7) -> DataFrame:
-    return E.edges_above(clean_graph(spark, tables_dir), theta)
+    """Edges of G with probability > theta; the bound reaches the Parquet scan."""
+    return E.edges_above(clean_graph(spark, tables_dir, min_probability=theta, strict=True), theta)
 
 
 def light_edges(spark: SparkSession, tables_dir: str, lower: float = 0.5, upper: float = 0.8) -> DataFrame:
-    return E.light_edges(clean_graph(spark, tables_dir), lower, upper)
+    """Edges of G in [lower, upper).  Only the lower bound may go below the
+    highest-probability aggregation: a pair with one row above ``upper`` is out."""
+    return E.light_edges(clean_graph(spark, tables_dir, min_probability=lower), lower, upper)
 
 
 def vertex_edges(spark: SparkSession, tables_dir: str, v: int = 7777777777777777) -> DataFrame:

@@ -74,7 +74,7 @@ def all_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_triangles(spark: SparkSession, tables_dir: str, theta: float = 0.8) -> DataFrame:
     """Triangles of the heavy subgraph (all three edges >= theta)."""
-    return TR.find_triangles(heavy_edges(clean_graph(spark, tables_dir), theta))
+    return TR.find_triangles(heavy_edges(clean_graph(spark, tables_dir, min_probability=theta), theta))
 
 
 def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:

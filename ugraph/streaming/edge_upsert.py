@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from ugraph import schemas
 from ugraph.operators.ranking import top_k_triangles
-from ugraph.operators.triangles import _sorted_triangle
+from ugraph.operators.triangles import sorted_triangle
 from ugraph.sources import edge_lines as EL
 from ugraph.streaming.commits import CommitLog
 
@@ -58,7 +58,7 @@ def triangles_through(pairs: DataFrame, graph: DataFrame) -> DataFrame:
     vw = both.select(F.col("x").alias("dst"), F.col("y").alias("w"), F.col("probability").alias("p_vw"))
     t = (pairs.select("src", "dst", F.col("probability").alias("p_uv"))
          .join(uw, "src").join(vw, ["dst", "w"]))
-    a, b, c, p_ab, p_bc, p_ac = _sorted_triangle(F.col("src"), F.col("dst"), F.col("w"),
+    a, b, c, p_ab, p_bc, p_ac = sorted_triangle(F.col("src"), F.col("dst"), F.col("w"),
                                                  F.col("p_uv"), F.col("p_uw"), F.col("p_vw"))
     return (t.select(a.alias("a"), b.alias("b"), c.alias("c"), ((p_ab * p_bc) * p_ac).alias("probability"))
             .dropDuplicates(["a", "b", "c"]))
