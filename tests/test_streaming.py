@@ -11,7 +11,8 @@ from ugraph.operators.runs import normalize_runs
 from ugraph.operators.triangles import find_triangles
 from ugraph.sources import edge_lines as EL
 from ugraph.sources.tables import read_table
-from ugraph.streaming.edge_upsert import stream_edge_upsert, stream_top_k
+from ugraph.streaming.commits import CommitLog
+from ugraph.streaming.edge_upsert import ingest_audit, stream_edge_upsert, stream_top_k
 from ugraph.streaming.run_log_summary import run_log_summary_stream
 
 
@@ -48,6 +49,9 @@ def test_upsert_stream_resumes(spark, small_dir, scratch):
     got = stream_edge_upsert(spark, land_more, f"{scratch}/state")
     want = EL.text_graph(EL.classify_lines(lines))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    audit = ingest_audit(CommitLog(spark, f"{scratch}/state/tables"))
+    want_audit = EL.file_audit(EL.classify_lines(lines))
+    assert sorted(map(tuple, audit.collect())) == sorted(map(tuple, want_audit.collect()))
 
 
 def test_live_top_k_equals_batch_top_k(spark, small_dir, scratch):

@@ -6,7 +6,8 @@ or more per delivered file.  Every micro-batch:
 1. drops lines already seen (``dropDuplicates`` on ``file, line_no`` keeps
    the seen keys in the streaming state store, across batches and restarts);
 2. parses them with the rules of ``ugraph.sources.edge_lines``;
-3. appends the rejected lines to the quarantine;
+3. appends the rejected lines to the quarantine and the batch's per-file
+   line counts to the audit;
 4. upserts the accepted pairs into the edge table, keeping the highest
    probability seen: the new version is the old one without the touched
    pairs, plus the touched pairs with their merged probability;
@@ -37,6 +38,10 @@ REJECTS = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
 TOP_K = schemas.ranked_schema(T.StringType())
+AUDIT = T.StructType([
+    T.StructField("file", T.StringType()), T.StructField("lines", T.LongType()),
+    T.StructField("accepted", T.LongType()), T.StructField("skipped", T.LongType()),
+    T.StructField("rejected", T.LongType())])
 
 
 def merge_pairs(current: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,12 +96,14 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
             rejects = EL.rejected_lines(classified)
             rej_path = log.new_folder(batch_id, "rejects")
             rejects.write.parquet(rej_path)
+            audit_path = log.new_folder(batch_id, "audit")
+            EL.file_audit(classified).write.parquet(audit_path)
             changes = EL.text_graph(classified)
             current = log.read_latest("edges", TEXT_EDGES)
             new_edges, touched = merge_pairs(current, changes)
             edges_path = log.new_folder(batch_id, "edges")
             new_edges.write.parquet(edges_path)
-            tables = {"edges": edges_path, "rejects": rej_path}
+            tables = {"edges": edges_path, "rejects": rej_path, "audit": audit_path}
             if top_k is not None:
                 graph = spark.read.schema(TEXT_EDGES).parquet(edges_path)
                 touched_now = graph.join(touched.select("src", "dst"), ["src", "dst"])
@@ -123,6 +130,12 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
     return log
 
 
+def ingest_audit(log: CommitLog) -> DataFrame:
+    """Per file, the line counts of every committed batch added up."""
+    a = log.read_all("audit", AUDIT)
+    return a.groupBy("file").agg(*[F.sum(c).alias(c) for c in ("lines", "accepted", "skipped", "rejected")])
+
+
 def stream_edge_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Run the ingest stream; return the clean edge table after the last batch."""
     log = run_edge_stream(spark, source_dir, f"{state_dir}/tables", f"{state_dir}/checkpoint",
