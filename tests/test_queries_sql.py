@@ -42,6 +42,9 @@ CASES = [
     (TQ.local_clustering, TQ.LOCAL_CLUSTERING_SQL),
     (TQ.triangle_probability_histogram, TQ.TRIANGLE_PROBABILITY_HISTOGRAM_SQL),
     (TQ.triangles_per_threshold, TQ.TRIANGLES_PER_THRESHOLD_SQL),
+    (TQ.expected_degrees, TQ.EXPECTED_DEGREES_SQL),
+    (TQ.edge_triangle_support, TQ.EDGE_TRIANGLE_SUPPORT_SQL),
+    (TQ.vertex_best_triangle, TQ.VERTEX_BEST_TRIANGLE_SQL),
     (TJ.exhaustive_top_k, TJ.EXHAUSTIVE_TOP_K_SQL),
     (TJ.pruned_top_k, TJ.EXHAUSTIVE_TOP_K_SQL),
     (TJ.incremental_top_k, TJ.EXHAUSTIVE_TOP_K_SQL),

@@ -171,3 +171,48 @@ def approx_triangle_count(graph: DataFrame, target_wedges: int = 4_000_000, seed
     closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"))
     closed = left.join(right, "u").filter(before).join(closing, ["v1", "v2"])
     return closed.agg((F.count("*") / F.lit(rate)).alias("triangles_estimate"))
+
+
+def expected_degrees(graph: DataFrame) -> DataFrame:
+    """Per vertex: degree and expected degree (sum of its edge probabilities)."""
+    ends = graph.select(F.explode(F.array(F.struct(F.col("src").alias("id"), "probability"),
+                                          F.struct(F.col("dst").alias("id"), "probability"))).alias("e"))
+    return ends.groupBy(F.col("e.id").alias("id")).agg(
+        F.count("*").alias("degree"), F.sum("e.probability").alias("expected_degree"))
+
+
+def edge_triangle_support(graph: DataFrame) -> DataFrame:
+    """Per edge of the graph: triangles containing it and their expected number.
+
+    Edges in no triangle have 0 and 0.0.  Each triangle contributes to its
+    three edges; the counts combine map-side before the shuffle.
+    """
+    t = find_triangles(graph)
+    per = (t.select(F.explode(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                                      F.struct(F.col("b").alias("src"), F.col("c").alias("dst")),
+                                      F.struct(F.col("a").alias("src"), F.col("c").alias("dst")))).alias("e"),
+                    "probability")
+           .groupBy(F.col("e.src").alias("src"), F.col("e.dst").alias("dst"))
+           .agg(F.count("*").alias("triangles"), F.sum("probability").alias("expected_triangles")))
+    return (graph.join(per, ["src", "dst"], "left")
+            .select("src", "dst", "probability",
+                    F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
+                    F.coalesce("expected_triangles", F.lit(0.0)).alias("expected_triangles")))
+
+
+def vertex_best_triangle(graph: DataFrame) -> DataFrame:
+    """Per vertex in at least one triangle: its most probable triangle.
+
+    Ties go to the smallest ``(a, b, c)``.  The choice is a plain aggregate
+    (``min`` of ``(-probability, a, b, c)``), so it combines map-side and a
+    vertex in many triangles never gathers them in one place.
+    """
+    t = find_triangles(graph)
+    key = F.struct((-F.col("probability")).alias("neg"), F.col("a"), F.col("b"), F.col("c"),
+                   F.col("probability"))
+    best = (t.select(F.explode(F.array("a", "b", "c")).alias("id"), key.alias("k"))
+            .groupBy("id").agg(F.min("k").alias("k")))
+    return best.select("id", F.col("k.a").alias("a"), F.col("k.b").alias("b"), F.col("k.c").alias("c"),
+                       F.concat_ws(",", F.col("k.a").cast("string"), F.col("k.b").cast("string"),
+                                   F.col("k.c").cast("string")).alias("triangle"),
+                       F.col("k.probability").alias("probability"))

@@ -133,3 +133,39 @@ b AS (SELECT CAST(CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) * 100 / (hi
 SELECT bin, lo + bin * (hi - lo) / 100 AS lower, lo + (bin + 1) * (hi - lo) / 100 AS upper, count(*) AS triangles
 FROM b GROUP BY bin, lo, hi
 """
+
+EXPECTED_DEGREES_SQL = f"""
+WITH g AS ({CANONICAL_EDGES_SQL})
+SELECT id, count(*) AS degree, sum(probability) AS expected_degree
+FROM (SELECT src AS id, probability FROM g UNION ALL SELECT dst, probability FROM g) GROUP BY id
+"""
+EDGE_TRIANGLE_SUPPORT_SQL = f"""
+WITH g AS ({CANONICAL_EDGES_SQL}), t AS ({ALL_TRIANGLES_SQL}),
+s AS (SELECT src, dst, count(*) AS n, sum(probability) AS e FROM (
+        SELECT a AS src, b AS dst, probability FROM t UNION ALL SELECT b, c, probability FROM t
+        UNION ALL SELECT a, c, probability FROM t) GROUP BY src, dst)
+SELECT g.src, g.dst, g.probability, coalesce(s.n, 0) AS triangles, coalesce(s.e, 0.0) AS expected_triangles
+FROM g LEFT JOIN s ON g.src = s.src AND g.dst = s.dst
+"""
+VERTEX_BEST_TRIANGLE_SQL = f"""
+WITH t AS ({ALL_TRIANGLES_SQL}),
+v AS (SELECT a AS id, a, b, c, probability FROM t UNION ALL SELECT b, a, b, c, probability FROM t
+      UNION ALL SELECT c, a, b, c, probability FROM t),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY probability DESC, a, b, c) AS n FROM v)
+SELECT id, a, b, c, concat_ws(',', a, b, c) AS triangle, probability FROM r WHERE n = 1
+"""
+
+
+def expected_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree and expected degree of every vertex of G."""
+    return P.expected_degrees(clean_graph(spark, tables_dir))
+
+
+def edge_triangle_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangle support of every edge of G, the input of truss decompositions."""
+    return P.edge_triangle_support(clean_graph(spark, tables_dir))
+
+
+def vertex_best_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most probable triangle through each vertex."""
+    return P.vertex_best_triangle(clean_graph(spark, tables_dir))
