@@ -8,9 +8,12 @@ or more per delivered file.  Every micro-batch:
 2. parses them with the rules of ``ugraph.sources.edge_lines``;
 3. appends the rejected lines to the quarantine and the batch's per-file
    line counts to the audit;
-4. upserts the accepted pairs into the edge table, keeping the highest
-   probability seen: the new version is the old one without the touched
-   pairs, plus the touched pairs with their merged probability;
+4. upserts the accepted pairs, keeping the highest probability seen.
+   Because that merge is commutative and idempotent, a batch commits only
+   its own *delta* (its pairs with their highest probability), which costs
+   O(batch); the table is the highest-probability merge of the last *base*
+   and the deltas after it.  Every ``compact_every`` batches the merge is
+   written as a new base, so reads stay cheap;
 5. optionally republishes the k most probable triangles.
 
 The live top-k is maintained incrementally.  Upserts only raise
@@ -44,17 +47,6 @@ AUDIT = T.StructType([
     T.StructField("rejected", T.LongType())])
 
 
-def merge_pairs(current: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert ``changes`` (one row per pair) into ``current``, keeping the highest probability.
-
-    Returns ``(new table, touched pairs with their merged probability)``.
-    """
-    merged = (changes.alias("n").join(current.alias("o"), ["src", "dst"], "left")
-              .select("src", "dst", F.greatest(F.col("n.probability"), F.col("o.probability")).alias("probability")))
-    kept = current.join(changes.select("src", "dst"), ["src", "dst"], "left_anti")
-    return kept.unionByName(merged), merged
-
-
 def triangles_through(pairs: DataFrame, graph: DataFrame) -> DataFrame:
     """Triangles of ``graph`` that contain at least one of ``pairs`` (a, b, c, probability)."""
     both = (graph.select(F.col("src").alias("x"), F.col("dst").alias("y"), "probability")
@@ -78,35 +70,54 @@ def rescore(triangles: DataFrame, graph: DataFrame) -> DataFrame:
             .select("a", "b", "c", ((F.col("p_ab") * F.col("p_bc")) * F.col("p_ac")).alias("probability")))
 
 
+def edge_table(spark: SparkSession, state: dict | None) -> DataFrame:
+    """The edge table as of a commit: base and deltas merged by highest probability."""
+    if not state:
+        return spark.createDataFrame([], TEXT_EDGES)
+    paths = ([state["base"]] if state.get("base") else []) + list(state.get("deltas", []))
+    if not paths:
+        return spark.createDataFrame([], TEXT_EDGES)
+    rows = spark.read.schema(TEXT_EDGES).parquet(*paths)
+    return rows.groupBy("src", "dst").agg(F.max("probability").alias("probability"))
+
+
 def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                    top_k: int | None = None, files_per_batch: int = 1) -> CommitLog:
+                    top_k: int | None = None, files_per_batch: int = 1, compact_every: int = 8) -> CommitLog:
     """Apply every delivered file in ``source_dir`` and stop (``availableNow``).
 
-    ``table_dir`` receives the commit log with the ``edges`` and ``rejects``
-    tables, plus ``top_k`` when a k is given.  Rerunning with the same
+    ``table_dir`` receives the commit log with the edge table (base and
+    deltas), the ``rejects`` quarantine and the ``audit``, plus ``top_k``
+    when a k is given.  The live top-k needs the merged graph every batch,
+    so with a k the table is compacted every batch.  Rerunning with the same
     folders resumes from the recorded progress.
     """
     log = CommitLog(spark, table_dir)
+    every = 1 if top_k is not None else max(1, int(compact_every))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
+        last = log.latest()
+        state = dict(last["tables"]) if last else {"base": None, "deltas": []}
         classified = EL.classify_lines(batch, deduplicate=False).persist()
         try:
-            rejects = EL.rejected_lines(classified)
             rej_path = log.new_folder(batch_id, "rejects")
-            rejects.write.parquet(rej_path)
+            EL.rejected_lines(classified).write.parquet(rej_path)
             audit_path = log.new_folder(batch_id, "audit")
             EL.file_audit(classified).write.parquet(audit_path)
-            changes = EL.text_graph(classified)
-            current = log.read_latest("edges", TEXT_EDGES)
-            new_edges, touched = merge_pairs(current, changes)
-            edges_path = log.new_folder(batch_id, "edges")
-            new_edges.write.parquet(edges_path)
-            tables = {"edges": edges_path, "rejects": rej_path, "audit": audit_path}
+            delta_path = log.new_folder(batch_id, "delta")
+            EL.text_graph(classified).write.parquet(delta_path)
+            deltas = list(state.get("deltas", [])) + [delta_path]
+            base = state.get("base")
+            if len(deltas) >= every:
+                base_path = log.new_folder(batch_id, "base")
+                edge_table(spark, {"base": base, "deltas": deltas}).write.parquet(base_path)
+                base, deltas = base_path, []
+            tables = {"base": base, "deltas": deltas, "rejects": rej_path, "audit": audit_path}
             if top_k is not None:
-                graph = spark.read.schema(TEXT_EDGES).parquet(edges_path)
-                touched_now = graph.join(touched.select("src", "dst"), ["src", "dst"])
+                graph = spark.read.schema(TEXT_EDGES).parquet(base)
+                changed = spark.read.schema(TEXT_EDGES).parquet(delta_path).select("src", "dst")
+                touched_now = graph.join(changed, ["src", "dst"])
                 previous = log.read_latest("top_k", TOP_K)
                 candidates = (rescore(previous, graph)
                               .unionByName(triangles_through(touched_now, graph))
@@ -136,11 +147,13 @@ def ingest_audit(log: CommitLog) -> DataFrame:
     return a.groupBy("file").agg(*[F.sum(c).alias(c) for c in ("lines", "accepted", "skipped", "rejected")])
 
 
-def stream_edge_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_edge_upsert(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1,
+                       compact_every: int = 8) -> DataFrame:
     """Run the ingest stream; return the clean edge table after the last batch."""
     log = run_edge_stream(spark, source_dir, f"{state_dir}/tables", f"{state_dir}/checkpoint",
-                          files_per_batch=files_per_batch)
-    return log.read_latest("edges", TEXT_EDGES)
+                          files_per_batch=files_per_batch, compact_every=compact_every)
+    last = log.latest()
+    return edge_table(spark, last["tables"] if last else None)
 
 
 def stream_top_k(spark: SparkSession, source_dir: str, state_dir: str, k: int = 100,
