@@ -125,19 +125,49 @@ def graph_hubs(graph: DataFrame) -> DataFrame:
     return materialize(hubs(graph))
 
 
+def rung_edge_counts(graph: DataFrame, rungs: list[float], strict: bool = False) -> list[int]:
+    """Edges at or above (``strict``: above) every rung, in one aggregation."""
+    p = F.col("probability")
+    row = graph.agg(*[F.count_if(p > F.lit(t) if strict else p >= F.lit(t)).alias(f"r{i}")
+                      for i, t in enumerate(rungs)]).first()
+    return [int(row[f"r{i}"]) for i in range(len(rungs))]
+
+
+def max_triangles(edges: int) -> float:
+    """Most triangles a graph with this many edges can hold, ``(2e)^1.5 / 6`` (Rivin)."""
+    return (2.0 * edges) ** 1.5 / 6.0
+
+
 def threshold_descent(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
-                      incremental: bool = False, hub_table: DataFrame | None = None) -> Descent:
+                      incremental: bool = False, hub_table: DataFrame | None = None,
+                      skip_impossible: bool = True) -> Descent:
     """Lower the threshold until the heavy subgraph holds k triangles.
 
+    One aggregation first counts the edges at or above every rung.  A rung
+    that adds no edge has the previous rung's triangles, so it is not
+    searched again.  With ``skip_impossible`` a rung whose edges cannot hold
+    k triangles is passed over without a search (it cannot be the stopping
+    rung); ``rungs`` then lists only the rungs whose count is known.
+
     With ``incremental`` each round skips the triangles already found and
     merges them back, instead of searching its subgraph from scratch.
     """
     check_k(k)
+    rungs = descent_rungs(start, step)
     if hub_table is None:
         hub_table = graph_hubs(graph)
+    edge_counts = rung_edge_counts(graph, rungs)
     out = Descent(k=k)
     known = None
-    for i, t in enumerate(descent_rungs(start, step)):
+    searched_edges = None
+    for i, t in enumerate(rungs):
+        last = i == len(rungs) - 1
+        if searched_edges is not None and edge_counts[i] == searched_edges:
+            out.rungs.append((i, t, out.count))
+            out.threshold = t
+            continue
+        if skip_impossible and not last and max_triangles(edge_counts[i]) < k:
+            continue
         heavy = heavy_edges(graph, t)
         if incremental and known is not None:
             fresh = triangles_excluding(heavy, known, k, hub_table)
@@ -148,6 +178,7 @@ def threshold_descent(graph: DataFrame, k: int, start: float = 0.8, step: float
         n, tau = candidate_stats(cand)
         out.rungs.append((i, t, n))
         out.threshold, out.candidates, out.count, out.tau = t, cand, n, tau
+        searched_edges = edge_counts[i]
         known = cand
         if n >= k:
             break
@@ -232,9 +263,12 @@ def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: b
     if not rungs:
         raise ValueError("the ladder needs at least one rung")
     hub_table = graph_hubs(graph)
+    edge_counts = rung_edge_counts(graph, rungs, strict=True)
     known = None
     cand = None
-    for t in rungs:
+    for i, t in enumerate(rungs):
+        if i < len(rungs) - 1 and max_triangles(edge_counts[i]) < k:
+            continue
         sub = edges_above(graph, t)
         if incremental and known is not None:
             cand = merge_top_k(triangles_excluding(sub, known, k, hub_table), known, k)

@@ -131,7 +131,7 @@ def threshold_descent(spark: SparkSession, tables_dir: str, k: int = 1000, start
                       step: float = 0.1) -> DataFrame:
     """One row per rung visited: step, threshold, triangles found (capped at k)."""
     def body(g):
-        d = PR.threshold_descent(g, k, start, step)
+        d = PR.threshold_descent(g, k, start, step, skip_impossible=False)
         return spark.createDataFrame(d.rungs, "step int, threshold double, triangles_found bigint")
     return _with_graph(spark, tables_dir, body)
 
