@@ -52,6 +52,10 @@ CASES = [
     (TJ.ladder_incremental_top_k, TJ.LADDER_TOP_K_SQL),
     (TJ.all_triangles_ranked, TJ.ALL_TRIANGLES_RANKED_SQL),
     (TJ.bottom_k_triangles, TJ.BOTTOM_K_TRIANGLES_SQL),
+    (TJ.threshold_descent, TJ.THRESHOLD_DESCENT_SQL),
+    (TJ.pruning_bound, TJ.PRUNING_BOUND_SQL),
+    (TJ.light_band_stats, TJ.LIGHT_BAND_STATS_SQL),
+    (TJ.pruned_search_edges, TJ.PRUNED_SEARCH_EDGES_SQL),
     (DJ.make_uncertain_graphs, DJ.MAKE_UNCERTAIN_GRAPHS_SQL),
     (DJ.expected_triangles_by_distribution, DJ.EXPECTED_TRIANGLES_BY_DISTRIBUTION_SQL),
     (DJ.top_k_by_distribution, DJ.TOP_K_BY_DISTRIBUTION_SQL),

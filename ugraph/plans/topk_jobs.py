@@ -20,6 +20,7 @@ from ugraph.operators.ranking import bottom_k_triangles as rank_bottom_k
 from ugraph.operators.ranking import rank_all, top_k_triangles
 from ugraph.operators.triangles import find_triangles
 from ugraph.plans.common import output_folder, raw_edges
+from ugraph.plans.graph_queries import CANONICAL_EDGES_SQL
 from ugraph.plans.triangle_queries import ALL_TRIANGLES_SQL
 from ugraph.session import ensure_checkpoint_dir
 from ugraph.sources import fs
@@ -54,6 +55,42 @@ FROM w, r WHERE weakest > rung ORDER BY probability DESC, a, b, c LIMIT 100
 """
 
 
+# Rungs 0.8, 0.7, ..., 0.0 visited until the heavy subgraph holds k = 1000
+# triangles; a triangle survives rung t when its weakest edge is >= t.
+_RUNG_COUNTS_SQL = f"""
+WITH t AS (SELECT least(p_ab, p_bc, p_ac) AS w, probability FROM ({ALL_TRIANGLES_SQL})),
+r AS (SELECT i AS step, (8 - i) / 10 AS threshold FROM range(0, 9) AS s(i)),
+c AS (SELECT step, threshold, (SELECT count(*) FROM t WHERE w >= threshold) AS n FROM r),
+stop AS (SELECT coalesce(min(step), 8) AS step FROM c WHERE n >= 1000)
+"""
+THRESHOLD_DESCENT_SQL = _RUNG_COUNTS_SQL + """
+SELECT CAST(c.step AS INTEGER) AS step, threshold, least(n, 1000) AS triangles_found
+FROM c, stop WHERE c.step <= stop.step
+"""
+_BOUND_SQL = _RUNG_COUNTS_SQL + f""",
+g AS ({CANONICAL_EDGES_SQL}),
+top2 AS (SELECT probability FROM g ORDER BY probability DESC LIMIT 2),
+p AS (SELECT max(probability) AS p1, CASE WHEN count(*) = 2 THEN min(probability) END AS p2 FROM top2),
+th AS (SELECT c.threshold, least(c.n, 1000) AS candidates FROM c, stop WHERE c.step = stop.step),
+tau AS (SELECT min(probability) AS tau FROM (
+          SELECT probability FROM t, th WHERE w >= th.threshold ORDER BY probability DESC LIMIT 1000)),
+b AS (SELECT th.threshold, candidates, tau, p1, p2,
+             CASE WHEN tau IS NOT NULL AND p1 * p2 <> 0 THEN tau / (p1 * p2) END AS bound FROM th, tau, p)
+"""
+PRUNING_BOUND_SQL = _BOUND_SQL + "SELECT threshold, candidates, tau, p1, p2, bound FROM b"
+LIGHT_BAND_STATS_SQL = _BOUND_SQL + """,
+l AS (SELECT CASE WHEN bound IS NULL THEN 0.0 ELSE least(threshold, bound * (1 - 1e-12)) END AS lower,
+             threshold AS upper FROM b)
+SELECT lower, upper, (SELECT count(*) FROM g WHERE probability >= lower AND probability < upper) AS edges,
+       (SELECT min(probability) FROM g WHERE probability >= lower AND probability < upper) AS min_probability
+FROM l
+"""
+PRUNED_SEARCH_EDGES_SQL = _BOUND_SQL + """,
+l AS (SELECT CASE WHEN bound IS NULL THEN 0.0 ELSE least(threshold, bound * (1 - 1e-12)) END AS lower FROM b)
+SELECT g.* FROM g, l WHERE probability >= lower
+"""
+
+
 def read_graph(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
     """Clean graph of ``prob_edges`` (read with its declared schema)."""
     g = build_graph(raw_edges(spark, tables_dir))
