@@ -8,6 +8,7 @@ import os
 from itertools import combinations
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -73,6 +74,12 @@ def duck(sf_dir):
 def _cell(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "asDict"):
+        return ("r", tuple(_cell(x) for x in v.asDict().values()))
+    if isinstance(v, dict):
+        return ("r", tuple(_cell(x) for x in v.values()))
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return ("r", tuple(_cell(x) for x in list(v)))
     if isinstance(v, float):
         if math.isnan(v):
             return None

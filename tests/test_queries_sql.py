@@ -38,6 +38,7 @@ CASES = [
     (TQ.closed_wedges, TQ.ALL_TRIANGLES_SQL),
     (TQ.triangles_by_adjacency, TQ.ALL_TRIANGLES_SQL),
     (TQ.dedup_triangle_matches, TQ.DEDUP_TRIANGLE_MATCHES_SQL),
+    (TQ.adjacency_lists, TQ.ADJACENCY_LISTS_SQL),
     (TQ.vertex_triangle_counts, TQ.VERTEX_TRIANGLE_COUNTS_SQL),
     (TQ.local_clustering, TQ.LOCAL_CLUSTERING_SQL),
     (TQ.triangle_probability_histogram, TQ.TRIANGLE_PROBABILITY_HISTOGRAM_SQL),
@@ -79,6 +80,7 @@ CASES = [
     (RQ.runtime_grid, RQ.RUNTIME_GRID_SQL),
     (RQ.runs_by_family, RQ.RUNS_BY_FAMILY_SQL),
     (RQ.failed_runs, RQ.FAILED_RUNS_SQL),
+    (RQ.speedup_by_cores, RQ.SPEEDUP_BY_CORES_SQL),
 ]
 
 

@@ -65,6 +65,15 @@ n AS (SELECT script, CASE WHEN regexp_full_match(trim(time), '[+-]?([0-9]+(\\.[0
 SELECT c.api, c.family, count(*) AS runs, count(n.time_sec) AS timed_runs, avg(n.time_sec) AS mean_time_sec
 FROM n LEFT JOIN script_catalog c ON n.script = c.script GROUP BY 1, 2
 """
+SPEEDUP_BY_CORES_SQL = f"""
+WITH n AS (SELECT * FROM ({NORMALIZED_RUNS_SQL})
+           WHERE time_sec IS NOT NULL AND (exit_code IS NULL OR exit_code = 0) AND cores IS NOT NULL),
+b AS (SELECT algorithm, dataset, k, cores, count(*) AS runs, min(time_sec) AS best_time_sec
+      FROM n GROUP BY 1, 2, 3, 4)
+SELECT b.algorithm, b.dataset, b.k, b.cores, b.runs, b.best_time_sec, o.best_time_sec AS one_core_time_sec,
+       o.best_time_sec / b.best_time_sec AS speedup
+FROM b LEFT JOIN b o ON o.algorithm = b.algorithm AND o.dataset = b.dataset AND o.k = b.k AND o.cores = 1
+"""
 FAILED_RUNS_SQL = f"""
 SELECT run_id, algorithm, dataset, k, cores, exit_code, time_sec
 FROM ({NORMALIZED_RUNS_SQL}) WHERE exit_code IS NOT NULL AND exit_code <> 0

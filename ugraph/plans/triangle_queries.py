@@ -55,6 +55,10 @@ WITH t AS (SELECT least(p_ab, p_bc, p_ac) AS w FROM ({ALL_TRIANGLES_SQL})),
 th AS (SELECT unnest([0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.0])::DOUBLE AS threshold)
 SELECT threshold, (SELECT count(*) FROM t WHERE w >= threshold) AS triangles FROM th
 """
+ADJACENCY_LISTS_SQL = f"""
+SELECT src, list({{'dst': dst, 'probability': probability}} ORDER BY dst) AS neighbors
+FROM ({CANONICAL_EDGES_SQL}) GROUP BY src
+"""
 DEDUP_TRIANGLE_MATCHES_SQL = """
 WITH r AS (
   SELECT least(src, dst) AS src, greatest(src, dst) AS dst, probability FROM prob_edges
