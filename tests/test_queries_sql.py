@@ -73,6 +73,7 @@ CASES = [
     (SV.merge_saved_top_k, SV.MERGE_SAVED_TOP_K_SQL),
     (SV.new_triangles_vs_saved, SV.NEW_TRIANGLES_VS_SAVED_SQL),
     (SV.wedges_excluding_saved, SV.WEDGES_EXCLUDING_SAVED_SQL),
+    (SV.saved_run_agreement, SV.SAVED_RUN_AGREEMENT_SQL),
     (RQ.run_log_report, RQ.RUN_LOG_REPORT_SQL),
     (RQ.compare_runs, RQ.COMPARE_RUNS_SQL),
     (RQ.extreme_runs, RQ.EXTREME_RUNS_SQL),
@@ -95,3 +96,11 @@ def tables(request, data_root):
 def test_query_matches_sql(spark, tables, query, sql):
     d, con = tables
     assert_same_rows(query(spark, d).toPandas(), con.execute(sql).df())
+
+
+def test_saved_run_agreement_has_pairs_at_larger_scale(spark, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.1")
+    got = SV.saved_run_agreement(spark, d).toPandas()
+    assert len(got) > 0
+    assert_same_rows(got, duck(d).execute(SV.SAVED_RUN_AGREEMENT_SQL).df())

@@ -57,6 +57,30 @@ FROM cand ORDER BY probability DESC, a, b, c LIMIT 100
 """
 
 
+SAVED_RUN_AGREEMENT_SQL = f"""
+WITH s AS (SELECT * FROM ({_PARSED_SQL}) WHERE run_id IS NOT NULL),
+r AS (SELECT DISTINCT run_id, split_part(script, '.', 1) AS algorithm, dataset, k FROM run_log),
+ans AS (SELECT s.run_id, algorithm, dataset, k, a, b, c, max(triangle_prob) AS score
+        FROM s JOIN r USING (run_id) GROUP BY ALL),
+sz AS (SELECT run_id, algorithm, dataset, k, count(*) AS triangles FROM ans GROUP BY ALL),
+ref AS (SELECT dataset, k, arg_min(algorithm, (algorithm, run_id)) AS reference_algorithm,
+               arg_min(run_id, (algorithm, run_id)) AS reference_run_id,
+               arg_min(triangles, (algorithm, run_id)) AS reference_triangles FROM sz GROUP BY dataset, k),
+pairs AS (SELECT sz.*, reference_algorithm, reference_run_id, reference_triangles
+          FROM sz JOIN ref USING (dataset, k) WHERE algorithm <> reference_algorithm),
+sh AS (SELECT p.run_id, count(*) AS shared,
+              count(*) FILTER (WHERE abs(m.score - o.score)
+                               <= 1e-6 * greatest(abs(m.score), abs(o.score), 1.0)) AS same_score
+       FROM pairs p JOIN ans m ON m.run_id = p.run_id
+       JOIN ans o ON o.run_id = p.reference_run_id AND o.a = m.a AND o.b = m.b AND o.c = m.c
+       GROUP BY p.run_id)
+SELECT dataset, k, p.run_id, algorithm, reference_run_id, reference_algorithm, triangles, reference_triangles,
+       coalesce(shared, 0) AS shared, coalesce(same_score, 0) AS same_score,
+       coalesce(shared, 0) / (triangles + reference_triangles - coalesce(shared, 0)) AS jaccard
+FROM pairs p LEFT JOIN sh USING (run_id)
+"""
+
+
 def _saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_triangles")
 
