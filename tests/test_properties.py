@@ -102,3 +102,13 @@ def test_flipping_endpoints_changes_nothing(make_edges, rows, k):
     want = as_answer(top_k(triangles(clean(rows)), k))
     assert answer(top_k_triangles(find_triangles(build_graph(make_edges(flipped))), k)) == want
     assert answer(PR.top_k_pruned(build_graph(make_edges(rows)), k)) == want
+
+
+def test_large_k_path_equals_buffered_top_k(make_edges):
+    rows = random_rows(3, n=18, m=80)
+    tris = triangles(clean(rows))
+    g = build_graph(make_edges(rows))
+    for k in (1, 7, len(tris), len(tris) + 5):
+        assert answer(top_k_triangles(find_triangles(g), k, large_k=0)) == as_answer(top_k(tris, k))
+        assert answer(bottom_k_triangles(find_triangles(g), k, large_k=0)) == as_answer(
+            top_k(tris, k, descending=False))

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from ugraph.functions.triangles import rank_order, triangle_label
 
 
+# Above this k the answer is ranked by a distributed sort instead of
+# TakeOrderedAndProject, whose per-task buffer and final single-task merge
+# hold k rows in memory.
+LARGE_K = 100_000
+
+
 def _check_k(k: int) -> int:
     if isinstance(k, bool) or not isinstance(k, int) or k < 1:
         raise ValueError(f"k must be an integer >= 1, not {k!r}")
@@ -31,26 +37,37 @@ def ranked(top: DataFrame, descending: bool = True) -> DataFrame:
                       "a", "b", "c", triangle_label().alias("triangle"), "probability")
 
 
-def top_k_triangles(triangles: DataFrame, k: int) -> DataFrame:
-    """The k most probable triangles, ranked from 1; all of them if fewer."""
+def top_k_triangles(triangles: DataFrame, k: int, large_k: int = LARGE_K) -> DataFrame:
+    """The k most probable triangles, ranked from 1; all of them if fewer.
+
+    For ``k`` above ``large_k`` the triangles are ranked by ``rank_all`` (a
+    range-partitioned sort that spills) and cut at k, so no task ever holds
+    k rows.
+    """
     _check_k(k)
+    if k > large_k:
+        r = rank_all(triangles)
+        return r.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
     return ranked(triangles.orderBy(*rank_order()).limit(k))
 
 
-def bottom_k_triangles(triangles: DataFrame, k: int) -> DataFrame:
+def bottom_k_triangles(triangles: DataFrame, k: int, large_k: int = LARGE_K) -> DataFrame:
     """The k least probable triangles (probability ascending, then a, b, c)."""
     _check_k(k)
+    if k > large_k:
+        r = rank_all(triangles, descending=False)
+        return r.filter(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
     return ranked(triangles.orderBy(*rank_order(descending=False)).limit(k), descending=False)
 
 
-def merge_top_k(new: DataFrame, known: DataFrame, k: int) -> DataFrame:
+def merge_top_k(new: DataFrame, known: DataFrame, k: int, large_k: int = LARGE_K) -> DataFrame:
     """UNION ALL of two triangle sets, re-ranked to k.
 
     Both inputs need ``a, b, c, probability``; extra columns are dropped.
     """
     _check_k(k)
     cols = ["a", "b", "c", "probability"]
-    return top_k_triangles(new.select(*cols).unionByName(known.select(*cols)), k)
+    return top_k_triangles(new.select(*cols).unionByName(known.select(*cols)), k, large_k)
 
 
 def top_edges(graph: DataFrame, n: int = 2) -> DataFrame:
@@ -62,7 +79,7 @@ def top_edges(graph: DataFrame, n: int = 2) -> DataFrame:
                       "src", "dst", "probability")
 
 
-def rank_all(triangles: DataFrame) -> DataFrame:
+def rank_all(triangles: DataFrame, descending: bool = True) -> DataFrame:
     """Rank every triangle (rank from 1, BIGINT) without a single-task window.
 
     The triangles are range-partitioned and sorted in rank order; each row's
@@ -73,7 +90,7 @@ def rank_all(triangles: DataFrame) -> DataFrame:
     give each partition's offset, and a broadcast join of those offsets
     turns positions into global ranks.  Needs a checkpoint folder.
     """
-    ordered = (triangles.orderBy(*rank_order())
+    ordered = (triangles.orderBy(*rank_order(descending=descending))
                .select("a", "b", "c", "probability",
                        F.spark_partition_id().alias("part"),
                        F.monotonically_increasing_id().alias("pos")))
