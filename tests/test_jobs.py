@@ -108,3 +108,13 @@ def test_header_csv_and_saved_rows(spark, scratch):
     known = triangles_from_rows(spark, [("1,2,3", 0.5), ("4,5,6", 0.25)]).orderBy("a").collect()
     assert [(r["a"], r["b"], r["c"], r["probability"]) for r in known] == [(1, 2, 3, 0.5), (4, 5, 6, 0.25)]
     assert triangles_from_rows(spark, []).count() == 0
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from ugraph.__main__ import main, parse
+    with pytest.raises(SystemExit):
+        parse(["no_such_job", "--tables", small_dir])
+    assert main(["exhaustive_top_k", "--tables", small_dir, "--k", "3", "--output", f"{scratch}/out"]) == 0
+    got = spark.read.parquet(f"{scratch}/out/result").orderBy("rank").collect()
+    want = TJ.exhaustive_top_k(spark, small_dir, k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
