@@ -158,3 +158,17 @@ def test_triangle_plan_stays_in_the_jvm(make_edges):
     plan = find_triangles(build_graph(make_edges(TOY)))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_label_and_score_operators(spark):
+    from ugraph.operators.triangles import label_triangles, score_triangles
+    t = spark.createDataFrame([(1, 2, 3, 0.5, 0.5, 0.8)], "a bigint, b bigint, c bigint, p_ab double, p_bc double, "
+                                                          "p_ac double")
+    r = label_triangles(score_triangles(t)).first()
+    assert (r["triangle"], r["probability"]) == ("1,2,3", (0.5 * 0.5) * 0.8)
+
+
+def test_named_incremental_variants(make_edges):
+    g = build_graph(make_edges(ADVERSARIAL))
+    assert answer(PR.top_k_incremental(g, 2, start=0.7)) == answer(PR.top_k_pruned(g, 2, start=0.7))
+    assert answer(PR.top_k_ladder_incremental(g, 2)) == answer(PR.top_k_ladder(g, 2))

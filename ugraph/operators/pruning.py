@@ -280,3 +280,13 @@ def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: b
         if n >= k:
             break
     return cand
+
+
+def top_k_incremental(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1) -> DataFrame:
+    """The pruned answer, each round skipping the triangles already found."""
+    return top_k_pruned(graph, k, start, step, incremental=True)
+
+
+def top_k_ladder_incremental(graph: DataFrame, k: int, ladder=DEFAULT_LADDER) -> DataFrame:
+    """The ladder answer, carrying triangles between rungs."""
+    return top_k_ladder(graph, k, ladder, incremental=True)

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ugraph.functions.triangles import triangle_score
+from ugraph.functions.triangles import triangle_label, triangle_score
 
 def vertex_degrees(graph: DataFrame) -> DataFrame:
     """Degree of every vertex of a clean graph: ``id, degree``."""
@@ -249,3 +249,13 @@ def local_clustering(graph: DataFrame) -> DataFrame:
             .select("id", "degree",
                     F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
                     F.when(d >= 2, F.coalesce("triangles", F.lit(0)) / (d * (d - 1) / 2.0)).alias("clustering")))
+
+
+def label_triangles(triangles: DataFrame) -> DataFrame:
+    """Add the label ``triangle = "a,b,c"``."""
+    return triangles.withColumn("triangle", triangle_label())
+
+
+def score_triangles(triangles: DataFrame) -> DataFrame:
+    """Add (or replace) ``probability = (p_ab * p_bc) * p_ac``."""
+    return triangles.withColumn("probability", triangle_score())
