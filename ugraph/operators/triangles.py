@@ -37,12 +37,14 @@ def hubs(graph: DataFrame) -> DataFrame:
     """Vertices of degree above ``sqrt(m)``: ``id``.
 
     At most ``2 sqrt(m)`` vertices can have that degree, which bounds the
-    size of this table whatever the graph looks like.
+    size of this table whatever the graph looks like.  One rollup gives every
+    degree and, in its grand-total row, the sum of degrees ``2m``.
     """
-    deg = vertex_degrees(graph)
-    m = deg.agg((F.sum("degree") / 2).alias("m"))
-    # ``m`` is a one-row aggregate.
-    return (deg.crossJoin(F.broadcast(m))
+    ends = graph.select(F.explode(F.array("src", "dst")).alias("id"))
+    r = ends.rollup("id").agg(F.count("*").alias("degree"), F.grouping("id").alias("total_row"))
+    m = r.filter(F.col("total_row") == 1).select((F.col("degree") / 2).alias("m"))
+    # ``m`` is the one-row grand total.
+    return (r.filter(F.col("total_row") == 0).crossJoin(F.broadcast(m))
             .filter(F.col("degree") > F.sqrt(F.col("m")))
             .select("id"))
 
