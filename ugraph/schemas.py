@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and of the results.
 
 Reading with a declared schema means no inference pass over the data and a
-stable contract between jobs.
+stable interface between jobs.
 """
 
 from pyspark.sql import types as T
