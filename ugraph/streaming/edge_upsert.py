@@ -14,7 +14,8 @@ or more per delivered file.  Every micro-batch:
    O(batch); the table is the highest-probability merge of the last *base*
    and the deltas after it.  Every ``compact_every`` batches the merge is
    written as a new base, so reads stay cheap;
-5. optionally republishes the k most probable triangles.
+5. optionally republishes the k most probable triangles, reading only the
+   merged edges around the batch's pairs and the previous answer.
 
 The live top-k is maintained incrementally.  Upserts only raise
 probabilities, so a triangle without a touched edge keeps its score; if it
@@ -81,18 +82,32 @@ def edge_table(spark: SparkSession, state: dict | None) -> DataFrame:
     return rows.groupBy("src", "dst").agg(F.max("probability").alias("probability"))
 
 
+def neighbourhood(spark: SparkSession, state: dict, vertices: DataFrame) -> DataFrame:
+    """Merged edges of the table that touch any of ``vertices`` (column ``id``).
+
+    Only rows at one of those vertices are merged, so a batch reads the
+    table but aggregates and joins just the part around its changes.
+    """
+    paths = ([state["base"]] if state.get("base") else []) + list(state.get("deltas", []))
+    rows = spark.read.schema(TEXT_EDGES).parquet(*paths)
+    v = vertices.select("id").distinct()
+    near = (rows.join(v.withColumnRenamed("id", "src"), "src", "left_semi")
+            .unionByName(rows.join(v.withColumnRenamed("id", "dst"), "dst", "left_semi")))
+    return near.groupBy("src", "dst").agg(F.max("probability").alias("probability"))
+
+
 def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                     top_k: int | None = None, files_per_batch: int = 1, compact_every: int = 8) -> CommitLog:
     """Apply every delivered file in ``source_dir`` and stop (``availableNow``).
 
     ``table_dir`` receives the commit log with the edge table (base and
     deltas), the ``rejects`` quarantine and the ``audit``, plus ``top_k``
-    when a k is given.  The live top-k needs the merged graph every batch,
-    so with a k the table is compacted every batch.  Rerunning with the same
+    when a k is given.  The live top-k reads only the neighbourhood of the
+    batch's pairs and of the previous answer.  Rerunning with the same
     folders resumes from the recorded progress.
     """
     log = CommitLog(spark, table_dir)
-    every = 1 if top_k is not None else max(1, int(compact_every))
+    every = max(1, int(compact_every))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -115,15 +130,18 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
                 base, deltas = base_path, []
             tables = {"base": base, "deltas": deltas, "rejects": rej_path, "audit": audit_path}
             if top_k is not None:
-                graph = spark.read.schema(TEXT_EDGES).parquet(base)
                 changed = spark.read.schema(TEXT_EDGES).parquet(delta_path).select("src", "dst")
-                touched_now = graph.join(changed, ["src", "dst"])
                 previous = log.read_latest("top_k", TOP_K)
-                candidates = (rescore(previous, graph)
-                              .unionByName(triangles_through(touched_now, graph))
+                ids = (changed.select(F.explode(F.array("src", "dst")).alias("id"))
+                       .unionByName(previous.select(F.explode(F.array("a", "b", "c")).alias("id"))))
+                near = neighbourhood(spark, tables, ids).persist()
+                touched_now = near.join(changed, ["src", "dst"])
+                candidates = (rescore(previous, near)
+                              .unionByName(triangles_through(touched_now, near))
                               .dropDuplicates(["a", "b", "c"]))
                 top_path = log.new_folder(batch_id, "top_k")
                 top_k_triangles(candidates, top_k).write.parquet(top_path)
+                near.unpersist()
                 tables["top_k"] = top_path
             log.commit(batch_id, tables)
         finally:
