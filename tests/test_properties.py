@@ -112,3 +112,34 @@ def test_large_k_path_equals_buffered_top_k(make_edges):
         assert answer(top_k_triangles(find_triangles(g), k, large_k=0)) == as_answer(top_k(tris, k))
         assert answer(bottom_k_triangles(find_triangles(g), k, large_k=0)) == as_answer(
             top_k(tris, k, descending=False))
+
+
+def test_hub_orientation_bounds_out_degree(make_edges):
+    # A hub with the lowest id joined to every other vertex, plus a sparse ring.
+    n = 400
+    rows = [(0, v, 0.5) for v in range(1, n)] + [(v, v + 1, 0.6) for v in range(1, n - 1)]
+    g = build_graph(make_edges(rows))
+    m = g.count()
+    from ugraph.operators.triangles import hub_oriented
+    out = hub_oriented(g).groupBy("u").count().agg({"count": "max"}).first()[0]
+    by_id = g.groupBy("src").count().agg({"count": "max"}).first()[0]
+    assert by_id == n - 1
+    assert out <= 2 * m ** 0.5
+    assert tri_rows(find_triangles(g)) == sorted(triangles(clean(rows)))
+
+
+def test_string_ids_pruned_search(spark):
+    from pyspark.sql import types as T
+    rnd = random.Random(9)
+    ids = ["1", "10", "2", "9", "a", "B", "node7", "77", "8", "100"]
+    rows = [(rnd.choice(ids), rnd.choice(ids), rnd.choice([0.2, 0.5, 0.7, 0.71, 0.8, 0.9, 1.0]))
+            for _ in range(45)]
+    schema = T.StructType([T.StructField("src", T.StringType()), T.StructField("dst", T.StringType()),
+                           T.StructField("probability", T.DoubleType())])
+    g = build_graph(spark.createDataFrame(rows, schema))
+    tris = triangles(clean(rows))
+    for k in (1, 5, 50):
+        want = as_answer(top_k(tris, k))
+        assert answer(top_k_triangles(find_triangles(g), k)) == want
+        assert answer(PR.top_k_pruned(g, k)) == want
+        assert answer(PR.top_k_pruned(g, k, incremental=True)) == want

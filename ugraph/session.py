@@ -61,6 +61,10 @@ def build_session(master: str | None = None, app_name: str = "ugraph",
                # Broadcast only small build sides; big ones are cheaper to shuffle.
                .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "4MB")
                .config("spark.sql.session.timeZone", "UTC")
+               # Streaming de-duplication keeps one key per line or run seen;
+               # RocksDB keeps that state on disk instead of the JVM heap.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
