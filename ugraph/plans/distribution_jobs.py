@@ -14,7 +14,6 @@ from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.triangles import enumerate_triangles
 from ugraph.operators.uncertain import edges_with_all_distributions, plain_graph, uncertain_graphs
 from ugraph.plans.common import output_folder
-from ugraph.sources.sinks import write_edges_csv
 from ugraph.sources.tables import read_edges_csv, read_table
 
 PLAIN_GRAPH_SQL = """
@@ -61,15 +60,18 @@ def make_uncertain_graphs(spark: SparkSession, tables_dir: str, seed: int = 42,
                           output_dir: str | None = None) -> DataFrame:
     """Write each distribution's graph as headerless ``src,dst,probability`` text.
 
-    Returns the rows read back from the written files (``distribution, src,
-    dst, probability``), so the result is exactly what the files hold.
+    One pass writes all three: the files of distribution ``d`` land in
+    ``<output>/distribution=<d>/`` and hold only ``src,dst,probability``
+    lines.  Returns the rows read back from the written files
+    (``distribution, src, dst, probability``), so the result is exactly what
+    the files hold.
     """
     out = output_folder(spark, "make_uncertain_graphs", output_dir)
     graphs = uncertain_graphs(_plain(spark, tables_dir), seed)
-    for d in DISTRIBUTIONS:
-        write_edges_csv(graphs.filter(F.col("distribution") == d), f"{out}/{d}")
-    back = [read_edges_csv(spark, f"{out}/{d}", schemas.PROB_EDGES).select(F.lit(d).alias("distribution"), "*")
-            for d in DISTRIBUTIONS]
+    (graphs.write.partitionBy("distribution").option("header", "false")
+     .csv(out))
+    back = [read_edges_csv(spark, f"{out}/distribution={d}", schemas.PROB_EDGES)
+            .select(F.lit(d).alias("distribution"), "*") for d in DISTRIBUTIONS]
     return reduce(DataFrame.unionByName, back)
 
 
