@@ -8,6 +8,7 @@ highest probability.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,7 +216,11 @@ def graph_profile(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
     out = output_folder(spark, "graph_profile", output_dir)
     raw = raw_edges(spark, tables_dir)
-    graph = clean_graph(spark, tables_dir)
-    publish_table(spark, P.degree_histogram(graph), f"{out}/degree_histogram")
-    publish_table(spark, P.probability_histogram(graph), f"{out}/probability_histogram")
+    # Both histograms read the clean graph: build it once for the job.
+    graph = clean_graph(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_table(spark, P.degree_histogram(graph), f"{out}/degree_histogram")
+        publish_table(spark, P.probability_histogram(graph), f"{out}/probability_histogram")
+    finally:
+        graph.unpersist()
     return publish_table(spark, P.graph_summary(raw), f"{out}/profile")
