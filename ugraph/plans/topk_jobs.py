@@ -12,7 +12,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ugraph.operators import pruning as PR
 from ugraph.operators.edges import build_graph
