@@ -14,6 +14,7 @@ def lines_df(spark, lines):
 
 
 def test_line_classes_and_reasons(spark):
+    # Made-up delivered lines, one per rule.
     lines = [
         "src,dst,probability",      # header: skipped
         "",                          # blank: skipped
@@ -60,6 +61,7 @@ def test_repeated_delivery_counts_once(spark):
 
 
 def test_saved_labels(spark):
+    # Made-up saved answers, most of them malformed on purpose.
     rows = [
         (1, 10, 1, "3,1,2", 0.5),
         (2, 10, 2, "4, 5 ,6", None),
@@ -79,6 +81,7 @@ def test_saved_labels(spark):
 
 def test_run_normalisation(spark):
     t = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up log rows: padded, empty, missing and non-numeric times.
     rows = [
         (1, "df_pruned.py", 8, "bands_power_law", 100, 0.8, " 12.5", 0, t, t),
         (2, "src/rdd_exhaustive.py", 1, "proteins", 10, None, "", 137, t, t),
