@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ugraph.operators.edges import edges_above, heavy_edges, light_edges, union_edges
 from ugraph.operators.ranking import merge_top_k, top_edges, top_k_triangles
 from ugraph.operators.triangles import find_triangles, hub_oriented, hubs, rank_before, sorted_triangle
+from ugraph.session import ensure_checkpoint_dir
 
 # Relative slack applied to the bound so that rounding cannot drop a
 # triangle whose score ties with the k-th candidate.
@@ -62,6 +63,7 @@ def check_k(k: int) -> int:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the session's checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

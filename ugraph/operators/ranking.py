@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ugraph.functions.triangles import rank_order, triangle_label
+from ugraph.session import ensure_checkpoint_dir
 
 
 # Above this k the answer is ranked by a distributed sort instead of
@@ -94,6 +95,7 @@ def rank_all(triangles: DataFrame, descending: bool = True) -> DataFrame:
                .select("a", "b", "c", "probability",
                        F.spark_partition_id().alias("part"),
                        F.monotonically_increasing_id().alias("pos")))
+    ensure_checkpoint_dir(triangles.sparkSession)
     ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
