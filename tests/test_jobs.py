@@ -118,3 +118,11 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/out/result").orderBy("rank").collect()
     want = TJ.exhaustive_top_k(spark, small_dir, k=3).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_text_reader_separator_is_literal(spark, scratch):
+    path = f"{scratch}/pipes.txt"
+    with open(path, "w") as fh:
+        fh.write("1|2|0.5\n3|4|x\n")
+    rows = sorted(tuple(r) for r in read_edges_text(spark, path, sep="|").collect())
+    assert rows == [("1", "2", 0.5), ("3", "4", None)]

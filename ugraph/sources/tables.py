@@ -52,8 +52,9 @@ def read_edges_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     """Plain text edge files: string ids, fields after the third ignored.
 
     Probabilities that do not parse become null rather than failing the job.
+    ``sep`` is taken literally, not as a pattern.
     """
-    fields = F.split(F.col("value"), sep)
+    fields = F.split(F.col("value"), "\\Q" + sep + "\\E")
     return (spark.read.text(path)
             .select(F.trim(F.get(fields, 0)).alias("src"),
                     F.trim(F.get(fields, 1)).alias("dst"),
