@@ -78,3 +78,19 @@ def test_run_log_stream_counts_copies_once(spark, small_dir, scratch):
     cols = ["algorithm", "dataset", "cores", "k", "runs", "best_time_sec"]
     assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas())
     assert os.path.isdir(f"{scratch}/state/checkpoint")
+
+
+def test_run_log_stream_resumes_after_a_stop(spark, small_dir, scratch):
+    runs = read_table(spark, small_dir, "run_log").withColumn("month", F.date_format("logged_at", "yyyy-MM"))
+    early = runs.filter(F.col("month") <= "2026-06")
+    late = runs.filter(F.col("month") > "2026-06")
+    early.write.partitionBy("month").parquet(f"{scratch}/landing")
+    run_log_summary_stream(spark, f"{scratch}/landing", f"{scratch}/state")
+    # More log files arrive after the stop, including a copy of an early row.
+    late.unionByName(early.limit(3)).write.mode("append").partitionBy("month").parquet(f"{scratch}/landing")
+    got = run_log_summary_stream(spark, f"{scratch}/landing", f"{scratch}/state")
+    n = normalize_runs(runs.drop("month")).filter(F.col("cores").isNotNull())
+    want = n.groupBy("algorithm", "dataset", "cores", "k").agg(
+        F.count_distinct("run_id").alias("runs"), F.min("time_sec").alias("best_time_sec"))
+    cols = ["algorithm", "dataset", "cores", "k", "runs", "best_time_sec"]
+    assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas())
