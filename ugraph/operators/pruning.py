@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ugraph.operators.edges import edges_above, heavy_edges, light_edges, union_edges
 from ugraph.operators.ranking import merge_top_k, top_edges, top_k_triangles
-from ugraph.operators.triangles import find_triangles, hub_oriented, hubs, rank_before, sorted_triangle
+from ugraph.operators.triangles import find_triangles, hubs
 from ugraph.session import ensure_checkpoint_dir
 
 # Relative slack applied to the bound so that rounding cannot drop a
@@ -82,28 +82,11 @@ def triangles_excluding(graph: DataFrame, known: DataFrame | None, known_rows_bo
     """Triangles of ``graph`` that are not in ``known``, skipped at the wedge stage.
 
     Wedges whose triangle is already known are dropped before the closing
-    join, so known triangles cost no closing work.
+    join, so known triangles cost no closing work.  ``known`` holds at most
+    ``known_rows_bound`` rows and is broadcast when that bound is small.
     """
-    if known is None:
-        return find_triangles(graph, hub_table=hub_table)
-    o = hub_oriented(graph, hub_table=hub_table)
-    left = o.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"), F.col("probability").alias("e1"))
-    right = o.select("u", F.col("v").alias("v2"), F.col("hv").alias("h2"), F.col("probability").alias("e2"))
-    before = rank_before("h1", "v1", "h2", "v2")
-    wedge = left.join(right, "u").filter(before)
-    ka = F.least("u", "v1", "v2")
-    kc = F.greatest("u", "v1", "v2")
-    kb = F.when((F.col("u") != ka) & (F.col("u") != kc), F.col("u")).when(
-        (F.col("v1") != ka) & (F.col("v1") != kc), F.col("v1")).otherwise(F.col("v2"))
-    wedge = wedge.withColumns({"a": ka, "b": kb, "c": kc})
-    wedge = wedge.join(bounded_broadcast(known.select("a", "b", "c"), known_rows_bound), ["a", "b", "c"], "left_anti")
-    closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"), F.col("probability").alias("e3"))
-    closed = wedge.join(closing, ["v1", "v2"])
-    a, b, c, e_ab, e_bc, e_ac = sorted_triangle(
-        F.col("u"), F.col("v1"), F.col("v2"), F.col("e1"), F.col("e2"), F.col("e3"))
-    return closed.select(a.alias("a"), b.alias("b"), c.alias("c"),
-                         e_ab.alias("p_ab"), e_bc.alias("p_bc"), e_ac.alias("p_ac"),
-                         ((e_ab * e_bc) * e_ac).alias("probability"))
+    exclude = None if known is None else bounded_broadcast(known.select("a", "b", "c"), known_rows_bound)
+    return find_triangles(graph, hub_table=hub_table, exclude=exclude)
 
 
 @dataclass

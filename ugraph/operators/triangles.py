@@ -95,8 +95,13 @@ def sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column,
 
 
 def enumerate_triangles(graph: DataFrame, payload: str, orientation: str = "hub",
-                        hub_table: DataFrame | None = None) -> DataFrame:
-    """Triangles of ``graph`` with each edge's ``payload`` column: a, b, c, e_ab, e_bc, e_ac."""
+                        hub_table: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
+    """Triangles of ``graph`` with each edge's ``payload`` column: a, b, c, e_ab, e_bc, e_ac.
+
+    ``exclude`` (columns ``a, b, c``) drops wedges whose triangle is listed,
+    before the closing join, so excluded triangles cost no closing work.  The
+    caller decides whether it is small enough to broadcast.
+    """
     if orientation == "hub":
         o = hub_oriented(graph, payload, hub_table)
         left = o.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"), F.col(payload).alias("e1"))
@@ -111,6 +116,10 @@ def enumerate_triangles(graph: DataFrame, payload: str, orientation: str = "hub"
     else:
         raise ValueError(f"orientation must be 'hub' or 'id', not {orientation!r}")
     wedge = left.join(right, "u").filter(before)
+    if exclude is not None:
+        ids = sorted_triangle(F.col("u"), F.col("v1"), F.col("v2"), F.lit(0), F.lit(0), F.lit(0))[:3]
+        wedge = (wedge.withColumns({"a": ids[0], "b": ids[1], "c": ids[2]})
+                 .join(exclude.select("a", "b", "c"), ["a", "b", "c"], "left_anti"))
     closed = wedge.join(closing, ["v1", "v2"])
     a, b, c, e_ab, e_bc, e_ac = sorted_triangle(
         F.col("u"), F.col("v1"), F.col("v2"), F.col("e1"), F.col("e2"), F.col("e3"))
@@ -118,13 +127,15 @@ def enumerate_triangles(graph: DataFrame, payload: str, orientation: str = "hub"
                          e_ab.alias("e_ab"), e_bc.alias("e_bc"), e_ac.alias("e_ac"))
 
 
-def find_triangles(graph: DataFrame, orientation: str = "hub", hub_table: DataFrame | None = None) -> DataFrame:
+def find_triangles(graph: DataFrame, orientation: str = "hub", hub_table: DataFrame | None = None,
+                   exclude: DataFrame | None = None) -> DataFrame:
     """Every triangle of a clean graph once: a, b, c, p_ab, p_bc, p_ac, probability.
 
     ``orientation="id"`` forms wedges at the lowest id instead, which is
     cheaper by one small aggregation but unbounded when a low id is a hub.
+    ``exclude`` skips the listed triangles at the wedge stage.
     """
-    t = enumerate_triangles(graph, "probability", orientation, hub_table)
+    t = enumerate_triangles(graph, "probability", orientation, hub_table, exclude)
     return t.select("a", "b", "c",
                     F.col("e_ab").alias("p_ab"), F.col("e_bc").alias("p_bc"), F.col("e_ac").alias("p_ac"),
                     triangle_score("e_ab", "e_bc", "e_ac").alias("probability"))
