@@ -42,3 +42,16 @@ def test_top_k_is_bounded_and_jvm_only(spark, d):
     assert "TakeOrderedAndProject" in p
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "PythonUDF"):
         assert bad not in p
+
+
+def test_per_vertex_top_k_limits_before_the_shuffle(spark, d):
+    from ugraph.plans.triangle_queries import top_k_per_vertex
+    q = top_k_per_vertex(spark, d)
+    q.collect()
+    lines = plan(q).split("\n")
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line]
+    # Final plan first: the final limit, then the shuffle by vertex, then the partial limit under it.
+    assert len(limits) >= 2 and shuffles and limits[0] < shuffles[0] < limits[1]
+    with pytest.raises(ValueError):
+        top_k_per_vertex(spark, d, k=0)

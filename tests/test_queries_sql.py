@@ -46,6 +46,7 @@ CASES = [
     (TQ.expected_degrees, TQ.EXPECTED_DEGREES_SQL),
     (TQ.edge_triangle_support, TQ.EDGE_TRIANGLE_SUPPORT_SQL),
     (TQ.vertex_best_triangle, TQ.VERTEX_BEST_TRIANGLE_SQL),
+    (TQ.top_k_per_vertex, TQ.TOP_K_PER_VERTEX_SQL),
     (TJ.exhaustive_top_k, TJ.EXHAUSTIVE_TOP_K_SQL),
     (TJ.pruned_top_k, TJ.EXHAUSTIVE_TOP_K_SQL),
     (TJ.incremental_top_k, TJ.EXHAUSTIVE_TOP_K_SQL),

@@ -216,3 +216,29 @@ def vertex_best_triangle(graph: DataFrame) -> DataFrame:
                        F.concat_ws(",", F.col("k.a").cast("string"), F.col("k.b").cast("string"),
                                    F.col("k.c").cast("string")).alias("triangle"),
                        F.col("k.probability").alias("probability"))
+
+
+# Spark applies its per-partition group limit (WindowGroupLimit) before the
+# shuffle up to this k; beyond it the window would see a vertex's triangles whole.
+PER_VERTEX_MAX_K = 1000
+
+
+def top_k_per_vertex(graph: DataFrame, k: int = 3) -> DataFrame:
+    """The k most probable triangles through each vertex, ranked from 1 per vertex.
+
+    Written as ``row_number() <= k`` over a window per vertex, which Spark
+    plans with a partial group limit on the map side: each task forwards at
+    most k rows per vertex, so a hub never gathers all of its triangles in
+    one place.  ``k`` is limited to ``PER_VERTEX_MAX_K``, the largest k that
+    Spark's group limit covers.
+    """
+    if isinstance(k, bool) or not isinstance(k, int) or not 1 <= k <= PER_VERTEX_MAX_K:
+        raise ValueError(f"k must be an integer in [1, {PER_VERTEX_MAX_K}], not {k!r}")
+    t = find_triangles(graph)
+    per = t.select(F.explode(F.array("a", "b", "c")).alias("id"), "a", "b", "c", "probability")
+    w = Window.partitionBy("id").orderBy(F.col("probability").desc(), "a", "b", "c")
+    return (per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("id", F.col("rank").cast("int").alias("rank"), "a", "b", "c",
+                    F.concat_ws(",", F.col("a").cast("string"), F.col("b").cast("string"),
+                                F.col("c").cast("string")).alias("triangle"),
+                    "probability"))

@@ -173,3 +173,17 @@ def edge_triangle_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vertex_best_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most probable triangle through each vertex."""
     return P.vertex_best_triangle(clean_graph(spark, tables_dir))
+
+TOP_K_PER_VERTEX_SQL = f"""
+WITH t AS ({ALL_TRIANGLES_SQL}),
+v AS (SELECT a AS id, a, b, c, probability FROM t UNION ALL SELECT b, a, b, c, probability FROM t
+      UNION ALL SELECT c, a, b, c, probability FROM t),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY probability DESC, a, b, c) AS rank FROM v)
+SELECT id, CAST(rank AS INTEGER) AS rank, a, b, c, concat_ws(',', a, b, c) AS triangle, probability
+FROM r WHERE rank <= 3
+"""
+
+
+def top_k_per_vertex(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most probable triangles through each vertex of G."""
+    return P.top_k_per_vertex(clean_graph(spark, tables_dir), k)
