@@ -31,8 +31,10 @@ from ugraph.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 #: Frequent shingles order last in every set; which ones do decides only how much is compared.
-FREQUENT_ROWS = 32
+FREQUENT_ROWS = 4
 MAX_FREQUENT = 1 << 20
+#: Rounds in which sets move on to the heads of their leaders; each doubles the chain that is followed.
+HEAD_HOPS = 3
 COUNTED_AT_ONCE = 4_000_000
 #: Id lists up to this size are sent to every task; longer ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
@@ -155,10 +157,14 @@ def index_entries(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     return documents.select("text").mapInArrow(run, "shingle long, set_id long")
 
 
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """Mark a checkpointed table of ids for broadcast if it is small enough; otherwise joins shuffle it."""
+    return F.broadcast(ids) if ids.count() * 8 * len(ids.columns) <= BROADCAST_BYTES else ids
+
+
 def stored_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` (packed) for the documents in ``wanted`` (``doc_id``, ``set_id``)."""
-    small = wanted.count() * 16 <= BROADCAST_BYTES
-    chosen = documents.select("doc_id", "text").join(F.broadcast(wanted) if small else wanted, "doc_id")
+    """``set_id`` and ``shingles`` (packed) for the documents in ``wanted`` (``doc_id``)."""
+    chosen = documents.select("doc_id", "text").join(sent_if_small(wanted), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,13 +174,18 @@ def stored_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     [pa.array([set_id(p) for p in packed], pa.int64()), pa.array([p.tobytes() for p in packed], pa.binary())],
                     ["set_id", "shingles"])
 
-    return chosen.select("text").mapInArrow(run, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return chosen.select("text").mapInArrow(run, "set_id long, shingles binary")
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``differ`` (size of the symmetric difference) and ``linked`` to ``pairs`` (``a``, ``b``) of sets."""
-    a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+    """Add ``differ`` (size of the symmetric difference) and ``linked`` to ``pairs`` (``a``, ``b``) of sets.
+
+    Sets are large and pairs are not, so sets that no pair needs are left out before any shuffle.
+    """
+    pairs = pairs.select("a", "b").distinct().checkpoint()
+    a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")).join(sent_if_small(pairs), "a")
+    b = (sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+         .join(sent_if_small(pairs.select("b").distinct().checkpoint()), "b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +199,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                                               pa.array(differ, pa.int64()), pa.array(linked, pa.bool_())],
                                              ["a", "b", "differ", "linked"])
 
-    return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(run, "a long, b long, differ long, linked boolean")
+    return a.join(b, "b").mapInArrow(run, "a long, b long, differ long, linked boolean").distinct()
 
 
 def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -207,44 +218,67 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
                                              F.max_by("first", F.struct("count", "first")).alias("leader"))
     able = (support.join(sizes, "set_id").where(F.col("shared") >= least_shared(F.col("n")))
             .select("set_id", "n", "doc_id", "leader")).checkpoint()
-    sets = stored_sets(documents, able.select("doc_id", "set_id")).checkpoint()
+    sets = stored_sets(documents, able.select("doc_id")).checkpoint()
 
     followed = compare(able.where("leader != set_id").select(F.col("set_id").alias("a"), F.col("leader").alias("b")),
                        sets).where("linked").checkpoint()
-    # A set follows its leader unless the leader follows another; then it stands for itself.
-    followers = followed.join(followed.select(F.col("a").alias("b")), "b", "left_anti")
-    led = (able.select("set_id", "n").join(followers.select(F.col("a").alias("set_id"), F.col("b").alias("head"), "differ"),
-                                           "set_id", "left")
-           .select("set_id", F.coalesce("head", "set_id").alias("head"), F.coalesce("differ", F.lit(0)).alias("differ"), "n")
-           .withColumn("reach", F.col("n") + 7 * F.col("differ"))).checkpoint()
-    heads = led.groupBy("head").agg(F.max("reach").alias("reach"), F.max(F.when(F.col("head") == F.col("set_id"), F.col("n"))).alias("n"))
-
-    # Heads that occur in one list; equal heads meet in a list once, however many followers they have.
+    led = follow_leaders(able.select("set_id", "n"), followed)
+    label = connected_components(followed.select("a", "b"))
+    heads = (led.groupBy("head").agg(F.max(F.col("n") + 7 * F.col("differ")).alias("reach"),
+                                     F.min(1 + F.floor(F.col("n") / 16)).alias("least"))
+             .join(able.select(F.col("set_id").alias("head"), "n"), "head")
+             .join(label.withColumnRenamed("id", "head"), "head", "left")
+             .withColumn("component", F.coalesce("component", "head"))).checkpoint()
+
+    # Heads that meet in lists, each once in a list however many followers it has.  Linked sets share more
+    # than a sixteenth of the smaller one's size in lists, and so do their heads.
     met = lists.join(led.select("set_id", "head"), "set_id").select("shingle", "head").distinct()
     pairs = (met.withColumnRenamed("head", "a").join(met.withColumnRenamed("head", "b"), "shingle")
-             .where("a < b").select("a", "b").distinct())
-    close = _with_reach(pairs, heads).where(7 * F.abs(F.col("n_a") - F.col("n_b")) <= F.col("reach_a") + F.col("reach_b"))
+             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("lists")))
+    close = _with_heads(pairs, heads).where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("lists") >= F.least("least_a", "least_b"))
+        & (7 * F.abs(F.col("n_a") - F.col("n_b")) <= F.col("reach_a") + F.col("reach_b")))
     compared = compare(close, sets).checkpoint()
     links = followed.select("a", "b").union(compared.where("linked").select("a", "b"))
 
     # Followers of heads that are not linked, where the triangle inequality leaves a link possible.
-    open_pairs = (_with_reach(compared.where("NOT linked"), heads)
+    open_pairs = (_with_heads(compared.where("NOT linked"), heads)
                   .where(7 * F.col("differ") <= F.col("reach_a") + F.col("reach_b"))).checkpoint()
     if open_pairs.isEmpty():
         return links
     return links.union(_links_of_followers(open_pairs, led, links, sets))
 
 
-def _with_reach(pairs: DataFrame, heads: DataFrame) -> DataFrame:
-    """Add size and reach of both heads.
+def follow_leaders(sets: DataFrame, followed: DataFrame) -> DataFrame:
+    """For each set its ``head`` and by how much it may ``differ`` from it at most.
+
+    The head is the leader, or the leader's own head while the differences add
+    up to a quarter of the set's size or less.  A set without a leader is its
+    own head.
+    """
+    led = (sets.join(followed.select(F.col("a").alias("set_id"), F.col("b").alias("head"), "differ"), "set_id", "left")
+           .select("set_id", "n", F.coalesce("head", "set_id").alias("head"),
+                   F.coalesce("differ", F.lit(0)).alias("differ"))).checkpoint()
+    for _ in range(HEAD_HOPS):
+        ahead = led.select(F.col("set_id").alias("head"), F.col("head").alias("next"), F.col("differ").alias("more"))
+        near = 4 * (F.col("differ") + F.col("more")) <= F.col("n")
+        led = (led.join(ahead, "head")
+               .select("set_id", "n", F.when(near, F.col("next")).otherwise(F.col("head")).alias("head"),
+                       F.when(near, F.col("differ") + F.col("more")).otherwise(F.col("differ")).alias("differ"))).checkpoint()
+    return led
+
+
+def _with_heads(pairs: DataFrame, heads: DataFrame) -> DataFrame:
+    """Add what is known of both heads.
 
     Linked sets differ by at most a seventh of their sizes' sum.  The reach of a
-    set is its size and seven times its difference from its head, so heads whose
-    followers link differ by at most a seventh of the sum of two reaches.
+    head is the most that a follower's size and seven times its difference from
+    the head come to, so heads whose followers link differ by at most a seventh
+    of the sum of two reaches.
     """
     for side in ("a", "b"):
-        pairs = pairs.join(heads.select(F.col("head").alias(side), F.col("reach").alias(f"reach_{side}"),
-                                        F.col("n").alias(f"n_{side}")), side)
+        pairs = pairs.join(heads.select(F.col("head").alias(side), *(F.col(c).alias(f"{c}_{side}")
+                                                                     for c in ("reach", "n", "least", "component"))), side)
     return pairs
 
 
@@ -256,7 +290,8 @@ def _links_of_followers(open_pairs: DataFrame, led: DataFrame, links: DataFrame,
                       .withColumn(f"in_{side}", F.coalesce(f"in_{side}", side)))
     apart = open_pairs.where("in_a != in_b")
     both = apart.select("a", "b", "differ", "reach_b").union(apart.select(F.col("b"), F.col("a"), "differ", "reach_a"))
-    follower = led.where("head != set_id").select(F.col("head").alias("a"), F.col("set_id").alias("x"), "n", "reach")
+    follower = led.where("head != set_id").select(F.col("head").alias("a"), F.col("set_id").alias("x"), "n",
+                                                  (F.col("n") + 7 * F.col("differ")).alias("reach"))
     # First each follower against the other head, then only followers that may still reach each other.
     near = both.join(follower, "a").where(7 * F.col("differ") <= F.col("reach") + F.col("reach_b")).checkpoint()
     to_head = compare(near.select(F.col("x").alias("a"), "b").distinct(), sets).checkpoint()

@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 #: Planes of one bit for 32-bit ids; those that no id of a block uses are stored as empty.
 PLANES = 32
-MAX_KNOWN_WORDS = 400_000
+#: Words that a Python worker remembers, at about 250 bytes each.
+MAX_KNOWN_WORDS = 1_200_000
+_ENDS_IN_MARK = re.compile(rb"[a-z][.,]\Z").search
 _HAS_DIGIT = re.compile(b"[0-9]").search
 _MARKS = ".,:;!?\"'()"
 _CHUNK_SCHEMA = "part int, start long, n_ids long, doc_ids array<{key}>, lengths array<long>, planes array<long>, data binary"
@@ -88,7 +91,7 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         self.separator = self._ids("0")
-        if len(self.separator) != 1 or self._ids("a 0 b") != self._ids("a") + self.separator + self._ids("b"):
+        if len(self.separator) != 1 or self._ids("a 0 b.") != [i for w in "a0b." for i in self._ids(w)]:
             raise ValueError("the tokenizer does not encode words on their own")
 
     def _ids(self, text: str) -> list[int]:
@@ -97,22 +100,33 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as packed unsigned 32-bit integers."""
         split = [t.lower().split() for t in texts]  # of bytes, lower() and split() change ASCII only
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known = {}
-        new = set().union(*split).difference(self.known)
+        if len(self.known) > MAX_KNOWN_WORDS:  # the words met first are the most frequent ones
+            self.known = dict(islice(self.known.items(), MAX_KNOWN_WORDS // 2))
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
         if new:
             self._learn(list(new))
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words many at a time, with a digit between them to tell them apart."""
+        """Encode new words many at a time, with a digit between them to tell them apart.
+
+        A full stop or comma after a letter is a piece of its own, so such words
+        are learned without it.
+        """
+        marked = [w for w in words if _ENDS_IN_MARK(w)]
+        if marked:
+            bare = {w[:-1] for w in marked}.union(words, (b".", b",")).difference(marked)
+            self._learn(list(filterfalse(self.known.__contains__, bare)))
+            self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+            return
         single = [w for w in words if _HAS_DIGIT(w) or not w.isascii() and not w.decode().strip(_MARKS).isalpha()]
         alone = set(single)
         joined = [w for w in words if w not in alone]
         for lo in range(0, len(joined), 500):
             part = joined[lo:lo + 500]
-            ids = np.array(self._ids(b" 0 ".join(part).decode()), np.uint32)
+            line = b" 0 ".join(part).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(ids == self.separator[0])
             if len(cuts) != len(part) - 1:
                 single += part
