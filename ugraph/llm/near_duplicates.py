@@ -35,6 +35,7 @@ FREQUENT_ROWS = 4
 MAX_FREQUENT = 1 << 20
 #: Rounds in which sets move on to the heads of their leaders; each doubles the chain that is followed.
 HEAD_HOPS = 3
+LEADERS_TRIED = 3
 COUNTED_AT_ONCE = 4_000_000
 #: Id lists up to this size are sent to every task; longer ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
@@ -208,20 +209,19 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
     ``sizes`` has ``set_id``, ``n`` and ``doc_id`` (one document with the set).
     """
     lists = entries.repartition("shingle")
-    shared = (lists.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-              .where("first < last").select("shingle", "first"))
+    shared = (lists.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"),
+                                           F.count("set_id").alias("length"))
+              .where("first < last").select("shingle", "length"))
     lists = lists.join(shared, "shingle").checkpoint()
 
-    # Sets that share enough, and the set each shares most lists with.
-    together = lists.groupBy("set_id", "first").count()
-    support = together.groupBy("set_id").agg(F.sum("count").alias("shared"),
-                                             F.max_by("first", F.struct("count", "first")).alias("leader"))
+    # Sets that share enough to link at all.  Of similar sets, the one whose shingles stand in the longest
+    # lists has the fewest of its own: it is the most central, and leads the others.
+    support = lists.groupBy("set_id").agg(F.count("*").alias("shared"), F.sum("length").alias("weight"))
     able = (support.join(sizes, "set_id").where(F.col("shared") >= least_shared(F.col("n")))
-            .select("set_id", "n", "doc_id", "leader")).checkpoint()
+            .select("set_id", "n", "doc_id", (F.col("weight") / F.col("n")).alias("weight"))).checkpoint()
     sets = stored_sets(documents, able.select("doc_id")).checkpoint()
-
-    followed = compare(able.where("leader != set_id").select(F.col("set_id").alias("a"), F.col("leader").alias("b")),
-                       sets).where("linked").checkpoint()
+    lists = lists.select("shingle", "set_id").join(able.select("set_id", "weight"), "set_id").checkpoint()
+    followed = compare_with_leaders(lists, sets)
     led = follow_leaders(able.select("set_id", "n"), followed)
     label = connected_components(followed.select("a", "b"))
     heads = (led.groupBy("head").agg(F.max(F.col("n") + 7 * F.col("differ")).alias("reach"),
@@ -249,6 +249,22 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
     return links.union(_links_of_followers(open_pairs, led, links, sets))
 
 
+def compare_with_leaders(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Link each set (``a``) to a leader (``b``): the first that is similar of those that lead most of its lists."""
+    first = lists.groupBy("shingle").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
+    together = (lists.join(first, "shingle").select("set_id", F.col("leader.set_id").alias("leader"))
+                .where("leader != set_id").groupBy("set_id", "leader").count())
+    leaders = (together.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "leader")), asc=False).alias("all"))
+               .select(F.col("set_id").alias("a"), F.slice("all.leader", 1, LEADERS_TRIED).alias("leaders"))).checkpoint()
+    followed = None
+    for attempt in range(LEADERS_TRIED):
+        waiting = leaders if followed is None else leaders.join(followed, "a", "left_anti")
+        tried = compare(waiting.select("a", F.get("leaders", F.lit(attempt)).alias("b")).where("b IS NOT NULL"), sets)
+        linked = tried.where("linked")
+        followed = (linked if followed is None else followed.union(linked)).checkpoint()
+    return followed
+
+
 def follow_leaders(sets: DataFrame, followed: DataFrame) -> DataFrame:
     """For each set its ``head`` and by how much it may ``differ`` from it at most.
 
