@@ -225,18 +225,17 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
     led = follow_leaders(able.select("set_id", "n"), followed)
     label = connected_components(followed.select("a", "b"))
     heads = (led.groupBy("head").agg(F.max(F.col("n") + 7 * F.col("differ")).alias("reach"),
-                                     F.min(1 + F.floor(F.col("n") / 16)).alias("least"))
+                                     F.min("n").alias("smallest"), F.max("n").alias("largest"))
              .join(able.select(F.col("set_id").alias("head"), "n"), "head")
              .join(label.withColumnRenamed("id", "head"), "head", "left")
              .withColumn("component", F.coalesce("component", "head"))).checkpoint()
 
-    # Heads that meet in lists, each once in a list however many followers it has.  Linked sets share more
-    # than a sixteenth of the smaller one's size in lists, and so do their heads.
+    # Heads that meet in lists, each once in a list however many followers it has.
     met = lists.join(led.select("set_id", "head"), "set_id").select("shingle", "head").distinct()
     pairs = (met.withColumnRenamed("head", "a").join(met.withColumnRenamed("head", "b"), "shingle")
              .where("a < b").groupBy("a", "b").agg(F.count("*").alias("lists")))
     close = _with_heads(pairs, heads).where(
-        (F.col("component_a") != F.col("component_b")) & (F.col("lists") >= F.least("least_a", "least_b"))
+        (F.col("component_a") != F.col("component_b")) & (F.col("lists") >= _least_met())
         & (7 * F.abs(F.col("n_a") - F.col("n_b")) <= F.col("reach_a") + F.col("reach_b")))
     compared = compare(close, sets).checkpoint()
     links = followed.select("a", "b").union(compared.where("linked").select("a", "b"))
@@ -294,10 +293,23 @@ def _with_heads(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     """
     for side in ("a", "b"):
         pairs = pairs.join(heads.select(F.col("head").alias(side), *(F.col(c).alias(f"{c}_{side}")
-                                                                     for c in ("reach", "n", "least", "component"))), side)
+                                                                     for c in ("reach", "n", "smallest", "largest", "component"))), side)
     return pairs
 
 
+def _least_met() -> Column:
+    """In how many lists two heads meet at least if any of their followers link.
+
+    Linked sets of x and y shingles share 3/7 of x + y, so all but that many of
+    a set's own are shared; what its index part has beyond the rest meets in
+    lists.  One is taken off because index parts grow in steps.
+    """
+    larger, smaller = F.greatest("largest_a", "largest_b"), F.col("smallest_a") + F.col("smallest_b")
+    indexed = F.floor(larger / 4) + F.floor(larger / 16) + 1
+    by_overlap = indexed - larger - 1 + F.ceil(smaller * 3 / 7)
+    return F.greatest(by_overlap, 1 + F.floor(F.least("smallest_a", "smallest_b") / 16))
+
+
 def _links_of_followers(open_pairs: DataFrame, led: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between followers of ``a`` and ``b``, for pairs of heads that are not connected yet."""
     label = connected_components(links)
