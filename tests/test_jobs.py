@@ -71,11 +71,32 @@ def test_runtime_model_holds_out(spark, data_root):
     assert held.agg(F.percentile("e", 0.5)).first()[0] <= 0.25
 
 
-def test_approx_triangle_count_sampled(spark, data_root):
-    g = build_graph(raw_edges(spark, os.path.join(data_root, "sf0.01")))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_approx_triangle_count_keeps_its_error(spark, data_root, size):
+    g = build_graph(raw_edges(spark, os.path.join(data_root, size)))
     exact = triangle_count(g).first()[0]
-    est = approx_triangle_count(g, target_wedges=40_000).first()[0]
-    assert abs(est - exact) <= 0.05 * exact
+    for seed in (7, 8, 9):
+        assert abs(approx_triangle_count(g, seed=seed).first()[0] - exact) <= 0.05 * exact
+
+
+def test_used_folders_are_refused(spark, small_dir, scratch):
+    from ugraph.plans.topk_jobs import exhaustive_top_k
+    assert exhaustive_top_k(spark, small_dir, k=5, output_dir=scratch + "/top").count() == 5
+    with pytest.raises(FileExistsError):
+        exhaustive_top_k(spark, small_dir, k=9, output_dir=scratch + "/top")
+
+
+def test_graphs_without_edges_stay_empty(spark, scratch):
+    from ugraph.plans.distribution_jobs import make_uncertain_graphs
+    spark.createDataFrame([(1, 1)], "node_1 long, node_2 long").write.parquet(scratch + "/plain_edges.parquet")
+    got = make_uncertain_graphs(spark, scratch, output_dir=scratch + "/graphs")
+    assert got.columns == ["distribution", "src", "dst", "probability"] and got.count() == 0
+
+
+def test_per_vertex_ranking_takes_any_k(spark, small_dir):
+    from ugraph.plans.triangle_queries import top_k_per_vertex
+    g = build_graph(raw_edges(spark, small_dir))
+    assert top_k_per_vertex(spark, small_dir, k=100_000).count() == 3 * triangle_count(g).first()[0]
 
 
 def test_approx_quantiles_rank_error(spark, small_dir):

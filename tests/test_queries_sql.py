@@ -43,6 +43,8 @@ CASES = [
     (TQ.local_clustering, TQ.LOCAL_CLUSTERING_SQL),
     (TQ.triangle_probability_histogram, TQ.TRIANGLE_PROBABILITY_HISTOGRAM_SQL),
     (TQ.triangles_per_threshold, TQ.TRIANGLES_PER_THRESHOLD_SQL),
+    (TQ.expected_triangles_per_threshold, TQ.EXPECTED_TRIANGLES_PER_THRESHOLD_SQL),
+    (GQ.edge_probability_drift, GQ.EDGE_PROBABILITY_DRIFT_SQL),
     (TQ.expected_degrees, TQ.EXPECTED_DEGREES_SQL),
     (TQ.edge_triangle_support, TQ.EDGE_TRIANGLE_SUPPORT_SQL),
     (TQ.vertex_best_triangle, TQ.VERTEX_BEST_TRIANGLE_SQL),

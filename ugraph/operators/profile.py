@@ -146,22 +146,21 @@ def triangles_per_threshold(graph: DataFrame, thresholds=TENTHS) -> DataFrame:
             .select(F.col("s.threshold").alias("threshold"), F.col("s.triangles").cast("bigint").alias("triangles")))
 
 
-def approx_triangle_count(graph: DataFrame, target_wedges: int = 4_000_000, seed: int = 7) -> DataFrame:
+def approx_triangle_count(graph: DataFrame, relative_error: float = 0.05, seed: int = 7) -> DataFrame:
     """Estimate the triangle count by sampling the vertices wedges are rooted at.
 
     Under the hub orientation every triangle is counted once, at its
     lowest-ranked vertex.  Roots are kept with rate ``q`` by a hash of the
     vertex id, only the kept roots' wedges are formed and closed, and the
-    closed count is divided by ``q``.  ``q`` is chosen from the exact wedge
-    total (a cheap sum over out-degrees) so about ``target_wedges`` wedges are
-    formed; graphs with fewer wedges are counted exactly.
+    closed count is divided by ``q``.  The estimate's variance depends on how
+    evenly the roots share the triangles, for which their wedge counts stand
+    in; ``q`` is set so that ``relative_error`` is four standard deviations.
     """
     o = hub_oriented(graph, "probability")
-    outdeg = o.groupBy("u").agg(F.count("*").alias("m"))
-    total = outdeg.agg(F.sum(F.col("m") * (F.col("m") - 1) / 2).alias("w")).first()["w"] or 0.0
-    rate = 1.0 if total <= target_wedges else target_wedges / total
-    if rate >= 1.0:
-        return triangle_count(graph).select(F.col("triangles").cast("double").alias("triangles_estimate"))
+    wedges = F.col("m") * (F.col("m") - 1) / 2
+    total, squares = (o.groupBy("u").agg(F.count("*").alias("m"))
+                      .agg(F.coalesce(F.sum(wedges), F.lit(0.0)), F.coalesce(F.sum(wedges * wedges), F.lit(0.0))).first())
+    rate = 1 / (1 + (relative_error / 4) ** 2 * total ** 2 / squares) if squares else 1.0
     # A 31-bit hash of the root id, compared with the rate.
     keep = (F.abs(F.xxhash64(F.col("u"), F.lit(seed))) % F.lit(1 << 31)) < F.lit(int(rate * (1 << 31)))
     roots = o.filter(keep)
@@ -218,27 +217,41 @@ def vertex_best_triangle(graph: DataFrame) -> DataFrame:
                        F.col("k.probability").alias("probability"))
 
 
-# Spark applies its per-partition group limit (WindowGroupLimit) before the
-# shuffle up to this k; beyond it the window would see a vertex's triangles whole.
-PER_VERTEX_MAX_K = 1000
+VERTEX_PARTS = 32
 
 
 def top_k_per_vertex(graph: DataFrame, k: int = 3) -> DataFrame:
     """The k most probable triangles through each vertex, ranked from 1 per vertex.
 
-    Written as ``row_number() <= k`` over a window per vertex, which Spark
-    plans with a partial group limit on the map side: each task forwards at
-    most k rows per vertex, so a hub never gathers all of its triangles in
-    one place.  ``k`` is limited to ``PER_VERTEX_MAX_K``, the largest k that
-    Spark's group limit covers.
+    A vertex's triangles are ranked in ``VERTEX_PARTS`` parts first, and only
+    the k best of each part are ranked together.  So whatever k is, no task
+    sorts all triangles of a hub.
     """
-    if isinstance(k, bool) or not isinstance(k, int) or not 1 <= k <= PER_VERTEX_MAX_K:
-        raise ValueError(f"k must be an integer in [1, {PER_VERTEX_MAX_K}], not {k!r}")
-    t = find_triangles(graph)
-    per = t.select(F.explode(F.array("a", "b", "c")).alias("id"), "a", "b", "c", "probability")
-    w = Window.partitionBy("id").orderBy(F.col("probability").desc(), "a", "b", "c")
-    return (per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("id", F.col("rank").cast("int").alias("rank"), "a", "b", "c",
-                    F.concat_ws(",", F.col("a").cast("string"), F.col("b").cast("string"),
-                                F.col("c").cast("string")).alias("triangle"),
-                    "probability"))
+    if isinstance(k, bool) or not isinstance(k, int) or k < 1:
+        raise ValueError(f"k must be a positive integer, not {k!r}")
+    t = find_triangles(graph).withColumn("part", F.pmod(F.xxhash64("a", "b", "c"), F.lit(VERTEX_PARTS)))
+    ranked = t.select(F.explode(F.array("a", "b", "c")).alias("id"), "part", "a", "b", "c", "probability")
+    for keys in (["id", "part"], ["id"]):
+        w = Window.partitionBy(*keys).orderBy(F.col("probability").desc(), "a", "b", "c")
+        ranked = ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("id", F.col("rank").cast("int").alias("rank"), "a", "b", "c",
+                         F.concat_ws(",", F.col("a").cast("string"), F.col("b").cast("string"),
+                                     F.col("c").cast("string")).alias("triangle"),
+                         "probability")
+
+
+def expected_triangles_per_threshold(graph: DataFrame, thresholds=TENTHS) -> DataFrame:
+    """Expected number of triangles whose edges all reach each threshold, and its share of the whole.
+
+    Chooses a start threshold by expected mass rather than by count.  One
+    enumeration serves all thresholds.
+    """
+    t = find_triangles(graph).select(F.least("p_ab", "p_bc", "p_ac").alias("weakest"), "probability")
+    everything = F.sum("probability")
+    sums = t.agg(F.array(*[F.struct(
+        F.lit(float(x)).alias("threshold"),
+        F.coalesce(F.sum(F.when(F.col("weakest") >= float(x), F.col("probability"))), F.lit(0.0)).alias("expected_triangles"))
+        for x in thresholds]).alias("rungs"), everything.alias("everything"))
+    return (sums.select(F.explode("rungs").alias("r"), "everything")
+            .select("r.threshold", "r.expected_triangles",
+                    F.when(F.col("everything") > 0, F.col("r.expected_triangles") / F.col("everything")).alias("share")))

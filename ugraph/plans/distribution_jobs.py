@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ugraph import schemas
 from ugraph.functions.probability import DISTRIBUTIONS
@@ -70,9 +71,8 @@ def make_uncertain_graphs(spark: SparkSession, tables_dir: str, seed: int = 42,
     graphs = uncertain_graphs(_plain(spark, tables_dir), seed)
     (graphs.write.partitionBy("distribution").option("header", "false")
      .csv(out))
-    back = [read_edges_csv(spark, f"{out}/distribution={d}", schemas.PROB_EDGES)
-            .select(F.lit(d).alias("distribution"), "*") for d in DISTRIBUTIONS]
-    return reduce(DataFrame.unionByName, back)
+    schema = T.StructType([*schemas.PROB_EDGES, T.StructField("distribution", T.StringType())])
+    return read_edges_csv(spark, out, schema).select("distribution", "src", "dst", "probability")
 
 
 def _distribution_triangles(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ugraph.functions.edges import high_end, low_end, valid_edge
 from ugraph.operators import edges as E
 from ugraph.operators import profile as P
 from ugraph.operators.ranking import top_edges as rank_top_edges
@@ -26,6 +27,16 @@ WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
 GROUP BY 1, 2
 """
 
+EDGE_PROBABILITY_DRIFT_SQL = """
+WITH g AS (
+  SELECT version, least(src, dst) AS src, greatest(src, dst) AS dst, max(probability) AS p FROM edge_snapshots
+  WHERE src <> dst AND NOT isnan(probability) AND probability BETWEEN 0 AND 1 GROUP BY ALL)
+SELECT src, dst, a.p AS prob_before, b.p AS prob_after, b.p - a.p AS change,
+       CASE WHEN a.p IS NULL THEN 'added' WHEN b.p IS NULL THEN 'removed' WHEN b.p > a.p THEN 'raised'
+            WHEN b.p < a.p THEN 'lowered' ELSE 'same' END AS status
+FROM (FROM g WHERE version = 2) a FULL JOIN (FROM g WHERE version = 3) b USING (src, dst)
+"""
+
 CANONICALIZE_RAW_EDGES_SQL = """
 SELECT CASE WHEN src IS NOT NULL AND dst IS NOT NULL THEN least(src, dst) ELSE src END AS src,
        CASE WHEN src IS NOT NULL AND dst IS NOT NULL THEN greatest(src, dst) ELSE dst END AS dst,
@@ -224,3 +235,20 @@ def graph_profile(spark: SparkSession, tables_dir: str, output_dir: str | None =
     finally:
         graph.unpersist()
     return publish_table(spark, P.graph_summary(raw), f"{out}/profile")
+
+
+def edge_probability_drift(spark: SparkSession, tables_dir: str, earlier: int = 2, later: int = 3) -> DataFrame:
+    """How the probability of every pair changed between two deliveries of a graph.
+
+    Both deliveries are cleaned in one aggregation: a pair's rows meet once,
+    with its highest probability in each delivery side by side.
+    """
+    rows = read_table(spark, tables_dir, "edge_snapshots").filter(F.col("version").isin(earlier, later))
+    best = [F.max(F.when(F.col("version") == v, F.col("probability"))) for v in (earlier, later)]
+    before, after = F.col("prob_before"), F.col("prob_after")
+    return (rows.filter(valid_edge())
+            .groupBy(low_end().alias("src"), high_end().alias("dst"))
+            .agg(best[0].alias("prob_before"), best[1].alias("prob_after"))
+            .select("src", "dst", "prob_before", "prob_after", (after - before).alias("change"),
+                    F.when(before.isNull(), "added").when(after.isNull(), "removed").when(after > before, "raised")
+                    .when(after < before, "lowered").otherwise("same").alias("status")))

@@ -55,6 +55,12 @@ WITH t AS (SELECT least(p_ab, p_bc, p_ac) AS w FROM ({ALL_TRIANGLES_SQL})),
 th AS (SELECT unnest([0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.0])::DOUBLE AS threshold)
 SELECT threshold, (SELECT count(*) FROM t WHERE w >= threshold) AS triangles FROM th
 """
+EXPECTED_TRIANGLES_PER_THRESHOLD_SQL = f"""
+WITH t AS (SELECT least(p_ab, p_bc, p_ac) AS w, probability AS p FROM ({ALL_TRIANGLES_SQL})),
+th AS (SELECT unnest([0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.0])::DOUBLE AS threshold),
+e AS (SELECT threshold, coalesce((SELECT sum(p) FROM t WHERE w >= threshold), 0) AS expected_triangles FROM th)
+SELECT threshold, expected_triangles, expected_triangles / nullif((SELECT sum(p) FROM t), 0) AS share FROM e
+"""
 ADJACENCY_LISTS_SQL = f"""
 SELECT src, list({{'dst': dst, 'probability': probability}} ORDER BY dst) AS neighbors
 FROM ({CANONICAL_EDGES_SQL}) GROUP BY src
@@ -127,8 +133,13 @@ def triangles_per_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.triangles_per_threshold(clean_graph(spark, tables_dir))
 
 
-def approx_triangle_count(spark: SparkSession, tables_dir: str, target_wedges: int = 4_000_000) -> DataFrame:
-    return P.approx_triangle_count(clean_graph(spark, tables_dir), target_wedges)
+def approx_triangle_count(spark: SparkSession, tables_dir: str, relative_error: float = 0.05) -> DataFrame:
+    return P.approx_triangle_count(clean_graph(spark, tables_dir), relative_error)
+
+
+def expected_triangles_per_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.expected_triangles_per_threshold(clean_graph(spark, tables_dir))
+
 
 TRIANGLE_PROBABILITY_HISTOGRAM_SQL = f"""
 WITH x AS (SELECT probability AS x FROM ({ALL_TRIANGLES_SQL})), s AS (SELECT min(x) AS lo, max(x) AS hi FROM x),

@@ -52,7 +52,10 @@ SCRIPT_CATALOG = T.StructType([
     T.StructField("uses_threshold", T.BooleanType()),
 ])
 
+EDGE_SNAPSHOTS = T.StructType([T.StructField("version", T.LongType()), *PROB_EDGES])
+
 TABLES = {
+    "edge_snapshots": EDGE_SNAPSHOTS,
     "prob_edges": PROB_EDGES,
     "plain_edges": PLAIN_EDGES,
     "edge_lines": EDGE_LINES,

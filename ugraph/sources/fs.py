@@ -22,8 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``, which must not exist: a folder would be moved into it instead."""
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)

@@ -32,8 +32,11 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
     The rows go to a staging folder beside ``path`` first; one rename then
     makes the finished table visible, so readers never see half a result and
-    a rerun after a crash starts cleanly.  ``path`` must not exist yet.
+    a rerun after a crash starts cleanly.  A ``path`` that exists is an error,
+    so a folder used before never passes off its old rows as the new answer.
     """
+    if fs.exists(spark, path):
+        raise FileExistsError(f"{path} holds an earlier result; choose another folder")
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     df.write.parquet(staging)
     fs.rename(spark, staging, path)
