@@ -155,6 +155,13 @@ def test_resampling_of_odd_rows(odd_documents):
     assert resampling.resample(odd_documents.where("doc_id < 0"), odd_documents).count() == 0
 
 
+def test_target_sample_is_bounded_and_repeatable(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    assert resampling.bounded_sample(ids).count() == 20_000
+    first, second = (resampling.bounded_sample(ids, 1000).orderBy("doc_id").collect() for _ in range(2))
+    assert first == second and 850 < len(first) < 1150
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     rows = (toxicity.scored_documents(spark, f"{data_root}/sf0.1").where("held_out")
             .join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id").toPandas())
