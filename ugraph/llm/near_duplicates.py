@@ -178,8 +178,8 @@ def stored_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return chosen.select("text").mapInArrow(run, "set_id long, shingles binary")
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``differ`` (size of the symmetric difference) and ``linked`` to ``pairs`` (``a``, ``b``) of sets.
+def paired_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the shingles of both sets, ``of_a`` and ``of_b``.
 
     Sets are large and pairs are not, so sets that no pair needs are left out before any shuffle.
     """
@@ -187,20 +187,46 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")).join(sent_if_small(pairs), "a")
     b = (sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
          .join(sent_if_small(pairs.select("b").distinct().checkpoint()), "b"))
+    return a.join(b, "b")
+
+
+def each_pair(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Both sets of each pair, and which shingles of the second are in the first."""
+    for x, y in zip(batch_column(batch, "of_a"), batch_column(batch, "of_b")):
+        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        yield x, y, x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y
+
+
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``differ`` (size of the symmetric difference) and ``linked`` to ``pairs`` (``a``, ``b``) of sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             differ, linked = [], []
-            for x, y in zip(batch_column(batch, "of_a"), batch_column(batch, "of_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+            for x, y, both in each_pair(batch):
+                common = int(both.sum())
                 differ.append(len(x) + len(y) - 2 * common)
                 linked.append(100 * common >= 75 * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch_column(batch, "a"), batch_column(batch, "b"),
                                               pa.array(differ, pa.int64()), pa.array(linked, pa.bool_())],
                                              ["a", "b", "differ", "linked"])
 
-    return a.join(b, "b").mapInArrow(run, "a long, b long, differ long, linked boolean").distinct()
+    return paired_sets(pairs, sets).mapInArrow(run, "a long, b long, differ long, linked boolean").distinct()
+
+
+def additions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For ``pairs`` (``a``, ``b``) of sets, a row for each ``shingle`` of ``b`` that ``a`` lacks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            added = [y[~both] for _, y, both in each_pair(batch)]
+            if added:
+                of = pa.array(np.repeat(np.arange(len(added)), [len(x) for x in added]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch_column(batch, "a").take(of), batch_column(batch, "b").take(of),
+                     pa.array(np.concatenate(added).view(np.int64))], ["a", "b", "shingle"])
+
+    return paired_sets(pairs, sets).mapInArrow(run, "a long, b long, shingle long").distinct()
 
 
 def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -317,11 +343,12 @@ def _links_of_followers(open_pairs: DataFrame, led: DataFrame, links: DataFrame,
         open_pairs = (open_pairs.join(label.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
                       .withColumn(f"in_{side}", F.coalesce(f"in_{side}", side)))
     apart = open_pairs.where("in_a != in_b")
-    both = apart.select("a", "b", "differ", "reach_b").union(apart.select(F.col("b"), F.col("a"), "differ", "reach_a"))
+    both = (apart.select("a", "b", "differ", "n_a", "n_b", "reach_b")
+            .union(apart.select("b", "a", "differ", "n_b", "n_a", "reach_a"))).checkpoint()
     follower = led.where("head != set_id").select(F.col("head").alias("a"), F.col("set_id").alias("x"), "n",
                                                   (F.col("n") + 7 * F.col("differ")).alias("reach"))
     # First each follower against the other head, then only followers that may still reach each other.
-    near = both.join(follower, "a").where(7 * F.col("differ") <= F.col("reach") + F.col("reach_b")).checkpoint()
+    near = _near_other_heads(both, follower, sets).checkpoint()
     to_head = compare(near.select(F.col("x").alias("a"), "b").distinct(), sets).checkpoint()
     apart = (near.drop("differ").join(to_head.withColumnRenamed("a", "x"), ["x", "b"])
              .where(~F.col("linked") & (7 * F.col("differ") <= F.col("n") + F.col("reach_b"))))
@@ -335,6 +362,28 @@ def _links_of_followers(open_pairs: DataFrame, led: DataFrame, links: DataFrame,
     return to_head.where("linked").select("a", "b").union(compare(last, sets).where("linked").select("a", "b"))
 
 
+def _near_other_heads(heads: DataFrame, follower: DataFrame, sets: DataFrame) -> DataFrame:
+    """Followers ``x`` of ``a`` that may be within reach of ``b``, for ``heads`` (``a``, ``b``) that are not linked.
+
+    What ``x`` shares with ``b`` is at most what ``a`` shares with ``b``, plus
+    what ``x`` and ``b`` both add to ``a``.  Where the first is not enough, only
+    followers that meet ``b`` in additions are paired with it, which spares most
+    of a large family.
+    """
+    # 14 times what the overlap of the heads lacks of the overlap that the reach demands.
+    lacking = 6 * F.col("n") + 7 * F.col("n_b") - F.col("reach_b") - 7 * (F.col("n_a") + F.col("n_b") - F.col("differ"))
+    possible = 7 * F.col("differ") <= F.col("reach") + F.col("reach_b")
+    columns = ["a", "b", "differ", "reach_b", "x", "n", "reach"]
+    at_once = heads.join(follower, "a").where(possible & (lacking <= 0)).select(columns)
+    of_heads = additions(heads, sets)
+    of_followers = additions(follower.join(heads.select("a").distinct(), "a").select("a", F.col("x").alias("b")), sets)
+    met = (of_followers.withColumnRenamed("b", "x").join(of_heads, ["a", "shingle"])
+           .groupBy("a", "b", "x").agg(F.count("*").alias("met")))
+    by_additions = (met.join(heads, ["a", "b"]).join(follower, ["a", "x"])
+                    .where(possible & (lacking > 0) & (lacking <= 14 * F.col("met"))).select(columns))
+    return at_once.union(by_additions)
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or through others.
 
