@@ -229,24 +229,35 @@ def additions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return paired_sets(pairs, sets).mapInArrow(run, "a long, b long, shingle long").distinct()
 
 
-def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect exactly the sets that similarity connects.
-
-    ``sizes`` has ``set_id``, ``n`` and ``doc_id`` (one document with the set).
-    """
+def shared_lists(entries: DataFrame) -> DataFrame:
+    """The index entries (``shingle``, ``set_id``) whose shingle stands in two sets or more, with that ``length``."""
     lists = entries.repartition("shingle")
     shared = (lists.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"),
                                            F.count("set_id").alias("length"))
               .where("first < last").select("shingle", "length"))
-    lists = lists.join(shared, "shingle").checkpoint()
+    return lists.join(shared, "shingle").checkpoint()
+
 
-    # Sets that share enough to link at all.  Of similar sets, the one whose shingles stand in the longest
-    # lists has the fewest of its own: it is the most central, and leads the others.
+def sets_able_to_link(lists: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Sets that share enough to link at all, with a ``weight``.
+
+    Of similar sets, the one whose shingles stand in the longest lists has the
+    fewest of its own: it is the most central, and leads the others.
+    """
     support = lists.groupBy("set_id").agg(F.count("*").alias("shared"), F.sum("length").alias("weight"))
-    able = (support.join(sizes, "set_id").where(F.col("shared") >= least_shared(F.col("n")))
+    return (support.join(sizes, "set_id").where(F.col("shared") >= least_shared(F.col("n")))
             .select("set_id", "n", "doc_id", (F.col("weight") / F.col("n")).alias("weight"))).checkpoint()
+
+
+def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect exactly the sets that similarity connects.
+
+    ``sizes`` has ``set_id``, ``n`` and ``doc_id`` (one document with the set).
+    """
+    lists = shared_lists(entries)
+    able = sets_able_to_link(lists, sizes)
     sets = stored_sets(documents, able.select("doc_id")).checkpoint()
-    lists = lists.select("shingle", "set_id").join(able.select("set_id", "weight"), "set_id").checkpoint()
+    lists = lists.drop("length").join(sent_if_small(able.select("set_id", "weight")), "set_id")
     followed = compare_with_leaders(lists, sets)
     led = follow_leaders(able.select("set_id", "n"), followed)
     label = connected_components(followed.select("a", "b"))
