@@ -267,12 +267,14 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
              .join(label.withColumnRenamed("id", "head"), "head", "left")
              .withColumn("component", F.coalesce("component", "head"))).checkpoint()
 
-    # Heads that meet in lists, each once in a list however many followers it has.
-    met = lists.join(led.select("set_id", "head"), "set_id").select("shingle", "head").distinct()
-    pairs = (met.withColumnRenamed("head", "a").join(met.withColumnRenamed("head", "b"), "shingle")
-             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("lists")))
+    # Heads that meet in lists, each once in a list however many followers it has; connected heads need no pair.
+    of_head = led.select("set_id", "head").join(heads.select("head", "component"), "head")
+    met = lists.join(of_head, "set_id").select("shingle", "head", "component").distinct()
+    a, b = (met.select("shingle", F.col("head").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
+    pairs = (a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")))
+             .groupBy("a", "b").agg(F.count("*").alias("lists")))
     close = _with_heads(pairs, heads).where(
-        (F.col("component_a") != F.col("component_b")) & (F.col("lists") >= _least_met())
+        (F.col("lists") >= _least_met())
         & (7 * F.abs(F.col("n_a") - F.col("n_b")) <= F.col("reach_a") + F.col("reach_b")))
     compared = compare(close, sets).checkpoint()
     links = followed.select("a", "b").union(compared.where("linked").select("a", "b"))
