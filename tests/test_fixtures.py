@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tests.helpers import answer
 from ugraph.operators import pruning as PR
-from ugraph.operators.edges import build_graph
+from ugraph.operators.edges import build_graph, heavy_edges, light_edges, union_edges
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.triangles import find_triangles, vertex_degrees
 
@@ -172,3 +172,31 @@ def test_named_incremental_variants(make_edges):
     g = build_graph(make_edges(ADVERSARIAL))
     assert answer(PR.top_k_incremental(g, 2, start=0.7)) == answer(PR.top_k_pruned(g, 2, start=0.7))
     assert answer(PR.top_k_ladder_incremental(g, 2)) == answer(PR.top_k_ladder(g, 2))
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_rows_per_rung(make_edges, strict):
+    rows = [(i, i + 1, i / 40) for i in range(41)]
+    for rungs in (PR.descent_rungs(0.8, 0.1), PR.descent_rungs(1.0, 0.003), [0.4, 0.7, 0.0], [0.5]):
+        want = [sum(p > t if strict else p >= t for _, _, p in rows) for t in rungs]
+        assert PR.rung_row_counts(make_edges(rows), rungs, strict) == want
+
+
+def test_searches_take_repeated_rows(make_edges):
+    rows = make_edges(ADVERSARIAL + [(a, b, p / 2) for a, b, p in ADVERSARIAL])
+    want = exhaustive(make_edges(ADVERSARIAL), 2)
+    assert answer(PR.top_k_pruned(rows, 2)) == answer(PR.top_k_pruned(rows, 2, incremental=True)) == want
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_known_triangles_are_skipped(make_edges, max_bytes):
+    g = build_graph(make_edges(TOY))
+    known = top_k_triangles(find_triangles(g), 2)
+    left = PR.triangles_excluding(g, known, max_bytes).select("a", "b", "c").collect()
+    assert sorted(tuple(r) for r in left) == sorted(t for t, _ in TOY_ANSWER[2:])
+
+
+def test_heavy_and_light_edges_unite(make_edges):
+    g = build_graph(make_edges(TOY))
+    both = union_edges(heavy_edges(g, 0.6), light_edges(g, 0.2, 0.6)).collect()
+    assert sorted(tuple(r) for r in both) == sorted(tuple(r) for r in heavy_edges(g, 0.2).collect())

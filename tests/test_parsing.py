@@ -33,6 +33,7 @@ def test_line_classes_and_reasons(spark):
         "7,8,-0.1",
         "9,9,0.5",                   # loop
         "a,B,1.0",                   # text ids are fine
+        "3\t,\t4,\t0.5\t",            # tabs beside commas
     ]
     got = {r["line_no"]: (r["status"], r["reason"], r["src"], r["dst"], r["probability"])
            for r in EL.classify_lines(lines_df(spark, lines)).collect()}
@@ -46,6 +47,7 @@ def test_line_classes_and_reasons(spark):
     assert [got[i][1] for i in (14, 15)] == ["range", "range"]
     assert got[16][1] == "loop"
     assert got[17] == ("accepted", None, "a", "B", 1.0)
+    assert got[18] == ("accepted", None, "3", "4", 0.5)
 
 
 def test_text_graph_keeps_highest_and_text_order(spark):

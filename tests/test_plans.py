@@ -6,8 +6,15 @@ import pytest
 
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.triangles import find_triangles
+from ugraph.operators.pruning import heavy_graph
 from ugraph.plans import graph_queries as GQ
 from ugraph.plans.common import clean_graph
+from ugraph.plans.distribution_jobs import top_k_by_distribution
+from ugraph.plans.saved_queries import merge_saved_top_k
+from ugraph.plans.text_jobs import classified_lines
+from ugraph.plans.topk_jobs import edge_rows
+from ugraph.plans.triangle_queries import triangle_probability_histogram
+from ugraph.sources.edge_lines import text_graph
 
 
 def plan(df) -> str:
@@ -24,6 +31,22 @@ def test_probability_bound_reaches_the_scan(spark, d):
     assert "PushedFilters" in p and "GreaterThanOrEqual(probability,0.8)" in p
 
 
+def test_a_rung_filters_the_scan(spark, d):
+    p = plan(heavy_graph(edge_rows(spark, d), 0.7))
+    assert "GreaterThanOrEqual(probability,0.7)" in p.split("PushedFilters")[1]
+
+
+def test_edges_are_shuffled_without_their_lines(spark, d):
+    shuffles = [x for x in plan(text_graph(classified_lines(spark, d))).split("\n") if "Exchange" in x]
+    assert len(shuffles) == 1 and "hashpartitioning(src" in shuffles[0]
+
+
+@pytest.mark.parametrize("query", [merge_saved_top_k, top_k_by_distribution, triangle_probability_histogram])
+def test_triangles_are_enumerated_once(spark, d, query):
+    # Closing a wedge joins on two ids; what was kept of an earlier enumeration is read back instead.
+    assert plan(query(spark, d)).count("Join [v1") <= (query is top_k_by_distribution)
+
+
 def test_vertex_filter_reaches_the_scan(spark, d):
     assert "EqualTo(src,7777777777777777)" in plan(GQ.vertex_edges(spark, d))
 

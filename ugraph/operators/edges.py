@@ -37,6 +37,11 @@ def valid_oriented_rows(edges: DataFrame) -> DataFrame:
             .select(low_end().alias("src"), high_end().alias("dst"), "probability"))
 
 
+def merge_repeats(rows: DataFrame) -> DataFrame:
+    """Oriented rows -> each pair once, with its highest probability."""
+    return rows.groupBy("src", "dst").agg(F.max("probability").alias("probability"))
+
+
 def build_graph(edges: DataFrame, storage: StorageLevel | None = None,
                 min_probability: float | None = None, strict: bool = False) -> DataFrame:
     """Raw edge rows -> clean graph.
@@ -54,9 +59,7 @@ def build_graph(edges: DataFrame, storage: StorageLevel | None = None,
     if min_probability is not None:
         lim = F.lit(float(min_probability))
         edges = edges.filter(F.col("probability") > lim if strict else F.col("probability") >= lim)
-    graph = (valid_oriented_rows(edges)
-             .groupBy("src", "dst")
-             .agg(F.max("probability").alias("probability")))
+    graph = merge_repeats(valid_oriented_rows(edges))
     if storage is not None:
         graph = graph.persist(storage)
     return graph

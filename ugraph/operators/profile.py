@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ugraph.functions.edges import valid_edge
 from ugraph.functions.histogram import bin_index, bin_lower, bin_upper
+from ugraph.operators.ranking import top_k_per_group
 from ugraph.operators.triangles import find_triangles, hub_oriented, rank_before, triangle_count, vertex_degrees
+from ugraph.session import ensure_checkpoint_dir
 
 
 def vertices(graph: DataFrame) -> DataFrame:
@@ -61,7 +63,10 @@ def probability_histogram(graph: DataFrame, bins: int = 100) -> DataFrame:
 
 
 def triangle_probability_histogram(graph: DataFrame, bins: int = 100) -> DataFrame:
-    return histogram(find_triangles(graph), "probability", bins, "triangles")
+    """Histogram of the triangles' scores, which are kept once for the range and the counts."""
+    ensure_checkpoint_dir(graph.sparkSession)
+    scores = find_triangles(graph).select("probability").checkpoint()
+    return histogram(scores, "probability", bins, "triangles")
 
 
 def graph_summary(edges: DataFrame) -> DataFrame:
@@ -217,27 +222,10 @@ def vertex_best_triangle(graph: DataFrame) -> DataFrame:
                        F.col("k.probability").alias("probability"))
 
 
-VERTEX_PARTS = 32
-
-
 def top_k_per_vertex(graph: DataFrame, k: int = 3) -> DataFrame:
-    """The k most probable triangles through each vertex, ranked from 1 per vertex.
-
-    A vertex's triangles are ranked in ``VERTEX_PARTS`` parts first, and only
-    the k best of each part are ranked together.  So whatever k is, no task
-    sorts all triangles of a hub.
-    """
-    if isinstance(k, bool) or not isinstance(k, int) or k < 1:
-        raise ValueError(f"k must be a positive integer, not {k!r}")
-    t = find_triangles(graph).withColumn("part", F.pmod(F.xxhash64("a", "b", "c"), F.lit(VERTEX_PARTS)))
-    ranked = t.select(F.explode(F.array("a", "b", "c")).alias("id"), "part", "a", "b", "c", "probability")
-    for keys in (["id", "part"], ["id"]):
-        w = Window.partitionBy(*keys).orderBy(F.col("probability").desc(), "a", "b", "c")
-        ranked = ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("id", F.col("rank").cast("int").alias("rank"), "a", "b", "c",
-                         F.concat_ws(",", F.col("a").cast("string"), F.col("b").cast("string"),
-                                     F.col("c").cast("string")).alias("triangle"),
-                         "probability")
+    """The k most probable triangles through each vertex, ranked from 1 per vertex."""
+    through = find_triangles(graph).select(F.explode(F.array("a", "b", "c")).alias("id"), "a", "b", "c", "probability")
+    return top_k_per_group(through, "id", k)
 
 
 def expected_triangles_per_threshold(graph: DataFrame, thresholds=TENTHS) -> DataFrame:

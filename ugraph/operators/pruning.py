@@ -13,6 +13,11 @@ ladder whose strict subgraph (``probability > t``) holds k triangles and
 return its top k, with no correction: a top triangle with an edge at or
 below the chosen rung is missed.
 
+Both searches take oriented edge rows in which a pair may repeat.  A pair's
+highest probability reaches a threshold exactly when one of its rows does, so
+every rung filters the rows first, at the scan where the source allows it, and
+merges and shuffles only what is left.
+
 Only scalars (counts, minima, thresholds) reach the Python driver.  The
 candidates of each round stay in Spark and are materialised with a reliable
 checkpoint, so later rounds neither recompute them nor grow their plans.
@@ -26,9 +31,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ugraph.operators.edges import edges_above, heavy_edges, light_edges, union_edges
+from ugraph.operators.edges import edges_above, heavy_edges, light_edges, merge_repeats
 from ugraph.operators.ranking import merge_top_k, top_edges, top_k_triangles
-from ugraph.operators.triangles import find_triangles, hubs
+from ugraph.operators.triangles import find_triangles
 from ugraph.session import ensure_checkpoint_dir
 
 # Relative slack applied to the bound so that rounding cannot drop a
@@ -36,8 +41,8 @@ from ugraph.session import ensure_checkpoint_dir
 BOUND_SLACK = 1e-12
 # The fixed ladder of the approximate search.
 DEFAULT_LADDER = (0.7, 0.4, 0.0)
-# Known-triangle sets up to this many rows are broadcast to the anti join.
-BROADCAST_MAX_ROWS = 1_000_000
+# Known-triangle sets up to this many bytes of ids are broadcast to the anti join.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def descent_rungs(start: float = 0.8, step: float = 0.1) -> list[float]:
@@ -72,21 +77,18 @@ def candidate_stats(candidates: DataFrame) -> tuple[int, float | None]:
     return int(row["n"]), row["tau"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows_bound: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is known to be at most the limit."""
-    return F.broadcast(df) if max_rows_bound <= BROADCAST_MAX_ROWS else df
-
-
-def triangles_excluding(graph: DataFrame, known: DataFrame | None, known_rows_bound: int,
-                        hub_table: DataFrame | None = None) -> DataFrame:
+def triangles_excluding(graph: DataFrame, known: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Triangles of ``graph`` that are not in ``known``, skipped at the wedge stage.
 
     Wedges whose triangle is already known are dropped before the closing
-    join, so known triangles cost no closing work.  ``known`` holds at most
-    ``known_rows_bound`` rows and is broadcast when that bound is small.
+    join, so known triangles cost no closing work.  ``known`` should be
+    materialised: its ids are measured, and up to ``max_bytes`` of them are
+    broadcast, which spares a shuffle of all wedges.
     """
-    exclude = None if known is None else bounded_broadcast(known.select("a", "b", "c"), known_rows_bound)
-    return find_triangles(graph, hub_table=hub_table, exclude=exclude)
+    ids = known.select("a", "b", "c")
+    width = sum((F.octet_length(F.col(c).cast("string")) + 8 for c in ids.columns), F.lit(0))
+    size = ids.agg(F.coalesce(F.sum(width), F.lit(0))).first()[0]
+    return find_triangles(graph, exclude=F.broadcast(ids) if size <= max_bytes else ids)
 
 
 @dataclass
@@ -105,17 +107,27 @@ class Descent:
         return self.threshold == 0.0
 
 
-def graph_hubs(graph: DataFrame) -> DataFrame:
-    """The hubs of ``graph``, computed once for every subgraph search."""
-    return materialize(hubs(graph))
+def rung_row_counts(rows: DataFrame, rungs: list[float], strict: bool = False) -> list[int]:
+    """Rows at or above (``strict``: above) every rung.
+
+    Each row finds the first rung that it reaches by binary search; rows are
+    then counted by that rung and summed downwards, so the cost hardly grows
+    with the number of rungs.
+    """
+    steps = sorted(set(rungs), reverse=True)
+    p, rung = F.col("probability"), F.lit([float(t) for t in steps])
+    jumps = F.lit([1 << i for i in reversed(range(len(steps).bit_length()))])
 
+    def ahead(at, jump):
+        t = F.get(rung, at + jump - 1)
+        return F.when(t >= p if strict else t > p, at + jump).otherwise(at)
 
-def rung_edge_counts(graph: DataFrame, rungs: list[float], strict: bool = False) -> list[int]:
-    """Edges at or above (``strict``: above) every rung, in one aggregation."""
-    p = F.col("probability")
-    row = graph.agg(*[F.count_if(p > F.lit(t) if strict else p >= F.lit(t)).alias(f"r{i}")
-                      for i, t in enumerate(rungs)]).first()
-    return [int(row[f"r{i}"]) for i in range(len(rungs))]
+    first = rows.select(F.aggregate(jumps, F.lit(0), ahead).alias("first")).groupBy("first").count().collect()
+    reached, total, added = {}, 0, {r["first"]: r["count"] for r in first}
+    for i, t in enumerate(steps):
+        total += added.get(i, 0)
+        reached[t] = total
+    return [reached[t] for t in rungs]
 
 
 def max_triangles(edges: int) -> float:
@@ -123,13 +135,17 @@ def max_triangles(edges: int) -> float:
     return (2.0 * edges) ** 1.5 / 6.0
 
 
-def threshold_descent(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
-                      incremental: bool = False, hub_table: DataFrame | None = None,
-                      skip_impossible: bool = True) -> Descent:
+def heavy_graph(rows: DataFrame, threshold: float) -> DataFrame:
+    """The clean graph of all edges with ``probability >= threshold``."""
+    return merge_repeats(heavy_edges(rows, threshold))
+
+
+def threshold_descent(rows: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
+                      incremental: bool = False, skip_impossible: bool = True) -> Descent:
     """Lower the threshold until the heavy subgraph holds k triangles.
 
-    One aggregation first counts the edges at or above every rung.  A rung
-    that adds no edge has the previous rung's triangles, so it is not
+    One aggregation first counts the rows at or above every rung.  A rung
+    that adds no row has the previous rung's triangles, so it is not
     searched again.  With ``skip_impossible`` a rung whose edges cannot hold
     k triangles is passed over without a search (it cannot be the stopping
     rung); ``rungs`` then lists only the rungs whose count is known.
@@ -139,31 +155,28 @@ def threshold_descent(graph: DataFrame, k: int, start: float = 0.8, step: float
     """
     check_k(k)
     rungs = descent_rungs(start, step)
-    if hub_table is None:
-        hub_table = graph_hubs(graph)
-    edge_counts = rung_edge_counts(graph, rungs)
+    row_counts = rung_row_counts(rows, rungs)
     out = Descent(k=k)
     known = None
-    searched_edges = None
+    searched_rows = None
     for i, t in enumerate(rungs):
         last = i == len(rungs) - 1
-        if searched_edges is not None and edge_counts[i] == searched_edges:
+        if searched_rows is not None and row_counts[i] == searched_rows:
             out.rungs.append((i, t, out.count))
             out.threshold = t
             continue
-        if skip_impossible and not last and max_triangles(edge_counts[i]) < k:
+        if skip_impossible and not last and max_triangles(row_counts[i]) < k:
             continue
-        heavy = heavy_edges(graph, t)
+        heavy = heavy_graph(rows, t)
         if incremental and known is not None:
-            fresh = triangles_excluding(heavy, known, k, hub_table)
-            cand = merge_top_k(fresh, known, k)
+            cand = merge_top_k(triangles_excluding(heavy, known), known, k)
         else:
-            cand = top_k_triangles(find_triangles(heavy, hub_table=hub_table), k)
+            cand = top_k_triangles(find_triangles(heavy), k)
         cand = materialize(cand)
         n, tau = candidate_stats(cand)
         out.rungs.append((i, t, n))
         out.threshold, out.candidates, out.count, out.tau = t, cand, n, tau
-        searched_edges = edge_counts[i]
+        searched_rows = row_counts[i]
         known = cand
         if n >= k:
             break
@@ -194,8 +207,13 @@ class Bound:
         return min(self.threshold, self.bound * (1.0 - BOUND_SLACK))
 
 
-def pruning_bound(graph: DataFrame, descent: Descent) -> Bound:
-    p1, p2 = two_largest(graph)
+def pruning_bound(rows: DataFrame, descent: Descent) -> Bound:
+    """The lowest edge probability that can still enter the top k.
+
+    The heavy subgraph of the stopping rung holds a triangle or is the whole
+    graph, so the two largest probabilities are found there.
+    """
+    p1, p2 = two_largest(heavy_graph(rows, descent.threshold))
     tau = descent.tau
     bound = None
     if tau is not None and p1 is not None and p2 is not None and p1 * p2 != 0:
@@ -203,41 +221,39 @@ def pruning_bound(graph: DataFrame, descent: Descent) -> Bound:
     return Bound(descent.threshold, descent.count, tau, p1, p2, bound)
 
 
-def light_band_stats(graph: DataFrame, lower: float, upper: float) -> tuple[int, float | None]:
-    row = light_edges(graph, lower, upper).agg(
+def light_band_stats(rows: DataFrame, lower: float, upper: float) -> tuple[int, float | None]:
+    """Number of edges with ``lower <= probability < upper`` and the least of their probabilities."""
+    row = light_edges(heavy_graph(rows, lower), lower, upper).agg(
         F.count("*").alias("n"), F.min("probability").alias("m")).first()
     return int(row["n"]), row["m"]
 
 
-def pruned_search_edges(graph: DataFrame, bound: Bound) -> DataFrame:
-    """Heavy edges united with the light band: every edge with p >= lower."""
-    return union_edges(heavy_edges(graph, bound.threshold),
-                       light_edges(graph, bound.lower, bound.threshold))
+def pruned_search_edges(rows: DataFrame, bound: Bound) -> DataFrame:
+    """Heavy edges and the light band below them, which is every edge with ``p >= lower``."""
+    return heavy_graph(rows, bound.lower)
 
 
-def top_k_pruned(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
+def top_k_pruned(rows: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
                  incremental: bool = False) -> DataFrame:
     """Exact top-k triangles by threshold descent and bound correction.
 
-    Equal to ``top_k_triangles(find_triangles(graph), k)`` for any start and
-    step.  ``graph`` should be persisted by the caller: every round reads it.
+    Equal to ``top_k_triangles(find_triangles(merge_repeats(rows)), k)`` for
+    any start and step.
     """
-    hub_table = graph_hubs(graph)
-    d = threshold_descent(graph, k, start, step, incremental=incremental, hub_table=hub_table)
+    d = threshold_descent(rows, k, start, step, incremental=incremental)
     if d.final:
         return d.candidates
-    b = pruning_bound(graph, d)
-    band, _ = light_band_stats(graph, b.lower, b.threshold)
+    b = pruning_bound(rows, d)
+    band, _ = light_band_stats(rows, b.lower, b.threshold)
     if band == 0:
         return d.candidates
-    search = pruned_search_edges(graph, b)
+    search = pruned_search_edges(rows, b)
     if incremental:
-        fresh = triangles_excluding(search, d.candidates, k, hub_table)
-        return merge_top_k(fresh, d.candidates, k)
-    return top_k_triangles(find_triangles(search, hub_table=hub_table), k)
+        return merge_top_k(triangles_excluding(search, d.candidates), d.candidates, k)
+    return top_k_triangles(find_triangles(search), k)
 
 
-def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: bool = False) -> DataFrame:
+def top_k_ladder(rows: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: bool = False) -> DataFrame:
     """Approximate top-k from the first ladder rung (strict ``>``) holding k triangles.
 
     With ``incremental`` the triangles of earlier rungs are carried forward
@@ -247,18 +263,17 @@ def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: b
     rungs = list(ladder)
     if not rungs:
         raise ValueError("the ladder needs at least one rung")
-    hub_table = graph_hubs(graph)
-    edge_counts = rung_edge_counts(graph, rungs, strict=True)
+    row_counts = rung_row_counts(rows, rungs, strict=True)
     known = None
     cand = None
     for i, t in enumerate(rungs):
-        if i < len(rungs) - 1 and max_triangles(edge_counts[i]) < k:
+        if i < len(rungs) - 1 and max_triangles(row_counts[i]) < k:
             continue
-        sub = edges_above(graph, t)
+        sub = merge_repeats(edges_above(rows, t))
         if incremental and known is not None:
-            cand = merge_top_k(triangles_excluding(sub, known, k, hub_table), known, k)
+            cand = merge_top_k(triangles_excluding(sub, known), known, k)
         else:
-            cand = top_k_triangles(find_triangles(sub, hub_table=hub_table), k)
+            cand = top_k_triangles(find_triangles(sub), k)
         cand = materialize(cand)
         n, _ = candidate_stats(cand)
         known = cand
@@ -267,11 +282,11 @@ def top_k_ladder(graph: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: b
     return cand
 
 
-def top_k_incremental(graph: DataFrame, k: int, start: float = 0.8, step: float = 0.1) -> DataFrame:
+def top_k_incremental(rows: DataFrame, k: int, start: float = 0.8, step: float = 0.1) -> DataFrame:
     """The pruned answer, each round skipping the triangles already found."""
-    return top_k_pruned(graph, k, start, step, incremental=True)
+    return top_k_pruned(rows, k, start, step, incremental=True)
 
 
-def top_k_ladder_incremental(graph: DataFrame, k: int, ladder=DEFAULT_LADDER) -> DataFrame:
+def top_k_ladder_incremental(rows: DataFrame, k: int, ladder=DEFAULT_LADDER) -> DataFrame:
     """The ladder answer, carrying triangles between rungs."""
-    return top_k_ladder(graph, k, ladder, incremental=True)
+    return top_k_ladder(rows, k, ladder, incremental=True)

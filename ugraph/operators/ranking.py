@@ -71,6 +71,25 @@ def merge_top_k(new: DataFrame, known: DataFrame, k: int, large_k: int = LARGE_K
     return top_k_triangles(new.select(*cols).unionByName(known.select(*cols)), k, large_k)
 
 
+GROUP_PARTS = 32
+
+
+def top_k_per_group(triangles: DataFrame, group: str, k: int) -> DataFrame:
+    """The k most probable triangles of each ``group``, ranked from 1 in each: ``group``, then as ``top_k_triangles``.
+
+    A group is ranked in ``GROUP_PARTS`` parts first, and only the k best of
+    each part are ranked together.  So whatever k is, no task sorts all
+    triangles of a large group.
+    """
+    _check_k(k)
+    best = triangles.withColumn("part", F.pmod(F.xxhash64("a", "b", "c"), F.lit(GROUP_PARTS)))
+    for keys in ([group, "part"], [group]):
+        w = Window.partitionBy(*keys).orderBy(*rank_order())
+        best = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return best.select(group, F.col("rank").cast("int").alias("rank"), "a", "b", "c",
+                       triangle_label().alias("triangle"), "probability")
+
+
 def top_edges(graph: DataFrame, n: int = 2) -> DataFrame:
     """The n most probable edges (ties broken by src, dst), ranked from 1."""
     _check_k(n)

@@ -13,7 +13,7 @@ Three strategies give the same rows:
   broadcast and orienting the edges needs no shuffle.  Ids are sorted back
   into ``a < b < c`` before scoring.
 * ``wedges`` + ``close_wedges`` -- the same two joins on the id orientation,
-  with the wedges exposed as a table of their own.
+  with the wedges exposed as a table of their own, for wedges already at hand.
 * ``triangles_by_adjacency`` -- neighbour lists per vertex, intersected per edge.
 
 Every output row carries ``a < b < c`` (in the id column's own order), the
@@ -191,9 +191,9 @@ def triangles_by_adjacency(graph: DataFrame) -> DataFrame:
     """Triangles built from neighbour lists; same rows as ``find_triangles``.
 
     Each vertex ``u`` gets the list of its out-neighbours in the hub order
-    of ``hub_oriented`` (at most ``2 sqrt(m)`` of them).  For every oriented edge ``u -> v`` the
-    third vertices are the ids common to both lists, and their edge
-    probabilities are looked up in the lists themselves.
+    of ``hub_oriented`` (at most ``2 sqrt(m)`` of them).  For every oriented
+    edge ``u -> v`` both lists are sorted together, where a third vertex of
+    both stands beside itself and brings the probabilities of its two edges.
     """
     o = hub_oriented(graph)
     lists = (o.groupBy("u")
@@ -201,13 +201,14 @@ def triangles_by_adjacency(graph: DataFrame) -> DataFrame:
     lu = lists.select(F.col("u"), F.col("out").alias("out_u"))
     lv = lists.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
     e = o.select("u", "v", F.col("probability").alias("p_uv")).join(lu, "u").join(lv, "v")
-    ids_u = F.transform("out_u", lambda s: s["w"])
-    ids_v = F.transform("out_v", lambda s: s["w"])
-    x = (e.select("u", "v", "p_uv", "out_u", "out_v",
-                  F.explode(F.array_intersect(ids_u, ids_v)).alias("w"))
-         .select("u", "v", "w", "p_uv",
-                 F.element_at(F.map_from_entries("out_u"), F.col("w")).alias("p_uw"),
-                 F.element_at(F.map_from_entries("out_v"), F.col("w")).alias("p_vw")))
+
+    def tagged(column: str, side: int) -> Column:
+        return F.transform(column, lambda s: F.struct(s["w"].alias("w"), F.lit(side).alias("side"), s["p"].alias("p")))
+
+    both = e.select("u", "v", "p_uv", F.sort_array(F.concat(tagged("out_u", 0), tagged("out_v", 1))).alias("x"))
+    beside = both.select("u", "v", "p_uv", F.arrays_zip("x", F.slice("x", 2, F.size("x")).alias("y")).alias("z"))
+    x = (beside.select("u", "v", "p_uv", F.explode(F.filter("z", lambda s: s["x"]["w"] == s["y"]["w"])).alias("s"))
+         .select("u", "v", F.col("s.x.w").alias("w"), "p_uv", F.col("s.x.p").alias("p_uw"), F.col("s.y.p").alias("p_vw")))
     a, b, c, p_ab, p_bc, p_ac = sorted_triangle(
         F.col("u"), F.col("v"), F.col("w"), F.col("p_uv"), F.col("p_uw"), F.col("p_vw"))
     return x.select(a.alias("a"), b.alias("b"), c.alias("c"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,7 @@ from pyspark.sql import types as T
 from ugraph import schemas
 from ugraph.functions.probability import DISTRIBUTIONS
 from ugraph.functions.triangles import triangle_score
-from ugraph.operators.ranking import top_k_triangles
+from ugraph.operators.ranking import top_k_per_group
 from ugraph.operators.triangles import enumerate_triangles
 from ugraph.operators.uncertain import edges_with_all_distributions, plain_graph, uncertain_graphs
 from ugraph.plans.common import output_folder
@@ -93,12 +91,7 @@ def expected_triangles_by_distribution(spark: SparkSession, tables_dir: str, see
 
 
 def top_k_by_distribution(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 42) -> DataFrame:
-    """Each distribution's k most probable triangles, sharing one enumeration.
-
-    Every distribution gets its own bounded top-k (TakeOrderedAndProject);
-    the enumeration's shuffles are the same sub-plan and Spark reuses them.
-    """
-    t = _distribution_triangles(spark, tables_dir, seed)
-    parts = [top_k_triangles(t.select("a", "b", "c", F.col(d).alias("probability")), k)
-             .select(F.lit(d).alias("distribution"), "*") for d in DISTRIBUTIONS]
-    return reduce(DataFrame.unionByName, parts)
+    """Each distribution's k most probable triangles, ranked in one pass over one enumeration."""
+    scores = F.array(*[F.struct(F.lit(d).alias("distribution"), F.col(d).alias("probability")) for d in DISTRIBUTIONS])
+    t = _distribution_triangles(spark, tables_dir, seed).select("a", "b", "c", F.explode(scores).alias("s"))
+    return top_k_per_group(t.select("s.distribution", "a", "b", "c", "s.probability"), "distribution", k)

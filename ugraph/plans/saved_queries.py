@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ugraph.functions.triangles import rank_order, triangle_label
+from ugraph.operators.pruning import materialize
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.runs import normalize_runs
 from ugraph.operators.triangles import exclude_known_triangles, exclude_known_wedges, find_triangles, wedges
@@ -125,7 +126,8 @@ def merge_saved_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     Only the k best of each side can reach the answer, so each side is cut
     to k rows before the union.
     """
-    cur = (top_k_triangles(find_triangles(clean_graph(spark, tables_dir)), k)
+    # Used twice below, so the k rows are kept.
+    cur = (materialize(top_k_triangles(find_triangles(clean_graph(spark, tables_dir)), k))
            .select("a", "b", "c", "probability", F.lit("current").alias("source")))
     saved = (parse_saved_triangles(_saved(spark, tables_dir))
              .filter(F.col("triangle_prob").isNotNull())

@@ -11,20 +11,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ugraph.operators import pruning as PR
+from ugraph.operators.edges import merge_repeats
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.triangles import find_triangles
 from ugraph.plans.common import output_folder
 from ugraph.session import ensure_checkpoint_dir
 from ugraph.sources import edge_lines as EL
-from ugraph.sources.sinks import publish_table
+from ugraph.sources.sinks import publish_tables
 from ugraph.sources.tables import read_table
 
 _CLASSIFIED_SQL = """
 WITH d AS (SELECT DISTINCT ON (file, line_no) file, line_no, line FROM edge_lines),
-t AS (SELECT *, trim(regexp_replace(line, '\\r$', ''), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS x FROM d),
+t AS (SELECT *, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) AS w, trim(line, w) AS x FROM d),
 f AS (SELECT *, string_split(x, ',') AS parts FROM t),
 g AS (SELECT file, line_no, line, x, len(parts) AS n,
-             trim(parts[1]) AS s, trim(parts[2]) AS e, trim(parts[3]) AS ptxt FROM f),
+             trim(parts[1], w) AS s, trim(parts[2], w) AS e, trim(parts[3], w) AS ptxt FROM f),
 h AS (SELECT *, CASE WHEN regexp_full_match(ptxt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
                      THEN CAST(ptxt AS DOUBLE) END AS p FROM g)
 SELECT file, line_no, line,
@@ -72,24 +73,20 @@ FROM w, r WHERE weakest > rung ORDER BY probability DESC, a, b, c LIMIT 100
 
 
 def classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct delivered line with its status, reason and parsed fields."""
+    """Every delivered line with its status, reason and parsed fields."""
     return EL.classify_lines(read_table(spark, tables_dir, "edge_lines"))
 
 
 def load_edge_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the delivered files; publish the clean edges, the quarantine and the audit.
 
-    The three tables are written together below one output folder, so a
-    restart that republishes the folder cannot count a file twice.
+    The three tables appear together below one output folder, so a run that
+    stops halfway can be repeated and counts no file twice.
     """
     out = output_folder(spark, "load_edge_lines", output_dir)
-    c = classified_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish_table(spark, EL.rejected_lines(c), f"{out}/rejects")
-        publish_table(spark, EL.file_audit(c), f"{out}/audit")
-        return publish_table(spark, EL.text_graph(c), f"{out}/edges")
-    finally:
-        c.unpersist()
+    c = classified_lines(spark, tables_dir)
+    publish_tables(spark, {"rejects": EL.rejected_lines(c), "audit": EL.file_audit(c), "edges": EL.text_graph(c)}, out)
+    return spark.read.parquet(f"{out}/edges")
 
 
 def edge_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,24 +98,24 @@ def edge_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _text_job(spark: SparkSession, tables_dir: str, name: str, output_dir: str | None, search) -> DataFrame:
-    """Parse, quarantine rejects, build T, run ``search(T)``, publish the answer."""
+    """Parse, search the accepted edge rows, publish the quarantine and the answer together."""
     ensure_checkpoint_dir(spark)
     out = output_folder(spark, name, output_dir)
-    c = classified_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    graph = EL.text_graph(c).persist(StorageLevel.MEMORY_AND_DISK)
+    c = classified_lines(spark, tables_dir)
+    # Parsing is the costly part; what it leaves of each line is short.
+    rows = EL.accepted_edges(c).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish_table(spark, EL.rejected_lines(c), f"{out}/rejects")
-        return publish_table(spark, search(graph), f"{out}/result")
+        publish_tables(spark, {"rejects": EL.rejected_lines(c), "result": search(rows)}, out)
     finally:
-        graph.unpersist()
-        c.unpersist()
+        rows.unpersist()
+    return spark.read.parquet(f"{out}/result")
 
 
 def text_top_k(spark: SparkSession, tables_dir: str, k: int = 100, output_dir: str | None = None) -> DataFrame:
     """Exhaustive top-k triangles of the text graph."""
     PR.check_k(k)
     return _text_job(spark, tables_dir, "text_top_k", output_dir,
-                     lambda g: top_k_triangles(find_triangles(g), k))
+                     lambda rows: top_k_triangles(find_triangles(merge_repeats(rows)), k))
 
 
 def text_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, start: float = 0.8,
@@ -126,7 +123,7 @@ def text_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, start:
     PR.check_k(k)
     PR.descent_rungs(start, step)
     return _text_job(spark, tables_dir, "text_pruned_top_k", output_dir,
-                     lambda g: PR.top_k_pruned(g, k, start, step))
+                     lambda rows: PR.top_k_pruned(rows, k, start, step))
 
 
 def text_incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100, start: float = 0.8,
@@ -134,18 +131,18 @@ def text_incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
     PR.check_k(k)
     PR.descent_rungs(start, step)
     return _text_job(spark, tables_dir, "text_incremental_top_k", output_dir,
-                     lambda g: PR.top_k_pruned(g, k, start, step, incremental=True))
+                     lambda rows: PR.top_k_pruned(rows, k, start, step, incremental=True))
 
 
 def text_ladder_top_k(spark: SparkSession, tables_dir: str, k: int = 100, ladder=PR.DEFAULT_LADDER,
                       output_dir: str | None = None) -> DataFrame:
     PR.check_k(k)
     return _text_job(spark, tables_dir, "text_ladder_top_k", output_dir,
-                     lambda g: PR.top_k_ladder(g, k, ladder))
+                     lambda rows: PR.top_k_ladder(rows, k, ladder))
 
 
 def text_ladder_incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100, ladder=PR.DEFAULT_LADDER,
                                   output_dir: str | None = None) -> DataFrame:
     PR.check_k(k)
     return _text_job(spark, tables_dir, "text_ladder_incremental_top_k", output_dir,
-                     lambda g: PR.top_k_ladder(g, k, ladder, incremental=True))
+                     lambda rows: PR.top_k_ladder(rows, k, ladder, incremental=True))

@@ -10,15 +10,14 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ugraph.operators import pruning as PR
-from ugraph.operators.edges import build_graph
+from ugraph.operators.edges import valid_oriented_rows
 from ugraph.operators.ranking import bottom_k_triangles as rank_bottom_k
 from ugraph.operators.ranking import rank_all, top_k_triangles
 from ugraph.operators.triangles import find_triangles
-from ugraph.plans.common import output_folder, raw_edges
+from ugraph.plans.common import clean_graph, output_folder, raw_edges
 from ugraph.plans.graph_queries import CANONICAL_EDGES_SQL
 from ugraph.plans.triangle_queries import ALL_TRIANGLES_SQL
 from ugraph.session import ensure_checkpoint_dir
@@ -90,10 +89,9 @@ SELECT g.* FROM g, l WHERE probability >= lower
 """
 
 
-def read_graph(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
-    """Clean graph of ``prob_edges`` (read with its declared schema)."""
-    g = build_graph(raw_edges(spark, tables_dir))
-    return g.persist(StorageLevel.MEMORY_AND_DISK) if persist else g
+def edge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid, oriented rows of ``prob_edges``, repeats included."""
+    return valid_oriented_rows(raw_edges(spark, tables_dir))
 
 
 def exhaustive_top_k(spark: SparkSession, tables_dir: str, k: int = 100,
@@ -101,27 +99,17 @@ def exhaustive_top_k(spark: SparkSession, tables_dir: str, k: int = 100,
     """The k most probable triangles by full enumeration, published as a table."""
     PR.check_k(k)
     out = output_folder(spark, "exhaustive_top_k", output_dir)
-    result = top_k_triangles(find_triangles(read_graph(spark, tables_dir)), k)
+    result = top_k_triangles(find_triangles(clean_graph(spark, tables_dir)), k)
     return publish_table(spark, result, f"{out}/result")
 
 
-def _with_graph(spark: SparkSession, tables_dir: str, body):
-    ensure_checkpoint_dir(spark)
-    graph = read_graph(spark, tables_dir, persist=True)
-    try:
-        return body(graph)
-    finally:
-        graph.unpersist()
-
-
 def pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, start: float = 0.8,
                  step: float = 0.1, output_dir: str | None = None) -> DataFrame:
     """Exact top-k by threshold descent and bound correction, published as a table."""
     PR.check_k(k)
     PR.descent_rungs(start, step)
     out = output_folder(spark, "pruned_top_k", output_dir)
-    return _with_graph(spark, tables_dir, lambda g: publish_table(
-        spark, PR.top_k_pruned(g, k, start, step), f"{out}/result"))
+    return publish_table(spark, PR.top_k_pruned(edge_rows(spark, tables_dir), k, start, step), f"{out}/result")
 
 
 def incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100, start: float = 0.8,
@@ -130,8 +118,8 @@ def incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100, start:
     PR.check_k(k)
     PR.descent_rungs(start, step)
     out = output_folder(spark, "incremental_top_k", output_dir)
-    return _with_graph(spark, tables_dir, lambda g: publish_table(
-        spark, PR.top_k_pruned(g, k, start, step, incremental=True), f"{out}/result"))
+    result = PR.top_k_pruned(edge_rows(spark, tables_dir), k, start, step, incremental=True)
+    return publish_table(spark, result, f"{out}/result")
 
 
 def ladder_top_k(spark: SparkSession, tables_dir: str, k: int = 100, ladder=PR.DEFAULT_LADDER,
@@ -139,8 +127,7 @@ def ladder_top_k(spark: SparkSession, tables_dir: str, k: int = 100, ladder=PR.D
     """Approximate top-k from the first ladder rung holding k triangles."""
     PR.check_k(k)
     out = output_folder(spark, "ladder_top_k", output_dir)
-    return _with_graph(spark, tables_dir, lambda g: publish_table(
-        spark, PR.top_k_ladder(g, k, ladder), f"{out}/result"))
+    return publish_table(spark, PR.top_k_ladder(edge_rows(spark, tables_dir), k, ladder), f"{out}/result")
 
 
 def ladder_incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100, ladder=PR.DEFAULT_LADDER,
@@ -148,61 +135,55 @@ def ladder_incremental_top_k(spark: SparkSession, tables_dir: str, k: int = 100,
     """The ladder answer, carrying triangles found on earlier rungs forward."""
     PR.check_k(k)
     out = output_folder(spark, "ladder_incremental_top_k", output_dir)
-    return _with_graph(spark, tables_dir, lambda g: publish_table(
-        spark, PR.top_k_ladder(g, k, ladder, incremental=True), f"{out}/result"))
+    result = PR.top_k_ladder(edge_rows(spark, tables_dir), k, ladder, incremental=True)
+    return publish_table(spark, result, f"{out}/result")
 
 
 def all_triangles_ranked(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every triangle with its global rank, published as a table."""
     ensure_checkpoint_dir(spark)
     out = output_folder(spark, "all_triangles_ranked", output_dir)
-    return publish_table(spark, rank_all(find_triangles(read_graph(spark, tables_dir))), f"{out}/result")
+    return publish_table(spark, rank_all(find_triangles(clean_graph(spark, tables_dir))), f"{out}/result")
 
 
 def bottom_k_triangles(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return rank_bottom_k(find_triangles(read_graph(spark, tables_dir)), k)
+    return rank_bottom_k(find_triangles(clean_graph(spark, tables_dir)), k)
 
 
 def threshold_descent(spark: SparkSession, tables_dir: str, k: int = 1000, start: float = 0.8,
                       step: float = 0.1) -> DataFrame:
     """One row per rung visited: step, threshold, triangles found (capped at k)."""
-    def body(g):
-        d = PR.threshold_descent(g, k, start, step, skip_impossible=False)
-        return spark.createDataFrame(d.rungs, "step int, threshold double, triangles_found bigint")
-    return _with_graph(spark, tables_dir, body)
+    d = PR.threshold_descent(edge_rows(spark, tables_dir), k, start, step, skip_impossible=False)
+    return spark.createDataFrame(d.rungs, "step int, threshold double, triangles_found bigint")
+
+
+def _bound(spark: SparkSession, tables_dir: str, k: int, start: float, step: float) -> tuple[DataFrame, PR.Bound]:
+    rows = edge_rows(spark, tables_dir)
+    return rows, PR.pruning_bound(rows, PR.threshold_descent(rows, k, start, step))
 
 
 def pruning_bound(spark: SparkSession, tables_dir: str, k: int = 1000, start: float = 0.8,
                   step: float = 0.1) -> DataFrame:
     """The stopping rung, its candidates, tau, p1, p2 and the bound."""
-    def body(g):
-        b = PR.pruning_bound(g, PR.threshold_descent(g, k, start, step))
-        return spark.createDataFrame(
-            [(b.threshold, b.candidates, b.tau, b.p1, b.p2, b.bound)],
-            "threshold double, candidates bigint, tau double, p1 double, p2 double, bound double")
-    return _with_graph(spark, tables_dir, body)
+    _, b = _bound(spark, tables_dir, k, start, step)
+    return spark.createDataFrame(
+        [(b.threshold, b.candidates, b.tau, b.p1, b.p2, b.bound)],
+        "threshold double, candidates bigint, tau double, p1 double, p2 double, bound double")
 
 
 def light_band_stats(spark: SparkSession, tables_dir: str, k: int = 1000, start: float = 0.8,
                      step: float = 0.1) -> DataFrame:
     """Size and minimum of the band between the bound and the stopping rung."""
-    def body(g):
-        b = PR.pruning_bound(g, PR.threshold_descent(g, k, start, step))
-        n, m = PR.light_band_stats(g, b.lower, b.threshold)
-        return spark.createDataFrame([(b.lower, b.threshold, n, m)],
-                                     "lower double, upper double, edges bigint, min_probability double")
-    return _with_graph(spark, tables_dir, body)
+    rows, b = _bound(spark, tables_dir, k, start, step)
+    return spark.createDataFrame([(b.lower, b.threshold, *PR.light_band_stats(rows, b.lower, b.threshold))],
+                                 "lower double, upper double, edges bigint, min_probability double")
 
 
 def pruned_search_edges(spark: SparkSession, tables_dir: str, k: int = 1000, start: float = 0.8,
                         step: float = 0.1, output_dir: str | None = None) -> DataFrame:
     """The final search graph of the pruned job: heavy edges plus the light band."""
     out = output_folder(spark, "pruned_search_edges", output_dir)
-
-    def body(g):
-        b = PR.pruning_bound(g, PR.threshold_descent(g, k, start, step))
-        return publish_table(spark, PR.pruned_search_edges(g, b), f"{out}/result")
-    return _with_graph(spark, tables_dir, body)
+    return publish_table(spark, PR.pruned_search_edges(*_bound(spark, tables_dir, k, start, step)), f"{out}/result")
 
 
 class RoundLimitReached(RuntimeError):
@@ -256,28 +237,21 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
             candidates.write.parquet(f"{state}/{info['table']}")
         fs.write_text(spark, f"{state}/round-{info['round']:03d}.json", json.dumps(info))
 
-    def body(g):
-        hub_table = PR.graph_hubs(g)
-        done = recorded()
-        descent = [r for r in done if r["kind"] == "rung"]
-        last = descent[-1] if descent else None
-        # Descend from the rung after the last recorded one.
-        while last is None or (last["found"] < k and last["threshold"] != 0.0):
-            i = 0 if last is None else last["round"] + 1
-            t = rungs[i]
-            cand = top_k_triangles(find_triangles(PR.heavy_edges(g, t), hub_table=hub_table), k)
-            cand = PR.materialize(cand)
-            n, tau = PR.candidate_stats(cand)
-            last = {"round": i, "kind": "rung", "threshold": t, "found": n, "tau": tau, "params": params}
-            record(last, cand)
-        candidates = spark.read.parquet(f"{state}/{last['table']}")
-        final = candidates
-        if last["threshold"] != 0.0:
-            d = PR.Descent(k=k, threshold=last["threshold"], count=last["found"], tau=last["tau"])
-            b = PR.pruning_bound(g, d)
-            band, _ = PR.light_band_stats(g, b.lower, b.threshold)
-            if band > 0:
-                final = top_k_triangles(find_triangles(PR.pruned_search_edges(g, b), hub_table=hub_table), k)
-        return publish_table(spark, final, result_path)
-
-    return _with_graph(spark, tables_dir, body)
+    rows = edge_rows(spark, tables_dir)
+    descent = [r for r in recorded() if r["kind"] == "rung"]
+    last = descent[-1] if descent else None
+    # Descend from the rung after the last recorded one.
+    while last is None or (last["found"] < k and last["threshold"] != 0.0):
+        i = 0 if last is None else last["round"] + 1
+        t = rungs[i]
+        cand = PR.materialize(top_k_triangles(find_triangles(PR.heavy_graph(rows, t)), k))
+        n, tau = PR.candidate_stats(cand)
+        last = {"round": i, "kind": "rung", "threshold": t, "found": n, "tau": tau, "params": params}
+        record(last, cand)
+    final = spark.read.parquet(f"{state}/{last['table']}")
+    if last["threshold"] != 0.0:
+        b = PR.pruning_bound(rows, PR.Descent(k=k, threshold=last["threshold"], count=last["found"], tau=last["tau"]))
+        band, _ = PR.light_band_stats(rows, b.lower, b.threshold)
+        if band > 0:
+            final = top_k_triangles(find_triangles(PR.pruned_search_edges(rows, b)), k)
+    return publish_table(spark, final, result_path)

@@ -100,8 +100,12 @@ def wedges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_wedges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = clean_graph(spark, tables_dir)
-    return TR.close_wedges(TR.wedges(g), g)
+    """Wedges whose third edge exists.
+
+    Only closed wedges are returned, so they are formed in the bounded hub
+    order instead of closing the table of all open wedges.
+    """
+    return TR.find_triangles(clean_graph(spark, tables_dir))
 
 
 def triangles_by_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parsing delivered text edge files (``file, line_no, line``) into edges.
 
-Rules, applied to each distinct ``(file, line_no)``:
+Rules, applied to each line:
 
 * drop one trailing carriage return, trim outer white space;
 * blank lines and the header ``src,dst,probability`` are *skipped*;
@@ -11,6 +11,10 @@ Rules, applied to each distinct ``(file, line_no)``:
   ``loop`` (src equals dst);
 * everything else is *accepted*.  Ids stay text, compared case-sensitively
   in code-point order, so ``"10" < "9"``.
+
+A delivery may repeat a ``(file, line_no)``.  Repeats change no edge, whose
+highest probability is kept, so only the quarantine and the audit remove them:
+after parsing, when rejected lines alone or short columns are left to shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ugraph.functions.numbers import is_decimal
+from ugraph.operators.edges import merge_repeats
 
 HEADER = "src,dst,probability"
 
@@ -28,23 +33,19 @@ STATUS_REJECTED = "rejected"
 REASONS = ("fields", "probability", "range", "loop")
 
 
-def _trim_outer(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+def _trimmed(c: Column) -> Column:
+    """Without white space at either end: space, tab, line feed, vertical tab, form feed, carriage return."""
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
 
 
-def classify_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Classify every line: ``file, line_no, line, status, reason, src, dst, probability``.
 
     ``src``, ``dst`` and ``probability`` are set on accepted lines only.
-    Repeated deliveries of the same ``(file, line_no)`` count once.
     """
-    if deduplicate:
-        lines = lines.dropDuplicates(["file", "line_no"])
-    text = _trim_outer(F.regexp_replace(F.col("line"), r"\r\z", ""))
+    text = _trimmed(F.col("line"))
     parts = F.split(text, ",")
-    src = F.trim(F.get(parts, 0))
-    dst = F.trim(F.get(parts, 1))
-    ptext = F.trim(F.get(parts, 2))
+    src, dst, ptext = (_trimmed(F.get(parts, i)) for i in range(3))
     x = lines.select("file", "line_no", "line", text.alias("_t"), F.size(parts).alias("_n"),
                      src.alias("_src"), dst.alias("_dst"), ptext.alias("_p"))
     p = F.when(is_decimal(F.col("_p")), F.col("_p").try_cast("double"))
@@ -72,21 +73,21 @@ def accepted_edges(classified: DataFrame) -> DataFrame:
 
 def text_graph(classified: DataFrame) -> DataFrame:
     """One row per unordered pair with its highest accepted probability."""
-    return (accepted_edges(classified).groupBy("src", "dst")
-            .agg(F.max("probability").alias("probability")))
+    return merge_repeats(accepted_edges(classified))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The quarantine: ``file, line_no, line, reason`` of every rejected line."""
+    """The quarantine: ``file, line_no, line, reason`` of every rejected line, repeats once."""
     return (classified.filter(F.col("status") == STATUS_REJECTED)
-            .select("file", "line_no", "line", "reason"))
+            .select("file", "line_no", "line", "reason").dropDuplicates(["file", "line_no"]))
 
 
 def file_audit(classified: DataFrame) -> DataFrame:
-    """Per file: lines, accepted, skipped and rejected counts."""
+    """Per file: lines, accepted, skipped and rejected counts, repeats once."""
     s = F.col("status")
-    return classified.groupBy("file").agg(
-        F.count("*").alias("lines"),
-        F.count_if(s == STATUS_ACCEPTED).alias("accepted"),
-        F.count_if(s == STATUS_SKIPPED).alias("skipped"),
-        F.count_if(s == STATUS_REJECTED).alias("rejected"))
+    return (classified.select("file", "line_no", "status").dropDuplicates(["file", "line_no"])
+            .groupBy("file").agg(
+                F.count("*").alias("lines"),
+                F.count_if(s == STATUS_ACCEPTED).alias("accepted"),
+                F.count_if(s == STATUS_SKIPPED).alias("skipped"),
+                F.count_if(s == STATUS_REJECTED).alias("rejected")))

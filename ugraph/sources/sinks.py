@@ -27,6 +27,20 @@ def write_triangles(result: DataFrame, path: str, format: str = "parquet", mode:
     writer.save(path)
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
+    """Write several tables as ``folder/<name>`` and make them visible together, by one rename.
+
+    A run that stops between two tables leaves no ``folder``, so it can be
+    repeated.  A ``folder`` that exists is an error.
+    """
+    if fs.exists(spark, folder):
+        raise FileExistsError(f"{folder} holds an earlier result; choose another folder")
+    staging = f"{folder}._staging-{uuid.uuid4().hex}"
+    for name, table in tables.items():
+        table.write.parquet(f"{staging}/{name}")
+    fs.rename(spark, staging, folder)
+
+
 def publish_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` all at once and return it read back.
 

@@ -114,7 +114,7 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
             return
         last = log.latest()
         state = dict(last["tables"]) if last else {"base": None, "deltas": []}
-        classified = EL.classify_lines(batch, deduplicate=False).persist()
+        classified = EL.classify_lines(batch).persist()
         try:
             rej_path = log.new_folder(batch_id, "rejects")
             EL.rejected_lines(classified).write.parquet(rej_path)
