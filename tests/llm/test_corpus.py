@@ -103,6 +103,25 @@ def test_reordered_passages_are_found(make_documents, spark):
     assert decontamination.find_contamination(documents, benchmark.where("item_id < 0")).count() == 0
 
 
+def test_case_of_any_script_is_ignored(make_documents, spark):
+    # Made-up benchmark items; every word has a letter beyond ASCII.
+    items = [" ".join(f"{letters}{w}" for w in sentence(i, 30)) for i, letters in enumerate(("ñéü", "straße", "λόγος", "жук"))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    documents = make_documents([*(t.upper() for t in items), "Ñ É Ü other words"])
+    got = decontamination.find_contamination(documents, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["coverage"]) for r in got} == {(i, i, 1.0) for i in range(4)}
+    kept = decontamination.drop_contaminated(documents, benchmark).collect()
+    assert [r["text"] for r in kept] == ["Ñ É Ü other words"]
+
+
+def test_bytes_that_are_no_characters_are_kept(make_documents, spark):
+    # Corrupted on purpose for the test.
+    documents = make_documents(["x"]).withColumn("text", F.expr("cast(unhex('41FF42') as string)"))
+    benchmark = spark.createDataFrame([(0, "one two three four")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(documents, benchmark)
+    assert kept.select(F.hex("text")).first()[0] == "41FF42"
+
+
 def test_tiles_are_longest_first_and_apart():
     tiles = decontamination.greedy_tiles([*range(10), *range(20, 26)], [5, 6, 7, 8, 9, None, 20, 21, 22, 23, 24, 25, None, *range(8)])
     assert sorted(t.length for t in tiles) == [6, 8]

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ugraph.llm.text import LOWER_VALUES, PLAIN_WORDS, Tokens, batch_column, blocks, ngrams, tokens
+from ugraph.llm.text import PLAIN_VALUES, PLAIN_WORDS, Block, Tokens, batch_column, blocks, ngrams, tokens
 
 #: Shorter common runs are not tiles; they also occur by chance.
 TILE_WORDS = 4
@@ -98,14 +98,23 @@ def greedy_tiles(item: list[int], text: list[int | None], least: int = TILE_WORD
             length = max(least, length // 2)
 
 
+def caseless_blocks(column: pa.Array) -> Iterator[Block]:
+    """Blocks of a text column without differences of case, in any script; ``ß`` equals ``SS``."""
+    for lo, hi, *_ in blocks(column):
+        texts = column.slice(lo, hi - lo).cast(pa.binary())  # bytes that are no characters must not stop the job
+        folded = [(t.as_py() or b"").decode(errors="replace").casefold() for t in texts]
+        for block in blocks(pa.array(folded, pa.large_string())):
+            yield block._replace(lo=lo + block.lo, hi=lo + block.hi)
+
+
 class Benchmark:
     """Words and seeds of a block of items."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids, self.words = ids, []
         seeds, owners, offsets = [], [], []
-        for block in blocks(pa.array(texts, pa.string())):
-            found = tokens(block, PLAIN_WORDS, LOWER_VALUES)
+        for block in caseless_blocks(pa.array(texts, pa.string())):
+            found = tokens(block, PLAIN_WORDS, PLAIN_VALUES)
             runs, begin = ngrams(found, TILE_WORDS, short=False)
             seeds.append(runs)
             owners.append(np.repeat(np.arange(block.lo, block.hi), np.diff(begin)))
@@ -177,8 +186,8 @@ def _held(batches: Iterator[pa.RecordBatch], items: tuple, coverage: float) -> I
     benchmark = Benchmark(*items)
     for batch in batches:
         rows = []
-        for block in blocks(batch_column(batch, "text")):
-            found = tokens(block, PLAIN_WORDS, LOWER_VALUES)
+        for block in caseless_blocks(batch_column(batch, "text")):
+            found = tokens(block, PLAIN_WORDS, PLAIN_VALUES)
             runs, begin = ngrams(found, TILE_WORDS, short=False)
             rows += [(block.lo + d, benchmark.ids[i], c, n) for d, i, c, n in benchmark.held_items(found, runs, begin, coverage)]
         yield batch, rows
@@ -189,9 +198,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's words
     under tiles) and ``n_tiles``.  Words are runs of letters, digits and
-    characters beyond ASCII, in lower case.  Null and empty texts hold nothing;
-    items of fewer than ``TILE_WORDS`` words are too short to be told from
-    chance and are held by nothing.
+    characters beyond ASCII, compared without regard to case in any script.
+    Null and empty texts hold nothing; items of fewer than ``TILE_WORDS`` words
+    are too short to be told from chance and are held by nothing.
     """
     doc_key, item_key = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     item_type = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
