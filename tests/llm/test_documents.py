@@ -54,6 +54,14 @@ def test_certain_personal_data_matches_plain_patterns(odd_documents, given_docum
                 sum(s.startswith(k) for s in want) for k in personal_data.KINDS]
 
 
+def test_spelled_addresses_are_candidates_in_every_form():
+    # Made-up addresses.
+    for at in (" at ", "(at)", " (at) ", "[at]", " [at] "):
+        for dot in (" dot ", "(dot)", " (dot) ", "[dot]", " [dot] "):
+            address = f"jane{at}example{dot}com"
+            assert personal_data.find_possible(f"<{address}>", []) == [(1, 1 + len(address), "email")]
+
+
 def test_votes_tell_reliable_labelers():
     # Three made-up labelers. With fewer than three informative ones, reliabilities could not be told apart.
     rng = np.random.default_rng(1)

@@ -41,7 +41,8 @@ _SPELLED_EMAIL = re.compile(
     r"\b[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}"
     r"(?: ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]{1,63}){1,4}")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])")
-_MAY_SPELL = re.compile(r"\(at\)|\[at\]| dot ")
+#: Occurs in every text that holds a spelled address.
+_MAY_SPELL = re.compile(r"\(dot\)|\[dot\]| dot ")
 
 #: Known parts: ends of host names, and first digits of card issuers.
 HOST_ENDS = frozenset("com org net edu gov info io de fr es it nl uk eu ch at be us ca".split())
