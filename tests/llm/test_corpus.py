@@ -142,7 +142,7 @@ def test_every_speaker_becomes_the_assistant(spark):
              (1, 70, "cat", "late"), (2, None, None, "lost"), (None, 1, "ann", "x"), (3, 0, "system", "alone")]
     rows = spark.createDataFrame([(*t, "y") for t in turns], "conv_id long, turn long, role string, text string, speaker string")
     got = {(r["conv_id"], r["segment"], r["speaker"]): r for r in perspectives.rotate_perspectives(rows).collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "cat"), (2, None, "unknown")}
+    assert set(got) == {(1, s, who) for s in (0, 1) for who in ("ann", "bob", "cat")} | {(2, None, "unknown")}
     ann = got[1, 0, "ann"]
     assert ann["text"] == ("<|system|>\nrules<|end|>\n<|assistant|>\nhi<|end|>\n<|user name=bob|>\nyo<|end|>\n"
                            "<|assistant|>\n<|end|>\n")
@@ -150,6 +150,29 @@ def test_every_speaker_becomes_the_assistant(spark):
     assert [got[1, 0, "bob"]["text"][a:b] for a, b in got[1, 0, "bob"]["mask"]] == ["yo<|end|>\n"]
 
 
+def test_long_dialogues_are_whole_for_everyone(spark):
+    # Made-up chat turns: two who talk, one who speaks once, and turn 90 used by many rows.
+    turns = [(0, "system", "rules"), (1, "eve", "hello"), *((i, ("ann", "bob")[i % 2], f"t{i}") for i in range(2, 200) if i != 90),
+             *((90, "ann", f"u{i}") for i in range(150))]
+    rows = spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, role string, text string")
+    got = sorted(perspectives.rotate_perspectives(rows).collect(), key=lambda r: (r["speaker"], r["segment"], r["part"]))
+    for speaker in ("ann", "bob", "eve"):
+        own = [r for r in got if r["speaker"] == speaker]
+        assert len({(r["segment"], r["part"]) for r in own}) == len(own) > 4
+        heading = {"system": "<|system|>", speaker: "<|assistant|>"}
+        want = [f"{heading.get(role, f'<|user name={role}|>')}\n{text}" for _, role, text in sorted(turns, key=lambda t: t[0])]
+        said = "".join(r["text"][r["context_end"]:] for r in own).split("<|end|>\n")[:-1]
+        assert sorted(said) == sorted(want)
+        assert [t for t in said if "\nu" not in t] == [t for t in want if "\nu" not in t]
+        assert said.index(want[89]) < min(i for i, t in enumerate(said) if "\nu" in t)
+        assert sorted(r["text"][a:b] for r in own for a, b in r["mask"]) == sorted(f"{t}<|end|>\n" for _, role, t in turns if role == speaker)
+        assert own[0]["context_end"] == 0
+        for before, r in zip(own, own[1:]):
+            context = r["text"][:r["context_end"]]
+            assert context.startswith("<|system|>\nrules<|end|>\n") and context.count("<|end|>") == 1 + perspectives.CONTEXT_TURNS
+            assert before["text"].endswith(context.split("<|end|>\n")[-2] + "<|end|>\n")
+
+
 def test_overused_turn_numbers_are_spread(spark):
     rows = spark.createDataFrame([(1, 0, f"p{i % 7}", f"t{i}") for i in range(500)], "conv_id long, turn long, role string, text string")
     got = perspectives.rotate_perspectives(rows, segment_turns=20)
