@@ -197,11 +197,13 @@ def test_resampling_of_odd_rows(odd_documents):
     assert resampling.resample(odd_documents.where("doc_id < 0"), odd_documents).count() == 0
 
 
-def test_target_sample_is_bounded_and_repeatable(spark):
-    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
-    assert resampling.bounded_sample(ids).count() == 20_000
-    first, second = (resampling.bounded_sample(ids, 1000).orderBy("doc_id").collect() for _ in range(2))
-    assert first == second and 850 < len(first) < 1150
+def test_every_target_text_counts(spark):
+    documents = spark.range(120_000).selectExpr("id AS doc_id", "concat('w', id % 9, ' x') AS text")
+    ids = documents.where("doc_id % 2 = 0").select("doc_id")
+    want = resampling.count_models(ids.join(documents, "doc_id"), ids.limit(0))[0]
+    for block_bytes in (resampling.TARGET_BLOCK_BYTES, 150_000):
+        raw, target = resampling.count_models(documents, ids.union(ids), block_bytes)
+        assert raw.sum() == 3 * 120_000 and (target == want).all() and want.sum() == 3 * 60_000
 
 
 def test_toxicity_on_held_out_labels(spark, data_root):

@@ -22,9 +22,8 @@ from ugraph.session import ensure_checkpoint_dir
 BUCKETS = 1 << 16
 #: Share of the documents that is drawn.
 SHARE = 0.8
-#: The target model is fitted on about so many target documents, chosen by a hash of their id.
-#: The ids go to every task, so the texts of the corpus stay where they are.
-MAX_TARGET_DOCUMENTS = 50_000
+#: Ids of target documents go to every task in blocks of about this size, so the texts of the corpus stay where they are.
+TARGET_BLOCK_BYTES = 32 << 20
 #: A document's log weight is its mean over n-grams, times this many n-grams:
 #: with the plain sum, only length would matter.
 EFFECTIVE_NGRAMS = 200.0
@@ -88,18 +87,28 @@ def importance_weights(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {key}, log_weight double")
 
 
-def bounded_sample(ids: DataFrame, size: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
-    """All of the distinct ``doc_id``, or about ``size`` of them; the same ones in every run."""
-    n = ids.count()
-    return ids if n <= size else ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < size)
+def count_models(documents: DataFrame, target_ids: DataFrame, block_bytes: int = TARGET_BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """N-gram counts by bucket over all of ``documents``, and over all that ``target_ids`` names.
+
+    The corpus is read once, and the texts of the target once more for each
+    further block of ids.
+    """
+    ids = target_ids.select("doc_id").distinct()
+    size = ids.agg(F.coalesce(F.sum(F.octet_length(F.col("doc_id").cast("string"))), F.lit(0))).first()[0]
+    count = 1 + size // block_bytes
+    raw = target = None
+    for number in range(count):
+        block = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(count)) == number).withColumn("target", F.lit(True))
+        counted = count_ngrams(documents.select("doc_id", "text").join(F.broadcast(block), "doc_id", "inner" if number else "left"))
+        raw, target = (raw, target + counted[1]) if number else counted
+    return raw, target
 
 
 def resample(documents: DataFrame, target_ids: DataFrame, share: float = SHARE, seed: int = 0) -> DataFrame:
     """Draw ``share`` of the documents, those most like the target texts first.
 
-    ``target_ids`` (``doc_id``) names the documents that serve as target; of
-    more than ``MAX_TARGET_DOCUMENTS``, a sample of about that size does.  The
-    raw model counts the whole corpus.
+    ``target_ids`` (``doc_id``) names the documents that serve as target.  The
+    target model counts all of them, the raw model the whole corpus.
     Returns ``doc_id``, ``log_weight`` and ``draw`` (log weight plus Gumbel
     noise) of the documents drawn.  The noise depends on ``seed`` and
     ``doc_id`` only, so a repeated run draws the same.  A null text counts as
@@ -107,9 +116,7 @@ def resample(documents: DataFrame, target_ids: DataFrame, share: float = SHARE,
     draw is uniform.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    wanted = bounded_sample(target_ids.select("doc_id").distinct()).withColumn("target", F.lit(True))
-    marked = documents.select("doc_id", "text").join(F.broadcast(wanted), "doc_id", "left")
-    raw, target = count_ngrams(marked)
+    raw, target = count_models(documents, target_ids)
     weights = importance_weights(documents, log_ratios(raw, target if target.any() else raw))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     drawn = weights.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint()
