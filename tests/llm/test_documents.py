@@ -37,6 +37,14 @@ def test_license_notices_allow_errors():
     assert licenses.scan_text(b"licensed under a different agreement", search, 3)[5] == ""
 
 
+def test_adjacent_license_notices_are_all_found():
+    # A notice with a typing error, made up for the test, right before a clean copy.
+    search = licenses.NoticeSearch(licenses.WORDINGS)
+    text = b"Licensd under the Apache License, Version 2.0. Licensed under the Apache License, Version 2.0."
+    spans = licenses.scan_text(text, search, 0)[7]
+    assert [(s["first_word"], s["end_word"], s["errors"]) for s in spans if s["label"] == "apache"] == [(0, 8, 1), (8, 16, 0)]
+
+
 def test_license_pieces_outnumber_errors():
     for notice in licenses.WORDINGS:
         cut = licenses.pieces(notice)

@@ -70,7 +70,8 @@ class NoticeSearch:
         for piece, places in seeds.items():
             self.seeds.add_word(piece, (len(piece), places))
         self.seeds.make_automaton()
-        self.checks = [regex.compile(rf"(?<= )(?:{regex.escape(n.phrase)}){{e<={n.errors}}}(?= )", regex.BESTMATCH)
+        # From left to right: the best match of a window would hide what stands before it.
+        self.checks = [regex.compile(rf"(?<= )(?:{regex.escape(n.phrase)}){{e<={n.errors}}}(?= )", regex.ENHANCEMATCH)
                        for n in notices]
 
     def find(self, line: str) -> list[tuple[int, int, int, int]]:
