@@ -78,6 +78,18 @@ def test_one_of_each_near_group_stays(families):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, (_, least) in near_groups(rows).items() if i == least}
 
 
+def test_rows_that_share_an_id_are_told_apart(make_documents):
+    alike, other, third = (" ".join(sentence(i, 60)) for i in range(3))
+    texts = [alike, f"{alike} end", other, f"{third} end", third, third, f"{third} more", "", "z"]
+    ids = [1, 2, 2, 3, 3, 3, 4, 4, 5]
+    documents = make_documents(texts).withColumn("doc_id", F.element_at(F.lit(ids), (F.col("doc_id") + 1).cast("int")).cast("long"))
+    kept = near_duplicates.drop_near_duplicates(documents)
+    got = sorted((r["doc_id"], r["text"]) for r in kept.collect())
+    assert kept.columns == documents.columns and len(got) == 5
+    assert [got[0], got[1], *got[3:]] == [(1, alike), (2, other), (4, ""), (5, "z")]
+    assert got[2][0] == 3 and got[2][1].startswith(third)
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (-5, 200)]
     got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ugraph.llm.components import connected_components
 from ugraph.llm.text import LOWER_VALUES, SPACED_WORDS, Block, batch_column, blocks, mix, ngrams, tokens
@@ -397,6 +398,19 @@ def _near_other_heads(heads: DataFrame, follower: DataFrame, sets: DataFrame) ->
     return at_once.union(by_additions)
 
 
+def label_rows(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with shingles as ``doc_id``, ``n``, ``set_id`` and ``component``, a name that linked sets share; and the others."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    summary = summarise_sets(documents).checkpoint()
+    rows = summary.where("seen IS NULL").select("doc_id", "n", "set_id")
+    sizes = rows.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
+    links = link_sets(index_entries(documents, frequent_shingles(summary)), sizes, documents)
+    label = connected_components(links).withColumnRenamed("id", "set_id")
+    labelled = (rows.where("n > 0").join(label, "set_id", "left")
+                .select("doc_id", "n", "set_id", F.coalesce("component", "set_id").alias("component")))
+    return labelled, rows.where("n = 0")
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets are linked, directly or through others.
 
@@ -405,26 +419,47 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links with nothing.  Returns ``doc_id``, ``n_shingles`` and
     ``component_id`` (the least ``doc_id`` of the group) for every row.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    summary = summarise_sets(documents).checkpoint()
-    rows = summary.where("seen IS NULL").select("doc_id", "n", "set_id")
-    sizes = rows.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
-    links = link_sets(index_entries(documents, frequent_shingles(summary)), sizes, documents)
-    label = connected_components(links).withColumnRenamed("id", "set_id")
-    labelled = (rows.where("n > 0").join(label, "set_id", "left")
-                .select("doc_id", "n", F.coalesce("component", "set_id").alias("component")))
+    labelled, blank = label_rows(documents)
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (labelled.join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-            .union(rows.where("n = 0").select("doc_id", "n", "doc_id")))
+            .union(blank.select("doc_id", "n", "doc_id")))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one of each near-duplicate group, the one with the least ``doc_id``; all columns kept.
 
-    Rows without ``doc_id`` cannot be named in a group and all stay.
+    Rows without ``doc_id`` cannot be named in a group and all stay.  Rows that
+    share a ``doc_id`` are told apart by their shingles; of equal ones that
+    stand for a group, one stays.
     """
-    dropped = group_near_duplicates(documents).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    labelled, blank = label_rows(documents)
+    named, row = labelled.where("doc_id IS NOT NULL"), F.struct("doc_id", "set_id")
+    first = named.groupBy("component").agg(F.min(row).alias("first"))
+    judged = (named.join(first, "component").select("doc_id", "set_id", (row == F.col("first")).alias("stays"))
+              .union(blank.where("doc_id IS NOT NULL").select("doc_id", "set_id", F.lit(True)))).checkpoint()
+    by_id = (judged.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("stays").alias("any_stays"))
+             .where("n > 1 OR NOT any_stays")).checkpoint()
+    kept = documents.join(by_id.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    shared = by_id.where("any_stays").select("doc_id")
+    if shared.isEmpty():
+        return kept
+    rows = _with_set_ids(documents.join(shared, "doc_id", "left_semi").select(*documents.columns))
+    staying = rows.join(judged.where("stays").select("doc_id", "set_id").distinct(), ["doc_id", "set_id"], "left_semi")
+    return (kept.union(staying.where("set_id = 0").select("row.*"))
+            .union(staying.where("set_id != 0").dropDuplicates(["doc_id", "set_id"]).select("row.*")))
+
+
+def _with_set_ids(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``set_id`` and the whole ``row`` of each document."""
+    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [set_id(own) for block in blocks(batch_column(batch, "text")) for own in shingle_sets(block)]
+            yield pa.RecordBatch.from_arrays([batch_column(batch, "doc_id"), pa.array(sets, pa.int64()), batch_column(batch, "row")],
+                                             ["doc_id", "set_id", "row"])
+
+    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], StructField("set_id", LongType()), rows.schema["row"]]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
