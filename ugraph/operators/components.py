@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ugraph.session import ensure_checkpoint_dir
+from ugraph.session import LoopTable, ensure_checkpoint_dir
 
 _AROUND = {
     "larger": "SELECT v AS id, u AS other FROM {pairs} UNION ALL SELECT u, v FROM {pairs}",
@@ -43,17 +43,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Repeated edges, either orientation and self-loops are fine; a vertex with
     nothing but a self-loop is its own component, and rows with a missing end
-    count for nothing.  Every round is checkpointed.
+    count for nothing.  The pairs are written anew in each round.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     given = (edges.where(f"`{src}` IS NOT NULL AND `{dst}` IS NOT NULL")
              .selectExpr(f"greatest(`{src}`, `{dst}`) AS v", f"least(`{src}`, `{dst}`) AS u").distinct().checkpoint())
     pairs = given.where("u < v")
-    size, before = _fingerprint(pairs), None
+    table, size, before = LoopTable(spark, "components"), _fingerprint(pairs), None
     while size != before:
         for hang in (_LARGER, _SMALLER):
-            pairs = spark.sql(hang, pairs=pairs, limit=max(1, size[0] // 1000)).checkpoint()
+            pairs = table.put(spark.sql(hang, pairs=pairs, limit=max(1, size[0] // 1000)))
         before, size = size, _fingerprint(pairs)
     return spark.sql("""
         SELECT v AS id, u AS component FROM {pairs}

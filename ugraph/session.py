@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ugraph.sources import fs
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +45,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ugraph/{name}/{uuid.uuid4().hex}"
 
 
+class LoopTable:
+    """The state of a loop as a table in the shared folder, written anew in each round.
+
+    A written table cuts the lineage, survives lost executors and has its true
+    size in later plans, where the estimates of a checkpoint multiply from
+    round to round.  The table of the round before is deleted once the next one
+    is complete, so a loop holds two at most, and the last one when it ends.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = new_work_dir(spark, name)
+        self.rounds = 0
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the table before it, and return it read back."""
+        self.rounds += 1
+        path = f"{self.folder}/{self.rounds}"
+        df.write.parquet(path)
+        if self.rounds > 1:
+            fs.delete_folder(self.spark, f"{self.folder}/{self.rounds - 1}")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def build_session(master: str | None = None, app_name: str = "ugraph",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:

@@ -34,6 +34,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; only for folders that the calling job made itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it is missing."""
     fs, p = _fs_and_path(spark, path)
