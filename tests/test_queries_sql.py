@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
+from ugraph.plans import delivery_queries as DQ
 from ugraph.plans import distribution_jobs as DJ
 from ugraph.plans import graph_queries as GQ
 from ugraph.plans import run_queries as RQ
@@ -77,6 +78,8 @@ CASES = [
     (SV.new_triangles_vs_saved, SV.NEW_TRIANGLES_VS_SAVED_SQL),
     (SV.wedges_excluding_saved, SV.WEDGES_EXCLUDING_SAVED_SQL),
     (SV.saved_run_agreement, SV.SAVED_RUN_AGREEMENT_SQL),
+    (SV.seeded_top_k, SV.SEEDED_TOP_K_SQL),
+    (DQ.top_k_changes, DQ.TOP_K_CHANGES_SQL),
     (RQ.run_log_report, RQ.RUN_LOG_REPORT_SQL),
     (RQ.compare_runs, RQ.COMPARE_RUNS_SQL),
     (RQ.extreme_runs, RQ.EXTREME_RUNS_SQL),

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ugraph.operators.edges import edges_above, heavy_edges, light_edges, merge_repeats
 from ugraph.operators.ranking import merge_top_k, top_edges, top_k_triangles
-from ugraph.operators.triangles import find_triangles
+from ugraph.operators.triangles import current_scores, find_triangles
 from ugraph.session import ensure_checkpoint_dir
 
 # Relative slack applied to the bound so that rounding cannot drop a
@@ -290,3 +290,20 @@ def top_k_incremental(rows: DataFrame, k: int, start: float = 0.8, step: float =
 def top_k_ladder_incremental(rows: DataFrame, k: int, ladder=DEFAULT_LADDER) -> DataFrame:
     """The ladder answer, carrying triangles between rungs."""
     return top_k_ladder(rows, k, ladder, incremental=True)
+
+
+def top_k_seeded(rows: DataFrame, k: int, known: DataFrame) -> DataFrame:
+    """Exact top-k triangles, with the search bounded by triangles ``known`` from earlier (``a, b, c``, each once).
+
+    Known triangles that still exist are scored by looking up their edges.  If
+    there are k of them, the k-th best score bounds the edges that can matter,
+    without any descent; with fewer the search descends as usual.
+    """
+    check_k(k)
+    still = current_scores(known, merge_repeats(rows)).filter(F.col("probability").isNotNull())
+    count, tau = candidate_stats(materialize(top_k_triangles(still, k)))
+    if count < k:
+        return top_k_pruned(rows, k)
+    highest = rows.agg(F.max("probability")).first()[0]
+    bound = tau / (highest * highest) if highest else 0.0
+    return top_k_triangles(find_triangles(heavy_graph(rows, bound * (1.0 - BOUND_SLACK))), k)

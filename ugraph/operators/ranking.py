@@ -74,8 +74,8 @@ def merge_top_k(new: DataFrame, known: DataFrame, k: int, large_k: int = LARGE_K
 GROUP_PARTS = 32
 
 
-def top_k_per_group(triangles: DataFrame, group: str, k: int) -> DataFrame:
-    """The k most probable triangles of each ``group``, ranked from 1 in each: ``group``, then as ``top_k_triangles``.
+def best_of_groups(triangles: DataFrame, group: str, k: int) -> DataFrame:
+    """The rows of the k most probable triangles of each ``group``, with their ``rank`` from 1.
 
     A group is ranked in ``GROUP_PARTS`` parts first, and only the k best of
     each part are ranked together.  So whatever k is, no task sorts all
@@ -86,8 +86,12 @@ def top_k_per_group(triangles: DataFrame, group: str, k: int) -> DataFrame:
     for keys in ([group, "part"], [group]):
         w = Window.partitionBy(*keys).orderBy(*rank_order())
         best = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return best.select(group, F.col("rank").cast("int").alias("rank"), "a", "b", "c",
-                       triangle_label().alias("triangle"), "probability")
+    return best.drop("part").withColumn("rank", F.col("rank").cast("int"))
+
+
+def top_k_per_group(triangles: DataFrame, group: str, k: int) -> DataFrame:
+    """The k most probable triangles of each ``group``, ranked from 1 in each: ``group``, then as ``top_k_triangles``."""
+    return best_of_groups(triangles, group, k).select(group, "rank", "a", "b", "c", triangle_label().alias("triangle"), "probability")
 
 
 def top_edges(graph: DataFrame, n: int = 2) -> DataFrame:

@@ -166,6 +166,18 @@ def close_wedges(wedge_rows: DataFrame, graph: DataFrame) -> DataFrame:
                     triangle_score().alias("probability")))
 
 
+def current_scores(triangles: DataFrame, graph: DataFrame) -> DataFrame:
+    """``triangles`` (``a, b, c``) with their ``probability`` in ``graph``, null where they are no triangle there.
+
+    Each edge is looked up, so the graph's own triangles are never enumerated.
+    """
+    for x, y in ("ab", "bc", "ac"):
+        edge = graph.select(F.col("src").alias(x), F.col("dst").alias(y), F.col("probability").alias(f"_p_{x}{y}"))
+        triangles = triangles.join(edge, [x, y], "left")
+    return (triangles.withColumn("probability", triangle_score("_p_ab", "_p_bc", "_p_ac"))
+            .drop("_p_ab", "_p_bc", "_p_ac"))
+
+
 def exclude_known_triangles(triangles: DataFrame, known: DataFrame) -> DataFrame:
     """Triangles whose ``(a, b, c)`` is not in ``known`` (an anti join)."""
     return triangles.join(known.select("a", "b", "c"), ["a", "b", "c"], "left_anti")

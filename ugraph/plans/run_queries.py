@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ugraph.functions.numbers import is_decimal
 from ugraph.operators import runs as R
 from ugraph.operators.runtime_model import fit_runtime_model, predict_runtimes
 from ugraph.plans.common import output_folder
 from ugraph.sources.sinks import publish_table
-from ugraph.sources.tables import read_table
+from ugraph.sources.tables import read_csv_with_header, read_table
 
 # Algorithms compared side by side, with their display labels.
 COMPARE_LABELS = {"df_exhaustive": "baseline", "df_pruned": "optimization 1", "df_pruned_reuse": "optimization 2"}
@@ -122,3 +125,32 @@ def run_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the run-time model on the log and predict every run's time."""
     runs = _runs(spark, tables_dir)
     return predict_runtimes(fit_runtime_model(runs), runs)
+
+
+RUN_FILE_SCHEMA = T.StructType([T.StructField("script", T.StringType()), T.StructField("cores", T.IntegerType()),
+                                T.StructField("dataset", T.StringType()), T.StructField("k", T.LongType()),
+                                T.StructField("time", T.StringType())])
+
+
+def experiment_files_report(spark: SparkSession, log_files: str, output_dir: str | None = None) -> DataFrame:
+    """How large each experiment is against its grid, from timing logs delivered as CSV files.
+
+    ``log_files`` holds one folder ``experiment=<name>`` for each experiment,
+    with files that have a header.  All runs are first published as one typed
+    table, ``runs``.  Per experiment the report has its ``runs``, those with a
+    time (``timed_runs``), the distinct values of each setting, and ``grid``,
+    their product: more runs than that mean repeats, fewer mean gaps.
+    """
+    out = output_folder(spark, "experiment_files_report", output_dir)
+    runs = publish_table(spark, read_csv_with_header(spark, log_files, schema=RUN_FILE_SCHEMA), f"{out}/runs")
+    settings = {"script": "scripts", "cores": "cores_values", "dataset": "datasets", "k": "k_values"}
+    # Equal settings are counted together first, so an experiment of very many runs is a few rows.
+    cells = runs.groupBy("experiment", *settings).agg(
+        F.count("*").alias("runs"), F.count_if(is_decimal(F.trim("time"))).alias("timed_runs"))
+    grid = F.lit(1)
+    for name in settings.values():
+        grid = grid * F.col(name)
+    return (cells.groupBy("experiment")
+            .agg(F.sum("runs").alias("runs"), F.sum("timed_runs").alias("timed_runs"),
+                 *(F.count_distinct(c).alias(name) for c, name in settings.items()))
+            .withColumn("grid", grid))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ugraph.functions.triangles import rank_order, triangle_label
-from ugraph.operators.pruning import materialize
+from ugraph.operators.edges import valid_oriented_rows
+from ugraph.operators.pruning import check_k, materialize, top_k_seeded
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.runs import normalize_runs
-from ugraph.operators.triangles import exclude_known_triangles, exclude_known_wedges, find_triangles, wedges
-from ugraph.plans.common import clean_graph
+from ugraph.operators.triangles import current_scores, exclude_known_triangles, exclude_known_wedges, find_triangles, wedges
+from ugraph.plans.common import clean_graph, output_folder, raw_edges
 from ugraph.plans.graph_queries import CANONICAL_EDGES_SQL
+from ugraph.plans.topk_jobs import EXHAUSTIVE_TOP_K_SQL
 from ugraph.plans.triangle_queries import ALL_TRIANGLES_SQL
-from ugraph.sources.saved import known_triangles, parse_saved_triangles
-from ugraph.sources.tables import read_table
+from ugraph.sources.saved import known_triangles, parse_saved_triangles, typed_triangles
+from ugraph.sources.sinks import publish_table
+from ugraph.sources.tables import read_table, triangles_from_rows
 
 _PARSED_SQL = """
 WITH d AS (SELECT DISTINCT * FROM saved_triangles),
@@ -100,14 +105,10 @@ def saved_triangles_rescored(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = parse_saved_triangles(_saved(spark, tables_dir))
     per = s.groupBy("a", "b", "c").agg(F.count_distinct("result_id").alias("times_saved"),
                                        F.max("triangle_prob").alias("best_saved_prob"))
-    g = clean_graph(spark, tables_dir)
-    ab = g.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("probability").alias("p_ab"))
-    bc = g.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("probability").alias("p_bc"))
-    ac = g.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.col("probability").alias("p_ac"))
-    j = per.join(ab, ["a", "b"], "left").join(bc, ["b", "c"], "left").join(ac, ["a", "c"], "left")
-    cur = (F.col("p_ab") * F.col("p_bc")) * F.col("p_ac")
-    return j.select("a", "b", "c", "times_saved", "best_saved_prob", cur.alias("current_prob"),
-                    cur.isNotNull().alias("still_triangle"))
+    cur = F.col("probability")
+    return (current_scores(per, clean_graph(spark, tables_dir))
+            .select("a", "b", "c", "times_saved", "best_saved_prob", cur.alias("current_prob"),
+                    cur.isNotNull().alias("still_triangle")))
 
 
 def new_triangles_vs_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +143,37 @@ def merge_saved_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
                        "a", "b", "c", triangle_label().alias("triangle"), "probability", "source")
 
 
+SEEDED_TOP_K_SQL = f"""
+WITH s AS ({_PARSED_SQL}),
+g AS (SELECT a, b, c, max(CASE WHEN NOT isnan(triangle_prob) THEN triangle_prob END) AS saved_prob FROM s GROUP BY a, b, c)
+SELECT t.*, g.a IS NOT NULL AS known, saved_prob
+FROM ({EXHAUSTIVE_TOP_K_SQL}) t LEFT JOIN g ON g.a = t.a AND g.b = t.b AND g.c = t.c
+"""
+
+
+def seeded_top_k(spark: SparkSession, tables_dir: str, k: int = 100, answers: Iterable[tuple[str, float]] = (),
+                 output_dir: str | None = None) -> DataFrame:
+    """The exact top k of today's graph, searched from what earlier runs found.
+
+    ``answers`` may add triangles held in memory, as ``(label, score)``, to
+    those of the saved table.  ``known`` tells whether an earlier answer named
+    the triangle, and ``saved_prob`` the highest score that it had there.  The
+    earlier answers only shorten the search: rows, ranks and ``probability``
+    are today's, whatever was saved.
+    """
+    check_k(k)
+    out = output_folder(spark, "seeded_top_k", output_dir)
+    score = F.when(~F.isnan("probability"), F.col("probability"))
+    earlier = materialize(
+        typed_triangles(_saved(spark, tables_dir).select("triangle", F.col("triangle_prob").alias("probability")))
+        .union(triangles_from_rows(spark, answers)).groupBy("a", "b", "c").agg(F.max(score).alias("saved_prob")))
+    rows = valid_oriented_rows(raw_edges(spark, tables_dir))
+    top = top_k_seeded(rows, k, earlier.select("a", "b", "c"))
+    result = (top.join(earlier.withColumn("known", F.lit(True)), ["a", "b", "c"], "left")
+              .select(*top.columns, F.coalesce("known", F.lit(False)).alias("known"), "saved_prob"))
+    return publish_table(spark, result, f"{out}/result")
+
+
 def saved_run_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far saved answers of different scripts agree on the same dataset and k.
 
