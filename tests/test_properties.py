@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import answer, as_answer, clean, ladder_top_k, top_k, triangles
 from ugraph.operators import pruning as PR
+from ugraph.operators import triangles as TR
 from ugraph.operators.edges import build_graph
 from ugraph.operators.ranking import bottom_k_triangles, rank_all, top_k_triangles
 from ugraph.operators.triangles import (
@@ -143,3 +144,16 @@ def test_string_ids_pruned_search(spark):
         assert answer(top_k_triangles(find_triangles(g), k)) == want
         assert answer(PR.top_k_pruned(g, k)) == want
         assert answer(PR.top_k_pruned(g, k, incremental=True)) == want
+
+
+@pytest.mark.parametrize("find", [find_triangles, lambda g: find_triangles(g, "id"), lambda g: close_wedges(wedges(g), g)])
+def test_wedges_of_a_low_hub_are_split(make_edges, monkeypatch, find):
+    monkeypatch.setattr(TR, "BLOCK", 8)
+    rows = [(0, i, 0.5) for i in range(1, 200)] + [(i, i + 1, 0.25) for i in range(1, 199)] + [(300, i, 0.5) for i in range(50)]
+    g = build_graph(make_edges(rows))
+    assert tri_rows(find(g)) == sorted(triangles(clean(rows)))
+    for oriented in (TR.id_oriented(g), TR.hub_oriented(g)):
+        cells = TR.in_cells(oriented)
+        largest = cells.groupBy("u", "cell").count().agg({"count": "max"}).first()[0]
+        # Two blocks at most meet in a cell; hashing makes them somewhat uneven.
+        assert largest <= 5 * 8

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ugraph.functions.edges import valid_edge
 from ugraph.functions.histogram import bin_index, bin_lower, bin_upper
 from ugraph.operators.ranking import top_k_per_group
-from ugraph.operators.triangles import find_triangles, hub_oriented, rank_before, triangle_count, vertex_degrees
+from ugraph.operators.triangles import find_triangles, hub_oriented, pair_out_edges, triangle_count, vertex_degrees
 from ugraph.session import ensure_checkpoint_dir
 
 
@@ -169,11 +169,8 @@ def approx_triangle_count(graph: DataFrame, relative_error: float = 0.05, seed:
     # A 31-bit hash of the root id, compared with the rate.
     keep = (F.abs(F.xxhash64(F.col("u"), F.lit(seed))) % F.lit(1 << 31)) < F.lit(int(rate * (1 << 31)))
     roots = o.filter(keep)
-    left = roots.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"))
-    right = roots.select("u", F.col("v").alias("v2"), F.col("hv").alias("h2"))
-    before = rank_before("h1", "v1", "h2", "v2")
     closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"))
-    closed = left.join(right, "u").filter(before).join(closing, ["v1", "v2"])
+    closed = pair_out_edges(roots, "probability").join(closing, ["v1", "v2"])
     return closed.agg((F.count("*") / F.lit(rate)).alias("triangles_estimate"))
 
 

@@ -1,8 +1,8 @@
 """Exact threshold pruning and the approximate threshold ladder.
 
-Pruned search (exact).  Lower a threshold ``t`` rung by rung until the heavy
-subgraph (edges with ``probability >= t``) holds k triangles; call the
-k-th best score ``tau``.  A triangle with an edge of probability ``q`` scores
+Pruned search (exact).  Lower a threshold ``t`` until the heavy subgraph (edges
+with ``probability >= t``) holds k triangles, doubling its edges from search to
+search; call the k-th best score ``tau``.  A triangle with an edge of probability ``q`` scores
 at most ``q * p1 * p2`` (p1, p2 the two largest edge probabilities), so only
 edges with ``q >= tau / (p1 * p2)`` can enter the answer.  If no edge lies
 between that bound and ``t`` the candidates are final; otherwise one more
@@ -28,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ugraph.operators.edges import edges_above, heavy_edges, light_edges, merge_repeats
@@ -107,27 +107,37 @@ class Descent:
         return self.threshold == 0.0
 
 
-def rung_row_counts(rows: DataFrame, rungs: list[float], strict: bool = False) -> list[int]:
-    """Rows at or above (``strict``: above) every rung.
-
-    Each row finds the first rung that it reaches by binary search; rows are
-    then counted by that rung and summed downwards, so the cost hardly grows
-    with the number of rungs.
-    """
-    steps = sorted(set(rungs), reverse=True)
-    p, rung = F.col("probability"), F.lit([float(t) for t in steps])
-    jumps = F.lit([1 << i for i in reversed(range(len(steps).bit_length()))])
+def first_rung(value: Column, rungs: list[float], strict: bool = False) -> Column:
+    """The position of the first of the falling ``rungs`` that a value reaches (``strict``: exceeds), by binary search."""
+    steps = F.lit([float(t) for t in rungs])
+    jumps = F.lit([1 << i for i in reversed(range(len(rungs).bit_length()))])
 
     def ahead(at, jump):
-        t = F.get(rung, at + jump - 1)
-        return F.when(t >= p if strict else t > p, at + jump).otherwise(at)
+        t = F.get(steps, at + jump - 1)
+        return F.when(t >= value if strict else t > value, at + jump).otherwise(at)
+
+    return F.aggregate(jumps, F.lit(0), ahead)
 
-    first = rows.select(F.aggregate(jumps, F.lit(0), ahead).alias("first")).groupBy("first").count().collect()
-    reached, total, added = {}, 0, {r["first"]: r["count"] for r in first}
+
+def reaching(values: DataFrame, column: str, rungs: list[float], strict: bool = False) -> tuple[list[int], float | None]:
+    """How many values reach each of ``rungs``, and the highest value.
+
+    Values are counted by the first rung that they reach and summed downwards,
+    so the cost hardly grows with the number of rungs.
+    """
+    steps = sorted(set(rungs), reverse=True)
+    found = (values.select(first_rung(F.col(column), steps, strict).alias("first"), column)
+             .groupBy("first").agg(F.count("*").alias("n"), F.max(column).alias("highest")).collect())
+    added, reached, total = {r["first"]: r["n"] for r in found}, {}, 0
     for i, t in enumerate(steps):
         total += added.get(i, 0)
         reached[t] = total
-    return [reached[t] for t in rungs]
+    return [reached[t] for t in rungs], max((r["highest"] for r in found), default=None)
+
+
+def rung_row_counts(rows: DataFrame, rungs: list[float], strict: bool = False) -> list[int]:
+    """Rows at or above (``strict``: above) every rung."""
+    return reaching(rows, "probability", rungs, strict)[0]
 
 
 def max_triangles(edges: int) -> float:
@@ -140,46 +150,44 @@ def heavy_graph(rows: DataFrame, threshold: float) -> DataFrame:
     return merge_repeats(heavy_edges(rows, threshold))
 
 
-def threshold_descent(rows: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
-                      incremental: bool = False, skip_impossible: bool = True) -> Descent:
-    """Lower the threshold until the heavy subgraph holds k triangles.
+def next_rung(row_counts: list[int], k: int, searched: int | None = None) -> int:
+    """The rung to search next.
+
+    The first is the highest whose rows could hold k triangles.  Each later one
+    has at least twice the rows of the one before, so all searches together cost
+    little more than the last, however fine the steps are.
+    """
+    last = len(row_counts) - 1
+    if searched is None:
+        return next((i for i, n in enumerate(row_counts) if max_triangles(n) >= k), last)
+    return next((i for i in range(searched + 1, last) if row_counts[i] >= 2 * row_counts[searched]), last)
 
-    One aggregation first counts the rows at or above every rung.  A rung
-    that adds no row has the previous rung's triangles, so it is not
-    searched again.  With ``skip_impossible`` a rung whose edges cannot hold
-    k triangles is passed over without a search (it cannot be the stopping
-    rung); ``rungs`` then lists only the rungs whose count is known.
 
-    With ``incremental`` each round skips the triangles already found and
-    merges them back, instead of searching its subgraph from scratch.
+def threshold_descent(rows: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
+                      candidates: bool = True) -> Descent:
+    """Find the first rung whose heavy subgraph holds k triangles, with the count of every rung down to it.
+
+    A triangle belongs to every rung down from the one that its weakest edge
+    reaches.  So one enumeration counts all rungs above it, and only few rungs
+    are searched (see ``next_rung``).  Without ``candidates`` the top k of the
+    stopping rung are left out.
     """
     check_k(k)
     rungs = descent_rungs(start, step)
     row_counts = rung_row_counts(rows, rungs)
-    out = Descent(k=k)
-    known = None
-    searched_rows = None
-    for i, t in enumerate(rungs):
-        last = i == len(rungs) - 1
-        if searched_rows is not None and row_counts[i] == searched_rows:
-            out.rungs.append((i, t, out.count))
-            out.threshold = t
-            continue
-        if skip_impossible and not last and max_triangles(row_counts[i]) < k:
-            continue
-        heavy = heavy_graph(rows, t)
-        if incremental and known is not None:
-            cand = merge_top_k(triangles_excluding(heavy, known), known, k)
-        else:
-            cand = top_k_triangles(find_triangles(heavy), k)
-        cand = materialize(cand)
-        n, tau = candidate_stats(cand)
-        out.rungs.append((i, t, n))
-        out.threshold, out.candidates, out.count, out.tau = t, cand, n, tau
-        searched_rows = row_counts[i]
-        known = cand
-        if n >= k:
+    at = None
+    while True:
+        at = next_rung(row_counts, k, at)
+        weakest = find_triangles(heavy_graph(rows, rungs[at])).select(F.least("p_ab", "p_bc", "p_ac").alias("weakest"))
+        found, _ = reaching(weakest, "weakest", rungs[:at + 1])
+        if found[-1] >= k or at == len(rungs) - 1:
             break
+    stop = next((i for i, n in enumerate(found) if n >= k), at)
+    out = Descent(k=k, rungs=[(i, rungs[i], min(found[i], k)) for i in range(stop + 1)], threshold=rungs[stop],
+                  count=min(found[stop], k))
+    if candidates:
+        out.candidates = materialize(top_k_triangles(find_triangles(heavy_graph(rows, out.threshold)), k))
+        out.tau = candidate_stats(out.candidates)[1]
     return out
 
 
@@ -233,24 +241,46 @@ def pruned_search_edges(rows: DataFrame, bound: Bound) -> DataFrame:
     return heavy_graph(rows, bound.lower)
 
 
+def lowest_useful(tau: float | None, highest: float | None) -> float:
+    """The least probability of an edge in any triangle that scores ``tau`` or more, if no edge has more than ``highest``."""
+    return tau / (highest * highest) * (1.0 - BOUND_SLACK) if tau and highest else 0.0
+
+
+def complete_top_k(rows: DataFrame, k: int, threshold: float, candidates: DataFrame, lower: float,
+                   incremental: bool = False) -> DataFrame:
+    """The exact top k from the candidates of a threshold: edges from ``lower`` up to it may still add triangles."""
+    if lower >= threshold or light_edges(rows, lower, threshold).isEmpty():
+        return candidates
+    search = heavy_graph(rows, lower)
+    if incremental:
+        return merge_top_k(triangles_excluding(search, candidates), candidates, k)
+    return top_k_triangles(find_triangles(search), k)
+
+
 def top_k_pruned(rows: DataFrame, k: int, start: float = 0.8, step: float = 0.1,
                  incremental: bool = False) -> DataFrame:
     """Exact top-k triangles by threshold descent and bound correction.
 
     Equal to ``top_k_triangles(find_triangles(merge_repeats(rows)), k)`` for
-    any start and step.
+    any start and step.  With ``incremental`` each search skips the triangles
+    already found and merges them back.
     """
-    d = threshold_descent(rows, k, start, step, incremental=incremental)
-    if d.final:
-        return d.candidates
-    b = pruning_bound(rows, d)
-    band, _ = light_band_stats(rows, b.lower, b.threshold)
-    if band == 0:
-        return d.candidates
-    search = pruned_search_edges(rows, b)
-    if incremental:
-        return merge_top_k(triangles_excluding(search, d.candidates), d.candidates, k)
-    return top_k_triangles(find_triangles(search), k)
+    check_k(k)
+    rungs = descent_rungs(start, step)
+    row_counts, highest = reaching(rows, "probability", rungs)
+    at, best, count = None, None, 0
+    while at is None or (count < k and at < len(rungs) - 1):
+        at = next_rung(row_counts, k, at)
+        heavy = heavy_graph(rows, rungs[at])
+        if incremental and best is not None:
+            best = merge_top_k(triangles_excluding(heavy, best), best, k)
+        else:
+            best = top_k_triangles(find_triangles(heavy), k)
+        best = materialize(best)
+        count, tau = candidate_stats(best)
+    if at == len(rungs) - 1:
+        return best
+    return complete_top_k(rows, k, rungs[at], best, lowest_useful(tau, highest), incremental)
 
 
 def top_k_ladder(rows: DataFrame, k: int, ladder=DEFAULT_LADDER, incremental: bool = False) -> DataFrame:
@@ -305,5 +335,4 @@ def top_k_seeded(rows: DataFrame, k: int, known: DataFrame) -> DataFrame:
     if count < k:
         return top_k_pruned(rows, k)
     highest = rows.agg(F.max("probability")).first()[0]
-    bound = tau / (highest * highest) if highest else 0.0
-    return top_k_triangles(find_triangles(heavy_graph(rows, bound * (1.0 - BOUND_SLACK))), k)
+    return top_k_triangles(find_triangles(heavy_graph(rows, lowest_useful(tau, highest))), k)

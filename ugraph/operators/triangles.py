@@ -11,7 +11,9 @@ Three strategies give the same rows:
   of Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last
   Reducer", WWW 2011).  The hub set has a proven size bound, so it is
   broadcast and orienting the edges needs no shuffle.  Ids are sorted back
-  into ``a < b < c`` before scoring.
+  into ``a < b < c`` before scoring.  A vertex with more than ``BLOCK``
+  out-neighbours has them cut into blocks, and each pair of blocks is joined
+  under a key of its own, so no task forms all wedges of a vertex.
 * ``wedges`` + ``close_wedges`` -- the same two joins on the id orientation,
   with the wedges exposed as a table of their own, for wedges already at hand.
 * ``triangles_by_adjacency`` -- neighbour lists per vertex, intersected per edge.
@@ -27,56 +29,100 @@ from pyspark.sql import functions as F
 
 from ugraph.functions.triangles import triangle_label, triangle_score
 
+#: Neighbours of a vertex that meet in one task.
+BLOCK = 1024
+#: Vertices that may have more; they are broadcast, so blocks grow before this number is passed.
+MAX_SPLIT = 1 << 22
+
+
 def vertex_degrees(graph: DataFrame) -> DataFrame:
     """Degree of every vertex of a clean graph: ``id, degree``."""
     return (graph.select(F.explode(F.array("src", "dst")).alias("id"))
             .groupBy("id").agg(F.count("*").alias("degree")))
 
 
+def frequent_ends(ends: DataFrame) -> DataFrame:
+    """How often each ``id`` stands in ``ends``: ``id, n``, and ``total``, the number of rows.
+
+    One rollup gives every count and, in its grand-total row, the total.
+    """
+    r = ends.rollup("id").agg(F.count("*").alias("n"), F.grouping("id").alias("total_row"))
+    total = r.filter(F.col("total_row") == 1).select(F.col("n").alias("total"))
+    # ``total`` is one row.
+    return r.filter(F.col("total_row") == 0).crossJoin(F.broadcast(total)).select("id", "n", "total")
+
+
+def block_size(edges: Column) -> Column:
+    """How many neighbours of a vertex meet in one task at most: ``BLOCK``, or more once too many vertices have that many."""
+    return F.greatest(F.lit(BLOCK), 2 * edges / MAX_SPLIT)
+
+
 def hubs(graph: DataFrame) -> DataFrame:
-    """Vertices of degree above ``sqrt(m)``: ``id``.
+    """Vertices of high degree: ``id``, whether it is a ``hub`` (degree above ``sqrt(m)``), and ``parts``.
 
-    At most ``2 sqrt(m)`` vertices can have that degree, which bounds the
-    size of this table whatever the graph looks like.  One rollup gives every
-    degree and, in its grand-total row, the sum of degrees ``2m``.
+    ``parts`` is the number of blocks into which its out-neighbours are cut.  At
+    most ``2 sqrt(m)`` vertices are hubs and at most ``MAX_SPLIT`` others need
+    cutting, which bounds the size of this table whatever the graph looks like.
     """
-    ends = graph.select(F.explode(F.array("src", "dst")).alias("id"))
-    r = ends.rollup("id").agg(F.count("*").alias("degree"), F.grouping("id").alias("total_row"))
-    m = r.filter(F.col("total_row") == 1).select((F.col("degree") / 2).alias("m"))
-    # ``m`` is the one-row grand total.
-    return (r.filter(F.col("total_row") == 0).crossJoin(F.broadcast(m))
-            .filter(F.col("degree") > F.sqrt(F.col("m")))
-            .select("id"))
+    m = F.col("total") / 2
+    out = F.least(F.col("n"), 2 * F.sqrt(m))
+    return (frequent_ends(graph.select(F.explode(F.array("src", "dst")).alias("id")))
+            .filter(F.col("n") > F.least(F.sqrt(m), block_size(m)))
+            .select("id", (F.col("n") > F.sqrt(m)).alias("hub"), F.ceil(out / block_size(m)).cast("int").alias("parts")))
 
 
 def hub_oriented(graph: DataFrame, payload: str = "probability", hub_table: DataFrame | None = None) -> DataFrame:
     """Orient each edge from its lower-ranked to its higher-ranked endpoint.
 
-    Rank is ``(is_hub, id)``.  Returns ``u, v, hv, <payload>`` with ``hv``
-    the hub flag of ``v``, which the wedge ordering needs.  The hub table is
-    broadcast (its size is bounded by ``2 sqrt(m)`` rows), so the edges are
-    oriented where they lie.
+    Rank is ``(is_hub, id)``.  Returns ``u, v, hv, parts, <payload>`` with
+    ``hv`` the hub flag of ``v``, which the wedge ordering needs, and ``parts``
+    the number of blocks of ``u``.  The hub table is broadcast (its size is
+    bounded), so the edges are oriented where they lie.
 
     ``hub_table`` may be the hubs of a larger graph that contains this one:
     degrees only shrink in a subgraph, so the bounds still hold, and a
     search over many subgraphs computes the hubs once.
     """
     table = hubs(graph) if hub_table is None else hub_table
-    h = F.broadcast(table.select("id").withColumn("hub", F.lit(True)))
-    g = (graph
-         .join(h.select(F.col("id").alias("src"), F.col("hub").alias("h_src")), "src", "left")
-         .join(h.select(F.col("id").alias("dst"), F.col("hub").alias("h_dst")), "dst", "left"))
-    h_src = F.coalesce(F.col("h_src"), F.lit(False))
-    h_dst = F.coalesce(F.col("h_dst"), F.lit(False))
+    ends = {end: F.broadcast(table.select(F.col("id").alias(end), F.struct("hub", "parts").alias(f"_{end}")))
+            for end in ("src", "dst")}
+    g = graph.join(ends["src"], "src", "left").join(ends["dst"], "dst", "left")
+    h_src, h_dst = (F.coalesce(F.col(f"_{end}.hub"), F.lit(False)) for end in ends)
     # src < dst on every row, so src comes first unless only src is a hub.
     src_first = ~(h_src & ~h_dst)
     return g.select(
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
         F.when(src_first, h_dst).otherwise(h_src).alias("hv"),
+        F.coalesce(F.when(src_first, F.col("_src.parts")).otherwise(F.col("_dst.parts")), F.lit(1)).alias("parts"),
         F.col(payload))
 
 
+def in_cells(oriented: DataFrame) -> DataFrame:
+    """Deal the out-edges of each vertex to cells, so that two of them meet in exactly one.
+
+    The neighbours ``v`` of ``u`` are cut into ``parts`` blocks, and each pair
+    of blocks is a cell.  An edge is copied to the ``parts`` cells of its block;
+    with one block there is one cell and no copy.  Adds ``cell``, ``block`` and
+    ``own``, which is set in the cell that pairs the block with itself.
+    """
+    dealt = oriented.select("*", F.pmod(F.hash("v"), "parts").alias("block"),
+                            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    cell = F.least("block", "other").cast("bigint") * F.col("parts") + F.greatest("block", "other")
+    return (dealt.withColumns({"cell": cell, "own": F.col("block") == F.col("other")}).drop("other", "parts"))
+
+
+def meet_once() -> Column:
+    """Of two edges in a cell, whether this is the cell where they are paired: blocks ``b1``, ``b2``, flags ``o1``, ``o2``."""
+    return (F.col("b1") != F.col("b2")) | (F.col("o1") & F.col("o2"))
+
+
+def out_edges(oriented: DataFrame, payload: str, side: int) -> DataFrame:
+    """One side of the wedge join, its columns numbered."""
+    names = {"v": "v", "hv": "h", payload: "e", "block": "b", "own": "o"}
+    return oriented.select("u", "cell", *(F.col(c).alias(f"{name}{side}") for c, name in names.items()))
+
+
 def rank_before(h1: str, v1: str, h2: str, v2: str) -> Column:
     """``(is_hub, id)`` of the first vertex sorts before that of the second."""
     return ((~F.col(h1)) & F.col(h2)) | ((F.col(h1) == F.col(h2)) & (F.col(v1) < F.col(v2)))
@@ -94,6 +140,22 @@ def sorted_triangle(x: Column, y: Column, z: Column, e_xy: Column, e_xz: Column,
     return a, b, c, e_ab, e_bc, e_ac
 
 
+def id_oriented(graph: DataFrame, payload: str = "probability") -> DataFrame:
+    """As ``hub_oriented``, but each edge runs from its lower to its higher id."""
+    many = (frequent_ends(graph.select(F.col("src").alias("id"))).filter(F.col("n") > block_size(F.col("total")))
+            .select(F.col("id").alias("src"), F.ceil(F.col("n") / block_size(F.col("total"))).cast("int").alias("parts")))
+    return (graph.join(F.broadcast(many), "src", "left")
+            .select(F.col("src").alias("u"), F.col("dst").alias("v"), F.lit(False).alias("hv"),
+                    F.coalesce("parts", F.lit(1)).alias("parts"), payload))
+
+
+def pair_out_edges(oriented: DataFrame, payload: str) -> DataFrame:
+    """Every two out-edges of a vertex once, the lower-ranked end first: ``u, v1, v2, e1, e2``."""
+    cells = in_cells(oriented)
+    return (out_edges(cells, payload, 1).join(out_edges(cells, payload, 2), ["u", "cell"])
+            .filter(rank_before("h1", "v1", "h2", "v2") & meet_once()).select("u", "v1", "v2", "e1", "e2"))
+
+
 def enumerate_triangles(graph: DataFrame, payload: str, orientation: str = "hub",
                         hub_table: DataFrame | None = None, exclude: DataFrame | None = None) -> DataFrame:
     """Triangles of ``graph`` with each edge's ``payload`` column: a, b, c, e_ab, e_bc, e_ac.
@@ -104,18 +166,12 @@ def enumerate_triangles(graph: DataFrame, payload: str, orientation: str = "hub"
     """
     if orientation == "hub":
         o = hub_oriented(graph, payload, hub_table)
-        left = o.select("u", F.col("v").alias("v1"), F.col("hv").alias("h1"), F.col(payload).alias("e1"))
-        right = o.select("u", F.col("v").alias("v2"), F.col("hv").alias("h2"), F.col(payload).alias("e2"))
-        before = rank_before("h1", "v1", "h2", "v2")
-        closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"), F.col(payload).alias("e3"))
     elif orientation == "id":
-        left = graph.select(F.col("src").alias("u"), F.col("dst").alias("v1"), F.col(payload).alias("e1"))
-        right = graph.select(F.col("src").alias("u"), F.col("dst").alias("v2"), F.col(payload).alias("e2"))
-        before = F.col("v1") < F.col("v2")
-        closing = graph.select(F.col("src").alias("v1"), F.col("dst").alias("v2"), F.col(payload).alias("e3"))
+        o = id_oriented(graph, payload)
     else:
         raise ValueError(f"orientation must be 'hub' or 'id', not {orientation!r}")
-    wedge = left.join(right, "u").filter(before)
+    wedge = pair_out_edges(o, payload)
+    closing = o.select(F.col("u").alias("v1"), F.col("v").alias("v2"), F.col(payload).alias("e3"))
     if exclude is not None:
         ids = sorted_triangle(F.col("u"), F.col("v1"), F.col("v2"), F.lit(0), F.lit(0), F.lit(0))[:3]
         wedge = (wedge.withColumns({"a": ids[0], "b": ids[1], "c": ids[2]})
@@ -150,12 +206,12 @@ def wedges(graph: DataFrame) -> DataFrame:
     """Open paths ``b - a - c`` with ``a < b < c``: a, b, c, p_ab, p_ac.
 
     A wedge is formed at its lowest id, so a low-id vertex with many higher
-    neighbours yields the square of that number of rows; ``find_triangles``
-    avoids this by ordering hubs last.
+    neighbours yields the square of that number of rows, though never in one
+    task; ``find_triangles`` avoids them by ordering hubs last.
     """
-    ab = graph.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("probability").alias("p_ab"))
-    ac = graph.select(F.col("src").alias("a"), F.col("dst").alias("c"), F.col("probability").alias("p_ac"))
-    return ab.join(ac, "a").filter(F.col("b") < F.col("c")).select("a", "b", "c", "p_ab", "p_ac")
+    return pair_out_edges(id_oriented(graph), "probability").select(
+        F.col("u").alias("a"), F.col("v1").alias("b"), F.col("v2").alias("c"),
+        F.col("e1").alias("p_ab"), F.col("e2").alias("p_ac"))
 
 
 def close_wedges(wedge_rows: DataFrame, graph: DataFrame) -> DataFrame:

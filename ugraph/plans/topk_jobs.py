@@ -153,7 +153,7 @@ def bottom_k_triangles(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
 def threshold_descent(spark: SparkSession, tables_dir: str, k: int = 1000, start: float = 0.8,
                       step: float = 0.1) -> DataFrame:
     """One row per rung visited: step, threshold, triangles found (capped at k)."""
-    d = PR.threshold_descent(edge_rows(spark, tables_dir), k, start, step, skip_impossible=False)
+    d = PR.threshold_descent(edge_rows(spark, tables_dir), k, start, step, candidates=False)
     return spark.createDataFrame(d.rungs, "step int, threshold double, triangles_found bigint")
 
 
@@ -226,32 +226,28 @@ def resumable_pruned_top_k(spark: SparkSession, tables_dir: str, k: int = 100, s
 
     budget = [max_rounds]
 
-    def record(info: dict, candidates: DataFrame | None) -> None:
+    def record(info: dict, candidates: DataFrame) -> None:
         if budget[0] is not None:
             if budget[0] <= 0:
                 raise RoundLimitReached(f"stopped before round {info['round']}")
             budget[0] -= 1
-        if candidates is not None:
-            # A fresh folder per attempt: a crashed attempt's files are never reused.
-            info["table"] = f"round-{info['round']:03d}-{uuid.uuid4().hex}.parquet"
-            candidates.write.parquet(f"{state}/{info['table']}")
+        # A fresh folder per attempt: a crashed attempt's files are never reused.
+        info["table"] = f"round-{info['round']:03d}-{uuid.uuid4().hex}.parquet"
+        candidates.write.parquet(f"{state}/{info['table']}")
         fs.write_text(spark, f"{state}/round-{info['round']:03d}.json", json.dumps(info))
 
     rows = edge_rows(spark, tables_dir)
-    descent = [r for r in recorded() if r["kind"] == "rung"]
-    last = descent[-1] if descent else None
-    # Descend from the rung after the last recorded one.
+    row_counts, highest = PR.reaching(rows, "probability", rungs)
+    searched = recorded()
+    last = searched[-1] if searched else None
+    # Go on from the last recorded search.
     while last is None or (last["found"] < k and last["threshold"] != 0.0):
-        i = 0 if last is None else last["round"] + 1
-        t = rungs[i]
-        cand = PR.materialize(top_k_triangles(find_triangles(PR.heavy_graph(rows, t)), k))
+        i = PR.next_rung(row_counts, k, None if last is None else last["round"])
+        cand = PR.materialize(top_k_triangles(find_triangles(PR.heavy_graph(rows, rungs[i])), k))
         n, tau = PR.candidate_stats(cand)
-        last = {"round": i, "kind": "rung", "threshold": t, "found": n, "tau": tau, "params": params}
+        last = {"round": i, "threshold": rungs[i], "found": n, "tau": tau, "params": params}
         record(last, cand)
     final = spark.read.parquet(f"{state}/{last['table']}")
     if last["threshold"] != 0.0:
-        b = PR.pruning_bound(rows, PR.Descent(k=k, threshold=last["threshold"], count=last["found"], tau=last["tau"]))
-        band, _ = PR.light_band_stats(rows, b.lower, b.threshold)
-        if band > 0:
-            final = top_k_triangles(find_triangles(PR.pruned_search_edges(rows, b)), k)
+        final = PR.complete_top_k(rows, k, last["threshold"], final, PR.lowest_useful(last["tau"], highest))
     return publish_table(spark, final, result_path)
