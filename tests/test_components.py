@@ -1,10 +1,12 @@
 """Connected components against union-find, with shapes that are hard for one of its steps."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from ugraph.operators import components
 from ugraph.operators.components import connected_components
 from ugraph.operators.skew import attach_values
 
@@ -64,3 +66,17 @@ def test_values_reach_rows_of_frequent_and_rare_keys(spark, how):
     names = {1: "hot", 2: "rare"}
     want = [(k, x, names.get(k)) for k, x in [(1, i) for i in range(50)] + [(2, 7), (3, 8), (None, 9)]]
     assert sorted(map(str, map(tuple, got))) == sorted(str(w) for w in want if how == "left" or w[2])
+
+
+def test_rows_of_frequent_keys_are_not_dealt_by_key_alone(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).selectExpr("id % 2 AS key", "id AS x")
+        values = rows.groupBy("key").agg(F.count("*").alias("n"))
+        plan = attach_values(rows, values, "key", F.col("n") > 10)._jdf.queryExecution().executedPlan().toString()
+        pairs = spark.range(100).selectExpr("id + 1 AS v", "0L AS u")
+        hang = spark.sql(components._LARGER, pairs=pairs, limit=10)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"hashpartitioning\(key#\d+L, _spread", plan)
+    assert re.search(r"hashpartitioning\(id#\d+L, spread", hang)

@@ -21,16 +21,17 @@ _AROUND = {
     "larger": "SELECT v AS id, u AS other FROM {pairs} UNION ALL SELECT u, v FROM {pairs}",
     "smaller": "SELECT v AS id, u AS other FROM {pairs}",
 }
-# Rows of a vertex that is broadcast get a number of their own, so that the second join leaves them spread.
+# Rows of a vertex that is broadcast get a number of their own, so that the second join leaves them spread.  On its
+# other side that number is 0, computed from a column: a plain 0 would be taken out of the join's keys.
 _HANG = """
 WITH around AS (%s),
-least AS (SELECT id, least(id, min(other)) AS least, count(*) > {limit} AS often FROM around GROUP BY id),
+least AS (SELECT id, least(id, min(other)) AS least, count(*) AS n FROM around GROUP BY id),
 below AS (
   SELECT /*+ BROADCAST(few) */ around.id, other, few.least AS known, if(few.id IS NULL, 0, 1 + pmod(hash(other), 1048576)) AS spread
-  FROM around LEFT JOIN (SELECT * FROM least WHERE often) few ON around.id = few.id)
+  FROM around LEFT JOIN (SELECT * FROM least WHERE n > {limit}) few ON around.id = few.id)
 SELECT DISTINCT v, u FROM (
   SELECT other AS v, coalesce(known, many.least) AS u, below.id
-  FROM below LEFT JOIN (SELECT *, 0 AS spread FROM least WHERE NOT often) many
+  FROM below LEFT JOIN (SELECT *, if(n < 0, 1, 0) AS spread FROM least WHERE n <= {limit}) many
     ON below.id = many.id AND below.spread = many.spread
   WHERE other %s below.id %s) WHERE u < v
 """

@@ -26,7 +26,9 @@ def attach_values(rows: DataFrame, values: DataFrame, key: str, frequent: Column
     value = F.struct(*names)
     frequent = F.coalesce(frequent, F.lit(False))
     few = values.where(frequent).select(key, value.alias("_few"))
-    many = values.where(~frequent).select(key, F.lit(0).alias("_spread"), value.alias("_many"))
+    # Always 0, but computed from the key: a plain 0 would be taken out of the join's keys, and the rows not be spread.
+    zero = F.pmod(F.hash(key), F.lit(1)).alias("_spread")
+    many = values.where(~frequent).select(key, zero, value.alias("_many"))
     # Rows that have their value already get a spread number, so that they do not meet in one task.
     spread = F.when(F.col("_few").isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), F.lit(1 << 20)) + 1)
     joined = (rows.join(F.broadcast(few), key, "left").withColumn("_spread", spread)
