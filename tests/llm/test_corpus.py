@@ -275,3 +275,17 @@ def test_pipeline_stages_take_odd_and_empty_documents(odd_documents, spark, data
     for documents in (nameless, odd_documents.where("doc_id < 0")):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, documents, f"{data_root}/sf0.001").count() <= documents.count()
+
+
+def test_stages_return_columns_named_like_their_own(spark, given_documents, data_root):
+    documents, _ = given_documents
+    named = ["_features", "toxicity", "_digest", "_length", "_found", "_leaf", "_seed", "_slots", "_packed", "features"]
+    for n, name in enumerate(named):
+        documents = documents.withColumn(name, F.col("doc_id") * 100 + n)
+    labels = spark.read.parquet(f"{data_root}/sf0.001/labels.parquet")
+    benchmark = spark.read.parquet(f"{data_root}/sf0.001/benchmark.parquet")
+    for kept in (toxicity.drop_toxic(documents, labels), exact_duplicates.drop_duplicates(documents),
+                 decontamination.drop_contaminated(documents, benchmark)):
+        assert kept.schema == documents.schema
+        rows = kept.collect()
+        assert rows and all(r[name] == r["doc_id"] * 100 + n for r in rows for n, name in enumerate(named))

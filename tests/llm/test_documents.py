@@ -146,3 +146,12 @@ def test_empty_tables(odd_documents, spark, scratch):
         assert operator(none).count() == 0
     token_planes.write_planes(none, f"{scratch}/none")
     assert token_planes.read_planes(spark, f"{scratch}/none").count() == 0
+
+
+def test_possible_spans_keep_clear_of_certain_ones():
+    # Made-up numbers: some stand inside a longer certain one.
+    text = "call 415 555 0100 or +1 415 555 0101, 4111 1111 1111 1111 212.555.0102 a@b.co (312) 555-0103 " * 40
+    certain = personal_data.find_certain(text)
+    every = personal_data.find_possible(text, [])
+    apart = [s for s in every if not any(a < s[1] and s[0] < b for a, b, _ in certain)]
+    assert personal_data.find_possible(text, certain) == apart and 0 < len(apart) < len(every)

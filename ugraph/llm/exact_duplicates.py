@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ugraph.llm.rows import pack_columns, unpack_columns
 from ugraph.llm.text import batch_column
 from ugraph.session import ensure_checkpoint_dir
 
@@ -155,7 +156,7 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = with_digest(documents)
+    rows = with_digest(pack_columns(documents))
     leaves = leaves_for(documents.count())
     index = build_index(rows.select("doc_id", "_digest", "_length"), leaves).checkpoint()
     kept = (look_up(rows, index, leaves)
@@ -163,7 +164,7 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
     ids_repeat = documents.groupBy("doc_id").count().where("count > 1").limit(1).count()
     if ids_repeat:
         kept = kept.dropDuplicates(["_digest"])
-    return kept.select(*documents.columns)
+    return unpack_columns(kept, documents.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

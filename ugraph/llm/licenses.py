@@ -97,9 +97,10 @@ def scan_text(text: bytes, search: NoticeSearch, named: int) -> tuple:
     words = text.translate(_WORD_BYTES).split(b" ")
     words = [w for w in words if w]
     line = f" {b' '.join(words).decode('latin-1')} "
-    spans = []
-    for number, start, end, errors in search.find(line):
-        first = line.count(" ", 0, start) - 1
+    spans, at, spaces = [], 0, 0
+    for start, end, number, errors in sorted((s, e, n, x) for n, s, e, x in search.find(line)):
+        at, spaces = start, spaces + line.count(" ", at, start)
+        first = spaces - 1
         spans.append((first, first + line.count(" ", start, end) + 1, number, errors))
     spans = sorted(set(spans))
     names = [s for s in spans if s[2] < named]

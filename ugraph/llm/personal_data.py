@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -102,7 +104,9 @@ def find_possible(text: str, certain: list[tuple[int, int, str]]) -> list[tuple[
         found += [(m.start(), m.end(), "email") for m in _SPELLED_EMAIL.finditer(text)]
     if _DIGIT.search(text):
         found += [(m.start(), m.end(), "phone") for m in _LOCAL_PHONE.finditer(text)]
-    return [s for s in found if not any(a < s[1] and s[0] < b for a, b, _ in certain)]
+    # The spans that begin before a candidate ends touch it if the furthest of their ends lies behind its start.
+    starts, ends = [a for a, _, _ in certain], [0, *accumulate((b for _, b, _ in certain), max)]
+    return [s for s in found if ends[bisect_left(starts, s[1])] <= s[0]]
 
 
 class Votes(NamedTuple):

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ugraph.llm.rows import pack_columns, unpack_columns
 from ugraph.llm.text import batch_column
 
 #: Bounds of what is learned: labelled documents sampled for the fit, and lexicon terms.
@@ -229,8 +230,8 @@ def held_out(doc_id: Column) -> Column:
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, all columns kept."""
-    return (score_toxicity(documents, labels.where(~held_out(F.col("doc_id"))))
-            .where(F.col("toxicity") < threshold).select(*documents.columns))
+    scored = score_toxicity(pack_columns(documents), labels.where(~held_out(F.col("doc_id"))))
+    return unpack_columns(scored.where(F.col("toxicity") < threshold), documents.columns)
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
