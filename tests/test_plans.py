@@ -1,11 +1,12 @@
 """Physical-plan checks: pushdown, pruning, bounded top-k, no Python in the hot path."""
 
 import os
+import re
 
 import pytest
 
 from ugraph.operators.ranking import top_k_triangles
-from ugraph.operators.triangles import find_triangles
+from ugraph.operators.triangles import find_triangles, triangles_by_adjacency
 from ugraph.operators.pruning import heavy_graph
 from ugraph.plans import graph_queries as GQ
 from ugraph.plans.common import clean_graph
@@ -78,3 +79,11 @@ def test_per_vertex_top_k_limits_before_the_shuffle(spark, d):
     assert len(limits) >= 2 and shuffles and limits[0] < shuffles[0] < limits[1]
     with pytest.raises(ValueError):
         top_k_per_vertex(spark, d, k=0)
+
+
+def test_edges_of_a_frequent_upper_end_stay_spread(spark, d):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert re.search(r"Join \[v#\d+L?, copy#\d+L?\]", plan(triangles_by_adjacency(clean_graph(spark, d))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ugraph.functions.triangles import triangle_label, triangle_score
+from ugraph.operators.skew import FREQUENT_SHARE
 
 #: Neighbours of a vertex that meet in one task.
 BLOCK = 1024
@@ -268,7 +269,16 @@ def triangles_by_adjacency(graph: DataFrame) -> DataFrame:
              .agg(F.collect_list(F.struct(F.col("v").alias("w"), F.col("probability").alias("p"))).alias("out")))
     lu = lists.select(F.col("u"), F.col("out").alias("out_u"))
     lv = lists.select(F.col("u").alias("v"), F.col("out").alias("out_v"))
-    e = o.select("u", "v", F.col("probability").alias("p_uv")).join(lu, "u").join(lv, "v")
+    # A vertex at the upper end of very many edges has its list copied, so that those edges stay spread.  Lists of the
+    # upper ends come first: edges to a vertex without one are in no triangle and carry no list further.
+    often = F.broadcast(frequent_ends(o.select(F.col("v").alias("id"))).filter(F.col("n") > F.col("total") * FREQUENT_SHARE)
+                        .select(F.col("id").alias("v"), F.ceil(F.col("n") / (F.col("total") * FREQUENT_SHARE)).alias("copies")))
+    copies = F.coalesce("copies", F.lit(1))
+    lv = (lv.join(often, "v", "left")
+          .select("v", "out_v", F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)).alias("copy")))
+    e = (o.join(often, "v", "left")
+         .select("u", "v", F.col("probability").alias("p_uv"), F.pmod(F.xxhash64("u"), copies).alias("copy"))
+         .join(lv, ["v", "copy"]).join(lu, "u"))
 
     def tagged(column: str, side: int) -> Column:
         return F.transform(column, lambda s: F.struct(s["w"].alias("w"), F.lit(side).alias("side"), s["p"].alias("p")))
