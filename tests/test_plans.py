@@ -11,7 +11,7 @@ from ugraph.operators.pruning import heavy_graph
 from ugraph.plans import graph_queries as GQ
 from ugraph.plans.common import clean_graph
 from ugraph.plans.distribution_jobs import top_k_by_distribution
-from ugraph.plans.saved_queries import merge_saved_top_k
+from ugraph.plans.saved_queries import merge_saved_top_k, wedges_excluding_saved
 from ugraph.plans.text_jobs import classified_lines
 from ugraph.plans.topk_jobs import edge_rows
 from ugraph.plans.triangle_queries import triangle_probability_histogram
@@ -81,6 +81,14 @@ def test_per_vertex_top_k_limits_before_the_shuffle(spark, d):
         top_k_per_vertex(spark, d, k=0)
 
 
+def test_wedges_are_not_shuffled_to_leave_out_saved_ones(spark, d):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "LeftAnti" not in plan(wedges_excluding_saved(spark, d))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_edges_of_a_frequent_upper_end_stay_spread(spark, d):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

@@ -215,6 +215,22 @@ def wedges(graph: DataFrame) -> DataFrame:
         F.col("e1").alias("p_ab"), F.col("e2").alias("p_ac"))
 
 
+def wedges_without(graph: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``wedges`` whose triangle is not in ``known`` (``a, b, c``).
+
+    There are far more wedges than edges, so they are not shuffled to meet the
+    known triangles.  Each edge ``a - b`` brings the third ids known for it, and
+    a wedge is dropped where it is formed.
+    """
+    thirds = (known.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.collect_set("c").alias("thirds")))
+    edges = (graph.join(thirds, ["src", "dst"], "left")
+             .select("src", "dst", F.struct(F.col("probability").alias("p"), "thirds").alias("e")))
+    return (pair_out_edges(id_oriented(edges, "e"), "e")
+            .filter(~F.coalesce(F.array_contains("e1.thirds", F.col("v2")), F.lit(False)))
+            .select(F.col("u").alias("a"), F.col("v1").alias("b"), F.col("v2").alias("c"),
+                    F.col("e1.p").alias("p_ab"), F.col("e2.p").alias("p_ac")))
+
+
 def close_wedges(wedge_rows: DataFrame, graph: DataFrame) -> DataFrame:
     """Keep the wedges whose third edge ``b - c`` exists and attach its probability."""
     bc = graph.select(F.col("src").alias("b"), F.col("dst").alias("c"), F.col("probability").alias("p_bc"))

@@ -12,7 +12,7 @@ from ugraph.operators.edges import valid_oriented_rows
 from ugraph.operators.pruning import check_k, materialize, top_k_seeded
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.runs import normalize_runs
-from ugraph.operators.triangles import current_scores, exclude_known_triangles, exclude_known_wedges, find_triangles, wedges
+from ugraph.operators.triangles import current_scores, exclude_known_triangles, find_triangles, wedges_without
 from ugraph.plans.common import clean_graph, output_folder, raw_edges
 from ugraph.plans.graph_queries import CANONICAL_EDGES_SQL
 from ugraph.plans.topk_jobs import EXHAUSTIVE_TOP_K_SQL
@@ -117,8 +117,7 @@ def new_triangles_vs_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wedges_excluding_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = wedges(clean_graph(spark, tables_dir))
-    return exclude_known_wedges(w, known_triangles(_saved(spark, tables_dir)))
+    return wedges_without(clean_graph(spark, tables_dir), known_triangles(_saved(spark, tables_dir)))
 
 
 def merge_saved_top_k(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
