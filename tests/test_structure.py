@@ -14,6 +14,7 @@ from ugraph.operators.edges import build_graph
 from ugraph.operators.spread import triangle_count_spread
 from ugraph.operators.truss import truss_numbers
 from ugraph.plans import structure_queries as SQ
+from ugraph.session import LoopTable
 
 
 def random_rows(seed, n, m, probabilities=(0.0, 0.25, 0.5, 1.0)):
@@ -118,3 +119,14 @@ def test_given_tables(spark, data_root, tables):
     size = {c: list(want.values()).count(c) for c in set(want.values())}
     got = SQ.reliable_components(spark, f"{data_root}/{tables}").collect()
     assert {r["id"]: (r["component"], r["vertices"]) for r in got} == {v: (c, size[c]) for v, c in want.items()}
+
+
+def test_late_truss_rounds_look_at_open_edges_only(make_edges, monkeypatch):
+    # A strip of triangles gives way from its ends, beside a clique whose edges keep their numbers.
+    strip = [(i, i + d, 0.5) for i in range(40) for d in (1, 2, 3)] + clique(range(100, 160))
+    looked_at, put = [], LoopTable.put
+    monkeypatch.setattr(LoopTable, "put", lambda table, df: (kept := put(table, df), df.columns == ["edge"]
+                                                            and looked_at.append(kept.count()))[0])
+    got = truss_numbers(build_graph(make_edges(strip))).collect()
+    assert {(r["src"], r["dst"]): r["truss"] for r in got} == peeled(list(clean(strip)))
+    assert looked_at and max(looked_at) < 120
