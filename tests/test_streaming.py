@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
@@ -94,3 +95,19 @@ def test_run_log_stream_resumes_after_a_stop(spark, small_dir, scratch):
         F.count_distinct("run_id").alias("runs"), F.min("time_sec").alias("best_time_sec"))
     cols = ["algorithm", "dataset", "cores", "k", "runs", "best_time_sec"]
     assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas())
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "96")
+    yield
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "96"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_state_stores_do_not_outnumber_cores(spark, small_dir, scratch, many_partitions):
+    land(deliveries(spark, small_dir).filter("line_no % 3 = 0"), f"{scratch}/landing", "file")
+    stream_edge_upsert(spark, f"{scratch}/landing", f"{scratch}/state")
+    stores = [n for n in os.listdir(f"{scratch}/state/checkpoint/state/0") if n.isdigit()]
+    assert 0 < len(stores) <= max(8, spark.sparkContext.defaultParallelism) < 96

@@ -36,6 +36,7 @@ from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.triangles import sorted_triangle
 from ugraph.sources import edge_lines as EL
 from ugraph.streaming.commits import CommitLog
+from ugraph.streaming.runner import run_available
 
 TEXT_EDGES = schemas.edge_schema(T.StringType())
 REJECTS = T.StructType([
@@ -151,11 +152,7 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir)
               .dropDuplicates(["file", "line_no"]))
-    query = (stream.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    run_available(spark, stream.writeStream.foreachBatch(apply), checkpoint_dir)
     return log
 
 

@@ -17,6 +17,7 @@ from ugraph import schemas
 from ugraph.functions.numbers import parse_decimal
 from ugraph.operators.runs import algorithm_of
 from ugraph.streaming.commits import CommitLog
+from ugraph.streaming.runner import run_available
 
 SUMMARY = T.StructType([
     T.StructField("algorithm", T.StringType()), T.StructField("dataset", T.StringType()),
@@ -44,8 +45,5 @@ def run_log_summary_stream(spark: SparkSession, source_dir: str, state_dir: str,
         batch.select(*SUMMARY.fieldNames()).write.parquet(path)
         log.commit(batch_id, {"summary": path})
 
-    query = (summary.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(spark, summary.writeStream.outputMode("complete").foreachBatch(publish), f"{state_dir}/checkpoint")
     return log.read_latest("summary", SUMMARY)
