@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.runs import normalize_runs
 from ugraph.operators.triangles import find_triangles
+from ugraph.session import LoopTable
 from ugraph.sources import edge_lines as EL
 from ugraph.sources.tables import read_table
 from ugraph.streaming.commits import CommitLog
@@ -111,3 +112,11 @@ def test_state_stores_do_not_outnumber_cores(spark, small_dir, scratch, many_par
     stream_edge_upsert(spark, f"{scratch}/landing", f"{scratch}/state")
     stores = [n for n in os.listdir(f"{scratch}/state/checkpoint/state/0") if n.isdigit()]
     assert 0 < len(stores) <= max(8, spark.sparkContext.defaultParallelism) < 96
+
+
+def test_live_top_k_searches_few_partitions(spark, small_dir, scratch, many_partitions, monkeypatch):
+    searched, put = [], LoopTable.put
+    monkeypatch.setattr(LoopTable, "put", lambda table, df: (kept := put(table, df), searched.append(kept.rdd.getNumPartitions()))[0])
+    read_table(spark, small_dir, "edge_lines").coalesce(1).write.parquet(f"{scratch}/landing")
+    stream_top_k(spark, f"{scratch}/landing", f"{scratch}/state", k=10)
+    assert searched and max(searched) <= max(8, spark.sparkContext.defaultParallelism)

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from ugraph import schemas
 from ugraph.operators.ranking import top_k_triangles
 from ugraph.operators.triangles import sorted_triangle
+from ugraph.session import LoopTable
 from ugraph.sources import edge_lines as EL
 from ugraph.streaming.commits import CommitLog
 from ugraph.streaming.runner import run_available
@@ -109,6 +110,7 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
     """
     log = CommitLog(spark, table_dir)
     every = max(1, int(compact_every))
+    around = LoopTable(spark, "edge_stream")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -135,14 +137,13 @@ def run_edge_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
                 previous = log.read_latest("top_k", TOP_K)
                 ids = (changed.select(F.explode(F.array("src", "dst")).alias("id"))
                        .unionByName(previous.select(F.explode(F.array("a", "b", "c")).alias("id"))))
-                near = neighbourhood(spark, tables, ids).persist()
+                near = around.put(neighbourhood(spark, tables, ids))
                 touched_now = near.join(changed, ["src", "dst"])
                 candidates = (rescore(previous, near)
                               .unionByName(triangles_through(touched_now, near))
                               .dropDuplicates(["a", "b", "c"]))
                 top_path = log.new_folder(batch_id, "top_k")
                 top_k_triangles(candidates, top_k).write.parquet(top_path)
-                near.unpersist()
                 tables["top_k"] = top_path
             log.commit(batch_id, tables)
         finally:
