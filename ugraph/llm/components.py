@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ugraph.session import LoopTable
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every end of ``links`` (``a``, ``b``) with the least id it is connected to.
@@ -13,15 +15,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     least neighbour that it sees, first from the larger ends and then from the
     smaller, so that paths halve; rounds stop when only stars remain.  Minima
     are combined before the shuffle and joined back, so the centre of a huge
-    star is never one group.  Every round is checkpointed.
+    star is never one group.  Every round is written as a table, so that the next
+    is planned by its true size.
     """
     pairs = links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).where("u < v").distinct()
-    pairs = pairs.checkpoint()
-    while True:
-        hung = _hang(_hang(pairs, larger=True), larger=False).checkpoint()
-        if _fingerprint(hung) == _fingerprint(pairs):
-            break
-        pairs = hung
+    table = LoopTable(links.sparkSession, "linked")
+    pairs = table.put(pairs)
+    size, before = _fingerprint(pairs), None
+    while size != before:
+        pairs = table.put(_hang(_hang(pairs, larger=True), larger=False))
+        before, size = size, _fingerprint(pairs)
     return pairs.select(F.col("v").alias("id"), F.col("u").alias("component")).union(
         pairs.select(F.col("u").alias("id"), F.col("u").alias("component")).distinct())
 
