@@ -71,6 +71,34 @@ def test_near_duplicates_match_all_pairs(given_documents, families, frequent_row
         assert len(got) == len(rows)
 
 
+def test_variants_of_one_text_are_not_all_paired(make_documents, monkeypatch):
+    """Made-up variants, most of them too different to link, with shorter ones and variants of variants among them."""
+    rng, base = random.Random(8), sentence(7, 150)
+
+    def edited(words, places):
+        words = list(words)
+        for at in rng.sample(range(len(words)), places):
+            words[at] = f"new{rng.random()}"
+        return words
+
+    variants = [edited(base[:rng.choice([150, 150, 146, 135])], rng.choice([1, 3, 5, 6, 7, 8, 9, 10])) for _ in range(250)]
+    variants += [edited(v, rng.choice([2, 4, 6])) for v in variants[::5]]
+    texts = [" ".join(v) for v in variants]
+    joined, with_heads = [], near_duplicates._with_heads
+
+    def counted(pairs, heads):
+        if "lists" in pairs.columns:
+            joined.append(pairs.agg(F.coalesce(F.sum("lists"), F.lit(0))).first()[0])
+        return with_heads(pairs, heads)
+
+    monkeypatch.setattr(near_duplicates, "_with_heads", counted)
+    got = near_duplicates.group_near_duplicates(make_documents(texts)).collect()
+    expected = near_groups(list(enumerate(texts)))
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == expected
+    assert len({least for _, least in expected.values()}) > 50
+    assert sum(joined) < 100 * len(texts)
+
+
 def test_one_of_each_near_group_stays(families):
     documents, rows = families
     kept = near_duplicates.drop_near_duplicates(documents)

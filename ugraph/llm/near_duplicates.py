@@ -13,7 +13,10 @@ of the work:
   triangle inequality over set differences, most pairs with other sets are
   known to link or not to, and only the rest are compared.
 
-Equal sets count as one from the start, so copies are never paired.
+Equal sets count as one from the start, so copies are never paired.  Variants of
+one text that are too different to link with it or each other still share most
+lists.  They become satellites of that text, and two of them are compared only
+if they share enough of what they add to it.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ MAX_FREQUENT = 1 << 20
 #: Rounds in which sets move on to the heads of their leaders; each doubles the chain that is followed.
 HEAD_HOPS = 3
 LEADERS_TRIED = 3
+#: Sets that are not similar to their leader become its satellites if there are this many; fewer are paired in lists.
+LEAST_SATELLITES = 16
 COUNTED_AT_ONCE = 4_000_000
 #: Id lists up to this size are sent to every task; longer ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
@@ -259,29 +264,32 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
     able = sets_able_to_link(lists, sizes)
     sets = stored_sets(documents, able.select("doc_id")).checkpoint()
     lists = lists.drop("length").join(sent_if_small(able.select("set_id", "weight")), "set_id")
-    followed = compare_with_leaders(lists, sets)
-    led = follow_leaders(able.select("set_id", "n"), followed)
+    tried = compare_with_leaders(lists, sets)
+    followed = tried.where("linked")
+    led = add_satellites(follow_leaders(able.select("set_id", "n"), followed), tried.where("NOT linked"))
     label = connected_components(followed.select("a", "b"))
-    heads = (led.groupBy("head").agg(F.max(F.col("n") + 7 * F.col("differ")).alias("reach"),
+    links = followed.select("a", "b").union(_links_of_satellites(led, label, sets))
+    # A head with satellites has no component, as not all that it stands for is connected.
+    heads = (led.groupBy("head").agg(F.max(F.col("n") + 7 * F.col("differ")).alias("reach"), F.max("satellite").alias("scattered"),
                                      F.min("n").alias("smallest"), F.max("n").alias("largest"))
              .join(able.select(F.col("set_id").alias("head"), "n"), "head")
              .join(label.withColumnRenamed("id", "head"), "head", "left")
-             .withColumn("component", F.coalesce("component", "head"))).checkpoint()
+             .withColumn("component", F.when(~F.col("scattered"), F.coalesce("component", "head")))).checkpoint()
 
     # Heads that meet in lists, each once in a list however many followers it has; connected heads need no pair.
     of_head = led.select("set_id", "head").join(heads.select("head", "component"), "head")
     met = lists.join(of_head, "set_id").select("shingle", "head", "component").distinct()
     a, b = (met.select("shingle", F.col("head").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    pairs = (a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")))
+    pairs = (a.join(b, "shingle").where((F.col("a") < F.col("b")) & ~F.coalesce(F.col("in_a") == F.col("in_b"), F.lit(False)))
              .groupBy("a", "b").agg(F.count("*").alias("lists")))
     close = _with_heads(pairs, heads).where(
         (F.col("lists") >= _least_met())
         & (7 * F.abs(F.col("n_a") - F.col("n_b")) <= F.col("reach_a") + F.col("reach_b")))
     compared = compare(close, sets).checkpoint()
-    links = followed.select("a", "b").union(compared.where("linked").select("a", "b"))
+    links = links.union(compared.where("linked").select("a", "b"))
 
-    # Followers of heads that are not linked, where the triangle inequality leaves a link possible.
-    open_pairs = (_with_heads(compared.where("NOT linked"), heads)
+    # Followers of heads that do not connect them all, where the triangle inequality leaves a link possible.
+    open_pairs = (_with_heads(compared, heads).where("NOT linked OR scattered_a OR scattered_b")
                   .where(7 * F.col("differ") <= F.col("reach_a") + F.col("reach_b"))).checkpoint()
     if open_pairs.isEmpty():
         return links
@@ -289,19 +297,18 @@ def link_sets(entries: DataFrame, sizes: DataFrame, documents: DataFrame) -> Dat
 
 
 def compare_with_leaders(lists: DataFrame, sets: DataFrame) -> DataFrame:
-    """Link each set (``a``) to a leader (``b``): the first that is similar of those that lead most of its lists."""
+    """Compare each set (``a``) with those that lead most of its lists (``b``), up to the first that is similar."""
     first = lists.groupBy("shingle").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
     together = (lists.join(first, "shingle").select("set_id", F.col("leader.set_id").alias("leader"))
                 .where("leader != set_id").groupBy("set_id", "leader").count())
     leaders = (together.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("count", "leader")), asc=False).alias("all"))
                .select(F.col("set_id").alias("a"), F.slice("all.leader", 1, LEADERS_TRIED).alias("leaders"))).checkpoint()
-    followed = None
+    tried = None
     for attempt in range(LEADERS_TRIED):
-        waiting = leaders if followed is None else leaders.join(followed, "a", "left_anti")
-        tried = compare(waiting.select("a", F.get("leaders", F.lit(attempt)).alias("b")).where("b IS NOT NULL"), sets)
-        linked = tried.where("linked")
-        followed = (linked if followed is None else followed.union(linked)).checkpoint()
-    return followed
+        waiting = leaders if tried is None else leaders.join(tried.where("linked"), "a", "left_anti")
+        now = compare(waiting.select("a", F.get("leaders", F.lit(attempt)).alias("b")).where("b IS NOT NULL"), sets)
+        tried = (now if tried is None else tried.union(now)).checkpoint()
+    return tried
 
 
 def follow_leaders(sets: DataFrame, followed: DataFrame) -> DataFrame:
@@ -323,6 +330,59 @@ def follow_leaders(sets: DataFrame, followed: DataFrame) -> DataFrame:
     return led
 
 
+def add_satellites(led: DataFrame, unlike: DataFrame) -> DataFrame:
+    """Give heads without followers to a head that they resemble but do not link to; ``satellite`` marks them.
+
+    ``unlike`` has pairs of a set (``a``) and a leader (``b``) that are not linked.
+    Each set goes to the head that most sets could go to, so that a family has
+    one centre.  Centres stay heads themselves.
+    """
+    heads = led.where("head = set_id").select("head", "n")
+    lone = heads.join(led.where("head != set_id").select("head").distinct(), "head", "left_anti")
+    near = (unlike.select(F.col("a").alias("set_id"), F.col("b").alias("head"), "differ")
+            .join(lone.select(F.col("head").alias("set_id"), F.col("n").alias("own")), "set_id").join(heads, "head")
+            .where(3 * F.col("differ") <= F.col("own") + F.col("n"))).checkpoint()
+    crowds = near.groupBy("head").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= LEAST_SATELLITES)
+    chosen = (near.join(crowds, "head").groupBy("set_id").agg(F.max(F.struct("crowd", "head", "differ")).alias("centre"))).checkpoint()
+    chosen = chosen.join(chosen.select(F.col("centre.head").alias("set_id")).distinct(), "set_id", "left_anti")
+    return (led.join(chosen, "set_id", "left")
+            .select("set_id", "n", F.coalesce("centre.head", "head").alias("head"), F.coalesce("centre.differ", "differ").alias("differ"),
+                    F.col("centre").isNotNull().alias("satellite"))).checkpoint()
+
+
+def _links_of_satellites(led: DataFrame, label: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the satellites of a head, and between them and its followers.
+
+    What two sets share is at most what the head shares with either, plus what
+    both add to the head.  The first is not enough for a satellite and a set of
+    the head's size or more, so these must meet in additions.  For smaller sets
+    it may be; those are looked up by their size.
+    """
+    centres = led.where("satellite").select("head").distinct()
+    family = led.where("head != set_id").join(centres, "head").select("head", F.col("set_id").alias("b"), "n", "satellite").checkpoint()
+    if family.isEmpty():
+        return label.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    added = additions(family.select(F.col("head").alias("a"), "b"), sets).select("b", "shingle").checkpoint()
+    family = (family.join(added.groupBy("b").agg(F.count("*").alias("more")), "b", "left")
+              .join(label.withColumnRenamed("id", "b"), "b", "left")
+              .select("head", "b", "n", "satellite", (F.col("n") - F.coalesce("more", F.lit(0))).alias("common"),
+                      F.coalesce("component", "b").alias("component"))).checkpoint()
+    x, y = (family.select("head", *(F.col(c).alias(f"{c}_{side}") for c in family.columns[1:])) for side in "xy")
+    x = x.where("satellite_x")
+    apart = "component_x != component_y AND (b_x < b_y OR NOT satellite_y)"
+    overlap = F.least("common_x", "common_y")
+    needed = 3 * (F.col("n_x") + F.col("n_y"))
+    met = (x.join(added.withColumnRenamed("b", "b_x"), "b_x").join(y.join(added.withColumnRenamed("b", "b_y"), "b_y"), ["head", "shingle"])
+           .where(apart).groupBy("b_x", "b_y", "n_x", "n_y", "common_x", "common_y").agg(F.count("*").alias("met"))
+           .where(7 * (overlap + F.col("met")) >= needed))
+    largest = F.floor((7 * F.col("common_x") - 3 * F.col("n_x")) / 3)
+    least = F.ceil(F.col("n_x") * 3 / 4)
+    smaller = (x.where(largest >= least).withColumn("n_y", F.explode(F.sequence(least, largest)))
+               .join(y, ["head", "n_y"]).where(apart).where(7 * overlap >= needed))
+    pairs = met.select("b_x", "b_y").union(smaller.select("b_x", "b_y")).toDF("a", "b")
+    return compare(pairs, sets).where("linked").select("a", "b").checkpoint()
+
+
 def _with_heads(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     """Add what is known of both heads.
 
@@ -333,7 +393,7 @@ def _with_heads(pairs: DataFrame, heads: DataFrame) -> DataFrame:
     """
     for side in ("a", "b"):
         pairs = pairs.join(heads.select(F.col("head").alias(side), *(F.col(c).alias(f"{c}_{side}")
-                                                                     for c in ("reach", "n", "smallest", "largest", "component"))), side)
+                                                                     for c in ("reach", "n", "smallest", "largest", "scattered"))), side)
     return pairs
 
 
@@ -351,26 +411,27 @@ def _least_met() -> Column:
 
 
 def _links_of_followers(open_pairs: DataFrame, led: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between followers of ``a`` and ``b``, for pairs of heads that are not connected yet."""
+    """Links between followers of ``a`` and ``b``, for pairs of heads that do not connect them all yet."""
     label = connected_components(links)
     for side in ("a", "b"):
         open_pairs = (open_pairs.join(label.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
                       .withColumn(f"in_{side}", F.coalesce(f"in_{side}", side)))
-    apart = open_pairs.where("in_a != in_b")
-    both = (apart.select("a", "b", "differ", "n_a", "n_b", "reach_b")
-            .union(apart.select("b", "a", "differ", "n_b", "n_a", "reach_a"))).checkpoint()
-    follower = led.where("head != set_id").select(F.col("head").alias("a"), F.col("set_id").alias("x"), "n",
-                                                  (F.col("n") + 7 * F.col("differ")).alias("reach"))
+    apart = open_pairs.where("in_a != in_b OR scattered_a OR scattered_b")
+    both = (apart.select("a", "b", "differ", "n_a", "n_b", "reach_b", "in_b", "scattered_b")
+            .union(apart.select("b", "a", "differ", "n_b", "n_a", "reach_a", "in_a", "scattered_a"))).checkpoint()
+    follower = (led.where("head != set_id").join(label.withColumnRenamed("id", "set_id"), "set_id", "left")
+                .select(F.col("head").alias("a"), F.col("set_id").alias("x"), "n", (F.col("n") + 7 * F.col("differ")).alias("reach"),
+                        F.coalesce("component", "set_id").alias("in_x"))).checkpoint()
     # First each follower against the other head, then only followers that may still reach each other.
     near = _near_other_heads(both, follower, sets).checkpoint()
     to_head = compare(near.select(F.col("x").alias("a"), "b").distinct(), sets).checkpoint()
     apart = (near.drop("differ").join(to_head.withColumnRenamed("a", "x"), ["x", "b"])
-             .where(~F.col("linked") & (7 * F.col("differ") <= F.col("n") + F.col("reach_b"))))
-    x = apart.where("a < b").select("a", "b", "x", F.col("n").alias("n_x"), F.col("reach").alias("reach_x"),
+             .where((~F.col("linked") | F.col("scattered_b")) & (7 * F.col("differ") <= F.col("n") + F.col("reach_b"))))
+    x = apart.where("a < b").select("a", "b", "x", "in_x", F.col("n").alias("n_x"), F.col("reach").alias("reach_x"),
                                     F.col("differ").alias("x_to_b"))
-    y = apart.where("a > b").select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("x").alias("y"),
+    y = apart.where("a > b").select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("x").alias("y"), F.col("in_x").alias("in_y"),
                                     F.col("n").alias("n_y"), F.col("reach").alias("reach_y"), F.col("differ").alias("y_to_a"))
-    last = (x.join(y, ["a", "b"]).where((7 * F.col("x_to_b") <= F.col("n_x") + F.col("reach_y"))
+    last = (x.join(y, ["a", "b"]).where((F.col("in_x") != F.col("in_y")) & (7 * F.col("x_to_b") <= F.col("n_x") + F.col("reach_y"))
                                         & (7 * F.col("y_to_a") <= F.col("n_y") + F.col("reach_x")))
             .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
     return to_head.where("linked").select("a", "b").union(compare(last, sets).where("linked").select("a", "b"))
@@ -386,8 +447,9 @@ def _near_other_heads(heads: DataFrame, follower: DataFrame, sets: DataFrame) ->
     """
     # 14 times what the overlap of the heads lacks of the overlap that the reach demands.
     lacking = 6 * F.col("n") + 7 * F.col("n_b") - F.col("reach_b") - 7 * (F.col("n_a") + F.col("n_b") - F.col("differ"))
-    possible = 7 * F.col("differ") <= F.col("reach") + F.col("reach_b")
-    columns = ["a", "b", "differ", "reach_b", "x", "n", "reach"]
+    possible = ((7 * F.col("differ") <= F.col("reach") + F.col("reach_b"))
+                & ((F.col("in_x") != F.col("in_b")) | F.col("scattered_b")))
+    columns = ["a", "b", "differ", "reach_b", "scattered_b", "x", "n", "reach", "in_x"]
     at_once = heads.join(follower, "a").where(possible & (lacking <= 0)).select(columns)
     of_heads = additions(heads, sets)
     of_followers = additions(follower.join(heads.select("a").distinct(), "a").select("a", F.col("x").alias("b")), sets)
