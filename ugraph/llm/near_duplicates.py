@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ugraph.llm.components import connected_components
-from ugraph.llm.text import LOWER_VALUES, SPACED_WORDS, Block, batch_column, blocks, mix, ngrams, tokens
+from ugraph.llm.text import LOWER_VALUES, SPACED_WORDS, Block, batch_column, blocks, lean, mix, ngrams, tokens
 from ugraph.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -78,16 +78,18 @@ def summarise_sets(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n", "set_id", "seen", "times"]
         nothing, arrays = pa.nulls, pa.list_(pa.int64())
-        pending: list[np.ndarray] = []
+        # One buffer for all: many small arrays would leave gaps that the worker keeps.
+        pending, filled = np.empty(COUNTED_AT_ONCE, np.uint64), 0
         counted_sets: set[int] = set()
         key_type = None
 
-        def repeated() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(pending), return_counts=True)
-            often = times > 1
+        def repeated(found: np.ndarray) -> pa.RecordBatch:
+            found.sort()
+            # Most shingles occur once, so only what repeats the one before it is counted.
+            again, times = np.unique(found[1:][found[1:] == found[:-1]], return_counts=True)
             return pa.RecordBatch.from_arrays(
                 [nothing(1, key_type), nothing(1, pa.int64()), nothing(1, pa.int64()),
-                 pa.array([found[often].view(np.int64)], arrays), pa.array([times[often]], arrays)], names)
+                 pa.array([again.view(np.int64)], arrays), pa.array([times + 1], arrays)], names)
 
         for batch in batches:
             ids = batch_column(batch, "doc_id")
@@ -96,20 +98,23 @@ def summarise_sets(documents: DataFrame) -> DataFrame:
                 for own in shingle_sets(block):
                     sizes.append(len(own))
                     named.append(set_id(own))
-                    if named[-1] not in counted_sets:
-                        counted_sets.add(named[-1])
-                        pending.append(own)
-                if sum(map(len, pending)) > COUNTED_AT_ONCE:
-                    yield repeated()
-                    pending.clear()
-                    counted_sets.clear()
+                    # A set that fills the buffer alone repeats nothing.
+                    if named[-1] in counted_sets or len(own) > len(pending):
+                        continue
+                    if filled + len(own) > len(pending):
+                        yield repeated(pending[:filled])
+                        filled = 0
+                        counted_sets.clear()
+                    counted_sets.add(named[-1])
+                    pending[filled:filled + len(own)] = own
+                    filled += len(own)
             yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(named, pa.int64()),
                                               nothing(len(ids), arrays), nothing(len(ids), arrays)], names)
-        if pending:
-            yield repeated()
+        if filled:
+            yield repeated(pending[:filled])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {key.simpleString()}, n long, set_id long, seen array<long>, times array<long>")
+        lean(run), f"doc_id {key.simpleString()}, n long, set_id long, seen array<long>, times array<long>")
 
 
 def frequent_shingles(summary: DataFrame) -> np.ndarray:
@@ -161,7 +166,7 @@ def index_entries(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
             if len(written) > 1_000_000:
                 written.clear()
 
-    return documents.select("text").mapInArrow(run, "shingle long, set_id long")
+    return documents.select("text").mapInArrow(lean(run), "shingle long, set_id long")
 
 
 def sent_if_small(ids: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def stored_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     [pa.array([set_id(p) for p in packed], pa.int64()), pa.array([p.tobytes() for p in packed], pa.binary())],
                     ["set_id", "shingles"])
 
-    return chosen.select("text").mapInArrow(run, "set_id long, shingles binary")
+    return chosen.select("text").mapInArrow(lean(run), "set_id long, shingles binary")
 
 
 def paired_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,7 +222,7 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                                               pa.array(differ, pa.int64()), pa.array(linked, pa.bool_())],
                                              ["a", "b", "differ", "linked"])
 
-    return paired_sets(pairs, sets).mapInArrow(run, "a long, b long, differ long, linked boolean").distinct()
+    return paired_sets(pairs, sets).mapInArrow(lean(run), "a long, b long, differ long, linked boolean").distinct()
 
 
 def additions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -232,7 +237,7 @@ def additions(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                     [batch_column(batch, "a").take(of), batch_column(batch, "b").take(of),
                      pa.array(np.concatenate(added).view(np.int64))], ["a", "b", "shingle"])
 
-    return paired_sets(pairs, sets).mapInArrow(run, "a long, b long, shingle long").distinct()
+    return paired_sets(pairs, sets).mapInArrow(lean(run), "a long, b long, shingle long").distinct()
 
 
 def shared_lists(entries: DataFrame) -> DataFrame:
@@ -521,7 +526,7 @@ def _with_set_ids(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch_column(batch, "doc_id"), pa.array(sets, pa.int64()), batch_column(batch, "row")],
                                              ["doc_id", "set_id", "row"])
 
-    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], StructField("set_id", LongType()), rows.schema["row"]]))
+    return rows.mapInArrow(lean(run), StructType([rows.schema["doc_id"], StructField("set_id", LongType()), rows.schema["row"]]))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,20 +3,20 @@
 Operators that compare texts by their words work on 64-bit hashes.  A block of
 documents is one run of bytes; word boundaries, word hashes and n-gram hashes
 are computed for the whole block with numpy, without a Python loop over words.
-Blocks are cut at documents, so memory is bounded by about 1 MB of text or by
-the longest single document.
+Blocks are cut at documents, so memory is bounded by about 256 kB of text or by
+the longest single document; the arrays for a block take some 50 times its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -147,3 +147,15 @@ def ngrams(found: Tokens, n: int, short: bool) -> tuple[np.ndarray, np.ndarray]:
 
 def batch_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
+
+
+def lean(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, giving unused Arrow memory back at the end of each task.
+
+    Python workers live on between tasks, and would otherwise keep what their largest batches took.
+    """
+    def release_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return release_after

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ugraph.llm.rows import pack_columns, unpack_columns
-from ugraph.llm.text import batch_column
+from ugraph.llm.text import batch_column, lean
 
 #: Bounds of what is learned: labelled documents sampled for the fit, and lexicon terms.
 MAX_TRAINING_DOCUMENTS = 20_000
@@ -173,7 +173,7 @@ def add_features(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame:
             rows = [text_features(t.as_py(), automaton) for t in batch_column(batch, "text")]
             yield batch.append_column("_features", pa.array(rows, pa.list_(pa.float64())))
 
-    return documents.mapInArrow(run, schema)
+    return documents.mapInArrow(lean(run), schema)
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
